@@ -35,12 +35,12 @@ def roi_metrics(scored: DataFrame, direction: str = GAP_INCREASE,
                 revenue_col: str = "revenue_per_km2") -> DataFrame:
     """Uplift against the cell's baseline row, annual revenue uplift and ROI.
 
-    The baseline is the type-0 row of the same (cell_id, market_id); cells without
+    The baseline is the type-0 row of the same (cell_id, market_id, date); cells without
     one vanish. The window is keyed by cell, so when the input is already
     partitioned by cell (as scenario rows are) no shuffle is added.
     ``gap_reduction`` flips the sign: uplift = baseline - score.
     """
-    w = Window.partitionBy("cell_id", "market_id")
+    w = Window.partitionBy("cell_id", "market_id", "scenario_date")
     is_base = F.col("intervention_type") == 0
     out = (scored
            .withColumn("_has_base", F.max(F.when(is_base, F.lit(1))).over(w))

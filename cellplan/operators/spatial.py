@@ -64,11 +64,12 @@ def within_radius(points: DataFrame, sites: DataFrame, radius_km: float, group:
 
 
 def nearest(points: DataFrame, sites: DataFrame, key: list[str], group: list[str], site_ref: str,
-            max_km: float | None, levels: tuple[float, ...] = (2.0, 8.0, 32.0, 128.0, 512.0)) -> DataFrame:
+            max_km: float | None, levels: tuple[float, ...] = (4.0, 16.0, 64.0, 256.0)) -> DataFrame:
     """Nearest site per (key, group), ties by the smallest ``site_ref``.
 
     Returns key + group + ``site_ref`` + ``distance_km``; pairs with no site within
-    ``max_km`` (or at all, when ``max_km`` is None) are absent.
+    ``max_km`` (or at all, when ``max_km`` is None) are absent. Each level's best
+    candidates are checkpointed once, which cuts the lineage the next level builds on.
     """
     spark = points.sparkSession
     sizes = [c for c in levels if max_km is None or c < max_km]
@@ -94,14 +95,13 @@ def nearest(points: DataFrame, sites: DataFrame, key: list[str], group: list[str
             ok = best if max_km is None else best.where(F.col("distance_km") <= F.lit(max_km))
             settled.append(ok.drop("_chord"))
             break
-        done = best.where(F.col("_chord") <= F.lit(size))
-        if not done.isStreaming:
-            checkpoint_dir(spark)
-            done = done.checkpoint(eager=True)
-        settled.append(done.drop("_chord"))
+        checkpoint_dir(spark)
+        best = best.checkpoint(eager=True)
+        done = best.where(F.col("_chord") <= F.lit(size)).drop("_chord")
+        settled.append(done)
         todo = todo.join(done.select(*key, *group), key + group, "left_anti")
-        if not todo.isStreaming:
-            todo = todo.checkpoint(eager=True)
+        if todo.isEmpty():
+            break
     out = settled[0]
     for part in settled[1:]:
         out = out.unionByName(part)

@@ -225,14 +225,19 @@ def build_snapshot(spark: SparkSession, root: str, feature_date) -> DataFrame:
     rf = lookback_features(samples(spark, root), feature_date).drop("feature_date")
     biz = run_business_features(spark, root)
     terrain = run_terrain_features(spark, root)
-    flags = constraint_flags(grid, _t(spark, root, "constraint_cells"), dist.select("cell_id", "dist_nearest_tower_km"))
+    zoned = _t(spark, root, "constraint_cells").select("cell_id").distinct().withColumn("_z", F.lit(True))
     carried = snapshot_on(_t(spark, root, "cell_snapshot"), feature_date, (
         "cell_id", "sim_coverage_radius_km", "sim_pop_reach", "sim_interference_delta", "coverage_gap_label",
         "roi_label_usd"))
     out = grid.select("cell_id", F.lit(feature_date).alias("feature_date"), "market_id", "resolution")
-    for part in (dist, counts, dens, rf, biz, terrain, flags, carried):
+    for part in (dist, counts, dens, rf, biz, terrain, zoned, carried):
         out = out.join(part, "cell_id", "left")
-    return out.withColumn("created_at", F.current_timestamp()).select(*SNAPSHOT_COLUMNS)
+    d = F.col("dist_nearest_tower_km")
+    out = out.withColumns({
+        "is_regulatory_constrained": F.coalesce(F.col("_z"), F.lit(False)),
+        "has_coverage_hole": d.isNull() | (d > F.lit(2.0)),
+        "created_at": F.current_timestamp()})
+    return out.select(*SNAPSHOT_COLUMNS)
 
 
 def feature_snapshot_job(spark: SparkSession, root: str, warehouse: str, feature_date) -> DataFrame:

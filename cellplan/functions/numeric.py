@@ -29,3 +29,10 @@ def safe_ratio(num: Column, den: Column) -> Column:
 def zero_safe_ratio(num: Column, den: Column) -> Column:
     """num / den, 0 when den is 0 (precision/recall convention)."""
     return F.coalesce(F.try_divide(num.cast("double"), F.when(den != 0, den)), F.lit(0.0))
+
+
+def with_one_row(df, one_row):
+    """Attach the columns of a one-row DataFrame to every row (keyed broadcast join, no cartesian product)."""
+    from pyspark.sql import functions as F
+    return (df.withColumn("_one", F.lit(1))
+              .join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one").drop("_one"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellplan.functions.numeric import with_one_row
 from cellplan.operators import folds as FO
 from cellplan.operators import metrics as ME
 from cellplan.operators.roi import stand_in_probability
@@ -105,7 +106,7 @@ def run_training_profile(spark: SparkSession, root: str, k: int = DEFAULTS.n_fol
     rows, folds = _rows_and_folds(spark, root, k)
     n_folds = folds.where(F.col("fold").isNotNull()).agg(F.countDistinct("fold").alias("n_folds"))
     prof = rows.agg(F.count(F.lit(1)).alias("n_samples"), F.avg("coverage_gap_label").alias("positive_rate"))
-    return prof.join(n_folds, how="inner").select(
+    return with_one_row(prof, n_folds).select(
         F.col("n_samples").cast("long"), F.lit(len(FEATURE_NAMES)).cast("long").alias("n_features"),
         F.col("n_folds").cast("long"), "positive_rate")
 

@@ -14,7 +14,16 @@ from cellplan.sources.tables import read_table
 
 
 def messages(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "rf_messages").select("message_id", "publish_ts", "payload")
+    """The message table, spread over all cores when its files give fewer scan partitions.
+
+    Large inputs arrive as many files and are scanned in parallel as they are; a
+    small input in one row group would otherwise decode in a single task.
+    """
+    df = read_table(spark, root, "rf_messages").select("message_id", "publish_ts", "payload")
+    parallelism = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        df = df.repartition(parallelism)
+    return df
 
 
 def samples(spark: SparkSession, root: str) -> DataFrame:

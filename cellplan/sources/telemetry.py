@@ -57,7 +57,10 @@ def decode(messages: DataFrame) -> DataFrame:
     text = F.col("payload").cast("string")
     utf8_ok = F.expr("is_valid_utf8(CAST(payload AS STRING))")
     parsed = F.from_json(text, PAYLOAD_SCHEMA, JSON_OPTIONS)
-    df = messages.withColumn("_utf8", utf8_ok).withColumn("_p", F.when(F.col("_utf8"), parsed))
+    # The one-element generator is an evaluation barrier: filters on the decoded fields
+    # cannot be pushed below it, so each payload is parsed once, not once per reference.
+    df = messages.select("message_id", "publish_ts", "payload", utf8_ok.alias("_utf8"),
+                         F.explode(F.array(F.when(utf8_ok, parsed))).alias("_p"))
     p = F.col("_p")
     ts_text = p["event_ts"]
     event_ts = F.when(ts_text.rlike(ISO_DATETIME), F.expr("try_cast(_p.event_ts AS TIMESTAMP)"))

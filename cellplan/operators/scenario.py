@@ -60,6 +60,9 @@ INTERVENTIONS: tuple[Intervention, ...] = (
 )
 
 SCENARIO_KEY_COLUMNS = ("cell_id", "market_id", "scenario_date", "intervention_type", "capex_usd")
+# Features read by the intervention rewrites, the stand-in scorer and the ROI revenue.
+RANKING_INPUTS = ("dist_nearest_tower_km", "dist_nearest_fiber_km", "tower_density_5km", "rsrp_median_dbm",
+                  "weak_signal_pct", "revenue_per_km2", "sim_coverage_radius_km")
 
 
 def intervention_name(type_col: Column, interventions=INTERVENTIONS) -> Column:
@@ -77,7 +80,8 @@ def scenario_features(candidates: DataFrame, interventions=INTERVENTIONS,
                       types: tuple[int, ...] | None = None) -> DataFrame:
     """Fan candidates out to one row per intervention, with CapEx and rewritten features.
 
-    ``types`` limits the fan-out (the baseline 0 is always included).
+    ``types`` limits the fan-out (the baseline 0 is always included). Features absent
+    from ``candidates`` are skipped, so callers may pass only the columns they score.
     """
     chosen = [iv for iv in interventions if types is None or iv.intervention_type == 0 or iv.intervention_type in types]
     options = F.array(*[
@@ -87,7 +91,7 @@ def scenario_features(candidates: DataFrame, interventions=INTERVENTIONS,
     passthrough = [c for c in candidates.columns if c not in ("intervention_type", "capex_usd")]
     fanned = candidates.select(*passthrough, F.inline(options))
     rewritten: dict[str, Column] = {}
-    for feat in FEATURE_NAMES:
+    for feat in [f for f in FEATURE_NAMES if f in candidates.columns]:
         expr = None
         for iv in chosen:
             if feat in iv.rewrites:
@@ -96,5 +100,6 @@ def scenario_features(candidates: DataFrame, interventions=INTERVENTIONS,
         if expr is not None:
             rewritten[feat] = expr.otherwise(F.col(feat))
     fanned = fanned.withColumns(rewritten)
+    present = [f for f in FEATURE_NAMES if f in candidates.columns]
     extra = [c for c in passthrough if c not in SCENARIO_KEY_COLUMNS and c not in FEATURE_NAMES]
-    return fanned.select(*SCENARIO_KEY_COLUMNS, *FEATURE_NAMES, *extra)
+    return fanned.select(*SCENARIO_KEY_COLUMNS, *present, *extra)

@@ -43,13 +43,18 @@ def snapshot_on(snapshot: DataFrame, feature_date, columns: tuple[str, ...] = SN
     return current_rows(rows, key=("cell_id",)).select(*columns)
 
 
-def scenario_candidates(snapshot: DataFrame, run_date, market_id: str | None = None) -> DataFrame:
+def scenario_candidates(snapshot: DataFrame, run_date, market_id: str | None = None,
+                        features: tuple[str, ...] = FEATURE_NAMES) -> DataFrame:
     """Cells eligible for build scenarios: current rows of the run date not under constraint.
 
     ``is_regulatory_constrained = false`` also drops NULL flags. ``market_id=None`` keeps all markets.
+    ``features`` limits the columns read, since the dedup cannot prune fields afterwards.
     """
-    rows = snapshot_on(snapshot, run_date)
+    keep = ("cell_id", "feature_date", "market_id", "is_regulatory_constrained",
+            *[f for f in features if f != "is_regulatory_constrained"])
+    rows = snapshot_on(snapshot, run_date, keep)
     rows = rows.where(F.col("is_regulatory_constrained") == F.lit(False))
     if market_id is not None:
         rows = rows.where(F.col("market_id") == F.lit(market_id))
-    return rows.select("cell_id", "market_id", F.col("feature_date").alias("scenario_date"), *FEATURE_NAMES)
+    return rows.select("cell_id", "market_id", F.col("feature_date").alias("scenario_date"),
+                       *[f for f in FEATURE_NAMES if f in features])

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellplan.operators import roi as R
-from cellplan.operators.scenario import INTERVENTIONS, scenario_features
+from cellplan.operators.scenario import RANKING_INPUTS, scenario_features
 from cellplan.operators.snapshot import scenario_candidates, snapshot_on
 from cellplan.plans.config import DEFAULTS, warehouse_for
 from cellplan.registry import SNAPSHOT_COLUMNS
@@ -61,7 +61,8 @@ def ranked_build_list_job(snapshot: DataFrame, warehouse: str, run_date, market_
     scenarios = scenario_features(scenario_candidates(snapshot, run_date, market_id))
     replace_partitions(scenarios, f"{warehouse}/scenario_features", "scenario_date",
                        sort_within=("market_id", "cell_id"))
-    ranked = build_ranked_list(stand_in_scores(scenarios), run_ts)
+    ranking_input = scenario_features(scenario_candidates(snapshot, run_date, market_id, RANKING_INPUTS))
+    ranked = build_ranked_list(stand_in_scores(ranking_input), run_ts)
     replace_partitions(ranked, f"{warehouse}/ranked_build_list", "scenario_date",
                        sort_within=("market_id", "roi_rank_in_market"))
     return read_partition(spark, f"{warehouse}/ranked_build_list", "scenario_date",
@@ -120,28 +121,34 @@ def run_scenario_features(spark: SparkSession, root: str, run_date=DEFAULTS.run_
 
 def run_opportunity_score(spark: SparkSession, root: str, run_date=DEFAULTS.run_date) -> DataFrame:
     """Stand-in gap probability and opportunity score per scenario row."""
-    scored = stand_in_scores(scenario_features(scenario_candidates(_snapshot(spark, root), run_date)))
+    scored = stand_in_scores(scenario_features(scenario_candidates(_snapshot(spark, root), run_date,
+                                                                   features=RANKING_INPUTS)))
     return R.opportunity_score(scored).select(*SCORE_COLUMNS, "coverage_opportunity_score")
 
 
 def run_roi_metrics(spark: SparkSession, root: str, run_date=DEFAULTS.run_date) -> DataFrame:
     """Uplift, annual revenue uplift and ROI for every scenario row with a baseline."""
-    scored = stand_in_scores(scenario_features(scenario_candidates(_snapshot(spark, root), run_date)))
+    scored = _scored(spark, root, run_date)
     return roi_table(scored).select(*ROI_COLUMNS)
 
 
 def run_viable_interventions(spark: SparkSession, root: str, run_date=DEFAULTS.run_date) -> DataFrame:
     """Named interventions whose score uplift is positive."""
-    scored = stand_in_scores(scenario_features(scenario_candidates(_snapshot(spark, root), run_date)))
+    scored = _scored(spark, root, run_date)
     viable = R.viable_interventions(roi_table(scored))
     cols = list(ROI_COLUMNS)
     cols.insert(4, "intervention_name")
     return viable.select(*cols)
 
 
+def _scored(spark: SparkSession, root: str, run_date) -> DataFrame:
+    """Stand-in scores of the run date's scenario rows, reading only the columns ranking needs."""
+    return stand_in_scores(scenario_features(scenario_candidates(_snapshot(spark, root), run_date,
+                                                                 features=RANKING_INPUTS)))
+
+
 def _viable(spark: SparkSession, root: str, run_date) -> DataFrame:
-    scored = stand_in_scores(scenario_features(scenario_candidates(_snapshot(spark, root), run_date)))
-    return R.viable_interventions(roi_table(scored))
+    return R.viable_interventions(roi_table(_scored(spark, root, run_date)))
 
 
 def run_roi_rank_market(spark: SparkSession, root: str, run_date=DEFAULTS.run_date) -> DataFrame:
@@ -168,8 +175,7 @@ def run_ranked_list(spark: SparkSession, root: str, market_id: str = "kestrel",
                     intervention_type: int | None = None, min_roi: float | None = None,
                     run_date=DEFAULTS.run_date) -> DataFrame:
     """Top builds of one market from the run date's ranked list."""
-    ranked = build_ranked_list(stand_in_scores(scenario_features(
-        scenario_candidates(_snapshot(spark, root), run_date))))
+    ranked = build_ranked_list(_scored(spark, root, run_date))
     return ranked_list(ranked, market_id, top_n, intervention_type, min_roi)
 
 

@@ -40,6 +40,7 @@ def _brute_force(trees, x, m):
 @pytest.fixture(scope="module")
 def small_ensemble(spark, tmp_path_factory):
     rng = random.Random(3)
+    # Made-up training rows for the test, with a known interaction between features 1 and 2.
     rows = []
     for _ in range(400):
         x = [rng.uniform(0, 1) for _ in range(4)]

@@ -19,8 +19,9 @@ def _hav(a, b, c, d):
 @pytest.fixture(scope="module")
 def layout(spark):
     rng = random.Random(7)
+    # Made-up points for the test.
     pts = [(f"p{i}", 40 + rng.uniform(-0.5, 0.5), -83 + rng.uniform(-0.5, 0.5)) for i in range(120)]
-    # Sites: clustered, sparse and duplicated positions, including one far away.
+    # Made-up sites for the test: clustered, duplicated positions and one far away.
     sites = [(f"s{i:03d}", 40 + rng.uniform(-0.3, 0.3), -83 + rng.uniform(-0.3, 0.3)) for i in range(40)]
     sites += [("s900", 40.1, -83.1), ("s901", 40.1, -83.1), ("s902", 45.0, -90.0)]
     return (spark.createDataFrame(pts, "pid string, lat double, lon double"),

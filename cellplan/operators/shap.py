@@ -10,7 +10,7 @@ so the log-odds of a row is 2 F and each tree's values are scaled by 2 * weight_
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import sys
 
 import numpy as np
 import pandas as pd
@@ -22,19 +22,12 @@ from cellplan.operators.model import MISSING
 from cellplan.registry import FEATURE_NAMES
 
 
-@dataclass
-class Tree:
-    left: np.ndarray
-    right: np.ndarray
-    feature: np.ndarray
-    threshold: np.ndarray
-    value: np.ndarray
-    cover: np.ndarray
-    scale: float
+def read_ensemble(spark: SparkSession, model_path: str) -> list[dict]:
+    """Trees of a saved GBT model as dicts of arrays indexed by node id (the model is small).
 
-
-def read_ensemble(spark: SparkSession, model_path: str) -> list[Tree]:
-    """Trees of a saved GBT model as arrays indexed by node id (the model is small)."""
+    Keys: left, right, feature, threshold, value, cover (weighted training count) and
+    scale (2 * tree weight, turning tree outputs into log-odds).
+    """
     weights = {r["treeID"]: r["weights"] for r in spark.read.parquet(f"{model_path}/treesMetadata")
                .select(F.col("_1").alias("treeID"), F.col("_3").alias("weights")).collect()}
     rows = (spark.read.parquet(f"{model_path}/data")
@@ -48,26 +41,26 @@ def read_ensemble(spark: SparkSession, model_path: str) -> list[Tree]:
     for tid in sorted(by_tree):
         nodes = by_tree[tid]
         n = max(r["id"] for r in nodes) + 1
-        t = Tree(np.full(n, -1), np.full(n, -1), np.full(n, -1), np.zeros(n), np.zeros(n), np.zeros(n),
-                 2.0 * float(weights[tid]))
+        t = {"left": np.full(n, -1), "right": np.full(n, -1), "feature": np.full(n, -1),
+             "threshold": np.zeros(n), "value": np.zeros(n), "cover": np.zeros(n), "scale": 2.0 * float(weights[tid])}
         for r in nodes:
             i = r["id"]
-            t.left[i], t.right[i] = r["leftChild"], r["rightChild"]
-            t.value[i] = r["prediction"]
-            t.cover[i] = r["impurityStats"][0]
+            t["left"][i], t["right"][i] = r["leftChild"], r["rightChild"]
+            t["value"][i] = r["prediction"]
+            t["cover"][i] = r["impurityStats"][0]
             if r["leftChild"] >= 0:
-                t.feature[i] = r["featureIndex"]
-                t.threshold[i] = r["leftCategoriesOrThreshold"][0]
+                t["feature"][i] = r["featureIndex"]
+                t["threshold"][i] = r["leftCategoriesOrThreshold"][0]
         trees.append(t)
     return trees
 
 
-def expected_value(trees: list[Tree]) -> float:
+def expected_value(trees: list[dict]) -> float:
     """Cover-weighted mean output in log-odds: the attribution base value."""
     total = 0.0
     for t in trees:
-        leaves = t.left < 0
-        total += t.scale * float(np.sum(t.value[leaves] * t.cover[leaves]) / t.cover[0])
+        leaves = t["left"] < 0
+        total += t["scale"] * float(np.sum(t["value"][leaves] * t["cover"][leaves]) / t["cover"][0])
     return total
 
 
@@ -115,48 +108,49 @@ def _unwound_sum(path, idx):
     return total
 
 
-def tree_shap_values(trees: list[Tree], x: np.ndarray) -> np.ndarray:
+def tree_shap_values(trees: list[dict], x: np.ndarray) -> np.ndarray:
     """Attributions (rows x features) in log-odds for a matrix of feature rows."""
     n, m = x.shape
     phi = np.zeros((n, m))
 
-    def recurse(t: Tree, node: int, path, zero, one, feat):
+    def recurse(t: dict, node: int, path, zero, one, feat):
         path = _extend(path, zero, one, feat)
-        if t.left[node] < 0:
+        left, right = int(t["left"][node]), int(t["right"][node])
+        if left < 0:
             for i in range(1, len(path)):
                 w = _unwound_sum(path, i)
                 f = path[i][0]
-                phi[:, f] += w * (path[i][2] - path[i][1]) * t.value[node] * t.scale
+                phi[:, f] += w * (path[i][2] - path[i][1]) * t["value"][node] * t["scale"]
             return
-        f = int(t.feature[node])
-        goes_left = (x[:, f] <= t.threshold[node]).astype(float)
+        f = int(t["feature"][node])
+        goes_left = (x[:, f] <= t["threshold"][node]).astype(float)
         inc_zero, inc_one = 1.0, np.ones(n)
         for k in range(len(path)):
             if path[k][0] == f:
                 inc_zero, inc_one = path[k][1], path[k][2]
                 path = _unwind(path, k)
                 break
-        cover = t.cover[node]
-        recurse(t, int(t.left[node]), path, t.cover[t.left[node]] / cover * inc_zero, inc_one * goes_left, f)
-        recurse(t, int(t.right[node]), path, t.cover[t.right[node]] / cover * inc_zero, inc_one * (1.0 - goes_left), f)
+        cover = t["cover"][node]
+        recurse(t, left, path, t["cover"][left] / cover * inc_zero, inc_one * goes_left, f)
+        recurse(t, right, path, t["cover"][right] / cover * inc_zero, inc_one * (1.0 - goes_left), f)
 
     for t in trees:
         recurse(t, 0, [], 1.0, np.ones(n), -1)
     return phi
 
 
-def predict_log_odds(trees: list[Tree], x: np.ndarray) -> np.ndarray:
+def predict_log_odds(trees: list[dict], x: np.ndarray) -> np.ndarray:
     out = np.zeros(x.shape[0])
     for t in trees:
         node = np.zeros(x.shape[0], dtype=int)
         for _ in range(64):
-            internal = t.left[node] >= 0
+            internal = t["left"][node] >= 0
             if not internal.any():
                 break
-            f = np.where(internal, t.feature[node], 0)
-            go_left = x[np.arange(x.shape[0]), f] <= t.threshold[node]
-            node = np.where(internal, np.where(go_left, t.left[node], t.right[node]), node)
-        out += t.scale * t.value[node]
+            f = np.where(internal, t["feature"][node], 0)
+            go_left = x[np.arange(x.shape[0]), f] <= t["threshold"][node]
+            node = np.where(internal, np.where(go_left, t["left"][node], t["right"][node]), node)
+        out += t["scale"] * t["value"][node]
     return out
 
 
@@ -166,12 +160,16 @@ SHAP_SCHEMA = T.StructType([
     T.StructField("base_value", T.DoubleType())])
 
 
-def tree_shap(rows: DataFrame, trees: list[Tree], run_date, features=FEATURE_NAMES) -> DataFrame:
+def tree_shap(rows: DataFrame, trees: list[dict], run_date, features=FEATURE_NAMES) -> DataFrame:
     """One row per (cell, feature) with its attribution and the shared base value.
 
     ``rows`` carries cell_id and the feature columns; work is per Arrow batch,
-    so memory per task is bounded by the batch size, not the partition.
+    so memory per task is bounded by the batch size, not the partition. This
+    module is shipped to the Python workers by value (it needs only NumPy and
+    pandas there), so executors need no copy of the package.
     """
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark = rows.sparkSession
     bc = spark.sparkContext.broadcast(trees)
     base = expected_value(trees)

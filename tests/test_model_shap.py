@@ -13,15 +13,15 @@ from cellplan.operators import shap as SH
 
 
 def _conditional_value(tree, x, subset, node=0):
-    if tree.left[node] < 0:
-        return tree.value[node]
-    f = int(tree.feature[node])
-    left, right = int(tree.left[node]), int(tree.right[node])
+    if tree["left"][node] < 0:
+        return tree["value"][node]
+    f = int(tree["feature"][node])
+    left, right = int(tree["left"][node]), int(tree["right"][node])
     if f in subset:
-        return _conditional_value(tree, x, subset, left if x[f] <= tree.threshold[node] else right)
-    c = tree.cover[node]
-    return (tree.cover[left] / c * _conditional_value(tree, x, subset, left)
-            + tree.cover[right] / c * _conditional_value(tree, x, subset, right))
+        return _conditional_value(tree, x, subset, left if x[f] <= tree["threshold"][node] else right)
+    c = tree["cover"][node]
+    return (tree["cover"][left] / c * _conditional_value(tree, x, subset, left)
+            + tree["cover"][right] / c * _conditional_value(tree, x, subset, right))
 
 
 def _brute_force(trees, x, m):
@@ -33,7 +33,7 @@ def _brute_force(trees, x, m):
                 for s in itertools.combinations(others, k):
                     w = math.factorial(k) * math.factorial(m - k - 1) / math.factorial(m)
                     gain = _conditional_value(t, x, set(s) | {i}) - _conditional_value(t, x, set(s))
-                    phi[i] += t.scale * w * gain
+                    phi[i] += t["scale"] * w * gain
     return phi
 
 

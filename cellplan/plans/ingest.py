@@ -35,14 +35,19 @@ def write_dead_letters(rejects: DataFrame, warehouse: str) -> None:
     replace_partitions(rejects, f"{warehouse}/dead_letter", "domain")
 
 
+def domain_ingest(validated: DataFrame, domain: str, columns: tuple[str, ...], warehouse: str, table: str,
+                  partition_col: str) -> DataFrame:
+    """Write one domain's curated rows (replacing the partitions loaded) and its dead letters."""
+    good, rejects = I.split_by_error(validated, domain, columns, load_time())
+    replace_partitions(good, f"{warehouse}/{table}", partition_col)
+    write_dead_letters(rejects, warehouse)
+    return good
+
+
 def inventory_ingest_job(lines: DataFrame, warehouse: str) -> DataFrame:
     """Validate every export line; write curated rows by export date and dead letters."""
-    stamp = load_time()
-    validated = I.validate_inventory(lines)
-    good = I.curated(validated, I.INVENTORY_COLUMNS, stamp)
-    replace_partitions(good, f"{warehouse}/network_inventory", "export_date", sort_within=("sector_id",))
-    write_dead_letters(I.dead_letters(validated, I.INVENTORY_DOMAIN, stamp), warehouse)
-    return good
+    return domain_ingest(I.validate_inventory(lines), I.INVENTORY_DOMAIN, I.INVENTORY_COLUMNS, warehouse,
+                         "network_inventory", "export_date")
 
 
 def run_inventory_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -73,14 +78,10 @@ def _accounts(spark, root):
 
 def run_commercial_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Curated subscriber change-feed rows with a load stamp; incomplete rows dead-lettered."""
-    warehouse = warehouse_for(spark, root)
-    stamp = load_time()
-    validated = I.validate_commercial(_accounts(spark, root))
-    good = I.curated(validated, (*I.COMMERCIAL_COLUMNS, "ingested_at"), stamp)
-    replace_partitions(good.withColumn("updated_date", F.to_date("updated_at")),
-                       f"{warehouse}/customer_commercial", "updated_date")
-    write_dead_letters(I.dead_letters(validated, I.COMMERCIAL_DOMAIN, stamp), warehouse)
-    return good
+    validated = I.validate_commercial(_accounts(spark, root)).withColumn("updated_date", F.to_date("updated_at"))
+    good = domain_ingest(validated, I.COMMERCIAL_DOMAIN, (*I.COMMERCIAL_COLUMNS, "ingested_at", "updated_date"),
+                         warehouse_for(spark, root), "customer_commercial", "updated_date")
+    return good.drop("updated_date")
 
 
 def run_subscriber_current(spark: SparkSession, root: str) -> DataFrame:
@@ -97,13 +98,8 @@ def _points(spark, root):
 
 def run_geospatial_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Curated external points with normalised kinds; unusable points dead-lettered."""
-    warehouse = warehouse_for(spark, root)
-    stamp = load_time()
-    validated = I.validate_points(_points(spark, root))
-    good = I.curated(validated, (*I.GEO_COLUMNS, "ingested_at"), stamp)
-    replace_partitions(good, f"{warehouse}/geospatial_external", "observed_date")
-    write_dead_letters(I.dead_letters(validated, I.GEOSPATIAL_DOMAIN, stamp), warehouse)
-    return good
+    return domain_ingest(I.validate_points(_points(spark, root)), I.GEOSPATIAL_DOMAIN, (*I.GEO_COLUMNS, "ingested_at"),
+                         warehouse_for(spark, root), "geospatial_external", "observed_date")
 
 
 def reconcile_counts(spark: SparkSession, root: str) -> DataFrame:

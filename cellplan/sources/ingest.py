@@ -136,3 +136,28 @@ def validate_points(points: DataFrame) -> DataFrame:
     return points.select("point_id", kind.alias("kind"), "latitude", "longitude", "weight", "source",
                          "observed_date", error.alias("error"),
                          F.to_json(F.struct(*GEO_COLUMNS), {"ignoreNullFields": "false"}).alias("record"))
+
+
+def read_inventory_csv(spark, path: str) -> DataFrame:
+    """Raw inventory export files (header-keyed CSV) as text lines in the layout of ``tower_export``.
+
+    Every field is read as text, so validation decides what parses; one header per
+    file. ``line_no`` counts data lines from 2 (the header is line 1) in read order.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in INVENTORY_FIELDS])
+    raw = (spark.read.option("header", "true").option("mode", "PERMISSIVE").schema(schema).csv(path)
+           .withColumn("export_file", F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1))
+           .withColumn("_order", F.monotonically_increasing_id()))
+    line = F.row_number().over(Window.partitionBy("export_file").orderBy("_order")) + F.lit(1)
+    return raw.select("export_file", line.cast("long").alias("line_no"), *INVENTORY_FIELDS)
+
+
+def split_by_error(validated: DataFrame, domain: str, columns: tuple[str, ...],
+                   ingested_at: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """Generic ingest step for any domain: (curated rows, dead letters) of a validated frame.
+
+    ``validated`` carries an ``error`` column (NULL when good) and a ``record`` text column.
+    """
+    return curated(validated, columns, ingested_at), dead_letters(validated, domain, ingested_at)

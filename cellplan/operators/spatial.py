@@ -48,16 +48,32 @@ def _neighbour_keys(df: DataFrame, prefix: str, size: float) -> DataFrame:
               .drop("_o"))
 
 
-def within_radius(points: DataFrame, sites: DataFrame, radius_km: float, group: list[str] | None = None) -> DataFrame:
+def _pairs(points: DataFrame, sites: DataFrame, size: float, group: list[str], explode_sites: bool) -> DataFrame:
+    """Candidate (point, site) pairs whose cubes of side ``size`` are neighbours.
+
+    The side given 27 neighbour keys is the smaller one; the other keeps its own cube key.
+    """
+    if explode_sites:
+        p = points.select("*", *_cube("_p", size))
+        s = _neighbour_keys(sites, "_s", size)
+    else:
+        p = _neighbour_keys(points, "_p", size)
+        s = sites.select("*", *_cube("_s", size))
+    return p.join(s, group + ["_kx", "_ky", "_kz"])
+
+
+def within_radius(points: DataFrame, sites: DataFrame, radius_km: float, group: list[str] | None = None,
+                  explode_sites: bool = True) -> DataFrame:
     """All (point, site) pairs within ``radius_km`` (great circle, inclusive).
 
     ``points`` carries ``lat``/``lon`` and its own columns; ``sites`` carries ``s_lat``/``s_lon`` and
-    its own columns. Optional ``group`` columns present on both sides must match too.
+    its own columns. Optional ``group`` columns present on both sides must match too. Sites
+    (usually far fewer than grid cells) get the neighbour keys unless ``explode_sites`` is False.
     """
     group = list(group or [])
-    p = _neighbour_keys(_with_xyz(points, "lat", "lon", "_p"), "_p", radius_km)
-    s = _with_xyz(sites, "s_lat", "s_lon", "_s").select("*", *_cube("_s", radius_km))
-    pairs = p.join(s, group + ["_kx", "_ky", "_kz"])
+    p = _with_xyz(points, "lat", "lon", "_p")
+    s = _with_xyz(sites, "s_lat", "s_lon", "_s")
+    pairs = _pairs(p, s, radius_km, group, explode_sites)
     pairs = pairs.withColumn("distance_km", haversine_km(F.col("lat"), F.col("lon"), F.col("s_lat"), F.col("s_lon")))
     return pairs.where(F.col("distance_km") <= F.lit(radius_km)).drop(
         "_kx", "_ky", "_kz", "_px", "_py", "_pz", "_sx", "_sy", "_sz")
@@ -69,19 +85,25 @@ def nearest(points: DataFrame, sites: DataFrame, key: list[str], group: list[str
 
     Returns key + group + ``site_ref`` + ``distance_km``; pairs with no site within
     ``max_km`` (or at all, when ``max_km`` is None) are absent. Each level's best
-    candidates are checkpointed once, which cuts the lineage the next level builds on.
+    candidates are checkpointed once, which cuts the lineage the next level builds on;
+    each level gives neighbour keys to whichever side has fewer rows.
     """
     spark = points.sparkSession
+    checkpoint_dir(spark)
     sizes = [c for c in levels if max_km is None or c < max_km]
     sizes.append(max_km if max_km is not None else 2 * EARTH_RADIUS_KM)
     todo = _with_xyz(points.select(*key, *group, "lat", "lon"), "lat", "lon", "_p")
     s_all = _with_xyz(sites.select(*group, site_ref, "s_lat", "s_lon"), "s_lat", "s_lon", "_s")
+    s_all = s_all.checkpoint(eager=True)
+    n_sites = s_all.count()
+    n_todo = None
     settled = []
     for i, size in enumerate(sizes):
         last = i == len(sizes) - 1
-        p = _neighbour_keys(todo, "_p", size)
-        s = s_all.select("*", *_cube("_s", size))
-        pairs = p.join(s, group + ["_kx", "_ky", "_kz"])
+        if n_todo is None:
+            todo = todo.checkpoint(eager=True)
+            n_todo = todo.count()
+        pairs = _pairs(todo, s_all, size, group, explode_sites=n_sites <= n_todo)
         pairs = pairs.select(
             *key, *group, site_ref,
             haversine_km(F.col("lat"), F.col("lon"), F.col("s_lat"), F.col("s_lon")).alias("distance_km"),
@@ -95,12 +117,12 @@ def nearest(points: DataFrame, sites: DataFrame, key: list[str], group: list[str
             ok = best if max_km is None else best.where(F.col("distance_km") <= F.lit(max_km))
             settled.append(ok.drop("_chord"))
             break
-        checkpoint_dir(spark)
         best = best.checkpoint(eager=True)
         done = best.where(F.col("_chord") <= F.lit(size)).drop("_chord")
         settled.append(done)
-        todo = todo.join(done.select(*key, *group), key + group, "left_anti")
-        if todo.isEmpty():
+        todo = todo.join(done.select(*key, *group), key + group, "left_anti").checkpoint(eager=True)
+        n_todo = todo.count()
+        if n_todo == 0:
             break
     out = settled[0]
     for part in settled[1:]:

@@ -55,3 +55,11 @@ def test_market_of_prefers_smallest_id(spark):
     from pyspark.sql import functions as F
     got = [r[0] for r in df.select(SP.market_of(F.col("lat"), F.col("lon"), boxes)).collect()]
     assert got == ["a", "b", "a", None]
+
+
+def test_nearest_with_fewer_points_than_sites(spark, layout):
+    p, s, pts, sites = layout
+    few = p.where("pid IN ('p1', 'p2', 'p3')")
+    got = {r["pid"]: r["sid"] for r in SP.nearest(few, s, ["pid"], [], "sid", None, levels=(2.0,)).collect()}
+    for pid, lat, lon in pts[1:4]:
+        assert got[pid] == min((_hav(lat, lon, a, b), sid) for sid, a, b in sites)[1]

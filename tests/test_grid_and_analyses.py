@@ -78,3 +78,28 @@ def test_morans_i_matches_direct_computation(spark):
     assert got["overall"]["n_pairs"] == w_all > 0
     assert got["overall"]["morans_i"] == pytest.approx(n * num_all / (w_all * m2))
     assert got["cross_fold"]["morans_i"] == pytest.approx(n * num_cross / (w_cross * m2))
+
+
+def test_train_serve_parity_finds_changed_features(spark):
+    from cellplan.registry import FEATURE_NAMES
+    cols = ", ".join(f"{f} double" for f in FEATURE_NAMES)
+    # Made-up feature rows for the test: c2 differs in one feature, c3 has a NULL on one side only.
+    base = [0.0] * len(FEATURE_NAMES)
+    changed = list(base)
+    changed[3] = 1.0
+    nulled = list(base)
+    nulled[5] = None
+    train = spark.createDataFrame([("c1", *base), ("c2", *base), ("c3", *base)], f"cell_id string, {cols}")
+    serve = spark.createDataFrame([("c1", *base), ("c2", *changed), ("c3", *nulled), ("c4", *base)],
+                                  f"cell_id string, {cols}")
+    got = {r["cell_id"]: r["differing_features"] for r in V.train_serve_parity(train, serve).collect()}
+    assert got == {"c2": [FEATURE_NAMES[3]], "c3": [FEATURE_NAMES[5]]}
+
+
+def test_backtest_counts_hits(spark):
+    sites = spark.createDataFrame([("t1", "c1", "m"), ("t2", "c2", "m"), ("t3", "c9", "m")],
+                                  "tower_id string, cell_id string, market_id string")
+    ranked = spark.createDataFrame([("c1", 5), ("c1", 200), ("c2", 150)], "cell_id string, roi_rank_in_market long")
+    row = V.backtest_builds(sites, ranked, top_n=100).first()
+    assert (row["new_sites"], row["ranked_sites"], row["hits_top_n"], row["best_rank"]) == (3, 2, 1, 5)
+    assert abs(row["hit_rate"] - 1 / 3) < 1e-12

@@ -132,3 +132,49 @@ def run_site_what_if(spark: SparkSession, root: str, run_date=DEFAULTS.run_date)
                .select("tower_id", "latitude", "longitude").distinct())
     return site_what_if(planned, read_table(spark, root, "grid_cells"), SP.market_boxes(read_table(spark, root, "markets")),
                         read_table(spark, root, "cell_snapshot"), run_date)
+
+
+# ---- reference SQL (DuckDB dialect) ----------------------------------------------------------
+
+def _site_what_if_sql() -> str:
+    from cellplan.plans.build_list import SCENARIO_CTES_SQL, STAND_IN_P_SQL, _round_sql
+    from cellplan.plans.features import _hav
+    from cellplan.plans.ingest import INVENTORY_VALIDATED_SQL
+    scenario_ctes = SCENARIO_CTES_SQL[len("WITH "):]
+    hav = _hav("p.latitude", "p.longitude", "g.center_lat", "g.center_lon")
+    g = f"(1e0 - {STAND_IN_P_SQL})"
+    return INVENTORY_VALIDATED_SQL + f""",
+inv_current AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sector_id ORDER BY export_date DESC, line_no DESC) AS rn
+                 FROM inventory_curated) WHERE rn = 1
+),
+planned AS (
+  SELECT DISTINCT tower_id, latitude, longitude FROM inv_current WHERE lower(trim(status)) = 'planned'
+),
+planned_market AS (
+  SELECT p.*, (SELECT min(m.market_id) FROM markets m WHERE p.latitude BETWEEN m.min_lat AND m.max_lat
+               AND p.longitude BETWEEN m.min_lon AND m.max_lon) AS box_market
+  FROM planned p
+),
+site_cell AS (
+  SELECT tower_id, cell_id FROM (
+    SELECT p.tower_id, g.cell_id, row_number() OVER (PARTITION BY p.tower_id ORDER BY {hav}, g.cell_id) AS rn
+    FROM planned_market p JOIN grid_cells g ON g.market_id = p.box_market) WHERE rn = 1
+),
+{scenario_ctes},
+wi AS (
+  SELECT sc.tower_id, s.cell_id, s.market_id, s.intervention_type, s.capex_usd, s.revenue_per_km2,
+    {_round_sql(g + ' * 100e0', 1)} AS cos
+  FROM site_cell sc JOIN scenarios s USING (cell_id)
+),
+wr AS (
+  SELECT w.*, b.cos AS baseline_score, (b.cos - w.cos) / 100e0 * w.revenue_per_km2 * 12e0 AS annual
+  FROM wi w JOIN wi b ON b.tower_id = w.tower_id AND b.intervention_type = 0
+)
+SELECT tower_id, cell_id, market_id, intervention_type, capex_usd, baseline_score, cos AS coverage_opportunity_score,
+  baseline_score - cos AS score_uplift, {_round_sql('annual', 2)} AS predicted_annual_revenue_uplift_usd,
+  annual / nullif(capex_usd, 0e0) AS roi_ratio
+FROM wr WHERE intervention_type > 0"""
+
+
+SITE_WHAT_IF_SQL = _site_what_if_sql()

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cellplan.plans import build_list, features, ingest, monitoring, telemetry, training
+from cellplan.plans import build_list, features, ingest, monitoring, telemetry, training, weekly
 from tests.compare import assert_same_rows, duckdb_frame
 
 CASES = [
@@ -46,6 +46,7 @@ CASES = [
     (features, "run_business_features", "BUSINESS_FEATURES_SQL"),
     (features, "run_terrain_features", "TERRAIN_FEATURES_SQL"),
     (features, "run_constraint_flags", "CONSTRAINT_FLAGS_SQL"),
+    (weekly, "run_site_what_if", "SITE_WHAT_IF_SQL"),
 ]
 
 UNSTAMPED = [

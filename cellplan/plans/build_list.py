@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -171,17 +172,30 @@ def run_ranked_build_list(spark: SparkSession, root: str, run_date=DEFAULTS.run_
     return ranked_build_list_job(_snapshot(spark, root), warehouse_for(spark, root), run_date, market_id)
 
 
+def stored_ranked_list(spark: SparkSession, root: str, run_date=DEFAULTS.run_date) -> DataFrame:
+    """The stored ranked list of a run date, built and written first if that date is missing.
+
+    Reads prune to the date's partition, whose files are sorted by market and rank.
+    """
+    run_date = _as_date(run_date)
+    path = f"{warehouse_for(spark, root)}/ranked_build_list"
+    try:
+        spark.read.parquet(f"{path}/scenario_date={run_date.isoformat()}").limit(0).collect()
+    except AnalysisException:
+        return ranked_build_list_job(_snapshot(spark, root), warehouse_for(spark, root), run_date)
+    return read_partition(spark, path, "scenario_date", run_date).select(*RANKED_COLUMNS)
+
+
 def run_ranked_list(spark: SparkSession, root: str, market_id: str = "kestrel", top_n: int = 100,
                     intervention_type: int | None = None, min_roi: float | None = None,
                     run_date=DEFAULTS.run_date) -> DataFrame:
-    """Top builds of one market from the run date's ranked list."""
-    ranked = build_ranked_list(_scored(spark, root, run_date))
-    return ranked_list(ranked, market_id, top_n, intervention_type, min_roi)
+    """Top builds of one market from the run date's stored ranked list."""
+    return ranked_list(stored_ranked_list(spark, root, run_date), market_id, top_n, intervention_type, min_roi)
 
 
 def run_output_volume_gate(spark: SparkSession, root: str, run_date=DEFAULTS.run_date) -> DataFrame:
-    """Check that the run produced more than 1000 ranked rows."""
-    return output_volume_gate(_viable(spark, root, run_date), run_date)
+    """Check that the run's stored ranked list has more than 1000 rows."""
+    return output_volume_gate(stored_ranked_list(spark, root, run_date), run_date)
 
 
 # ---- reference SQL (DuckDB dialect) ----------------------------------------------------------

@@ -20,6 +20,8 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Level-by-level checkpoints are only needed while a job runs.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Window state of the telemetry stream grows with sectors x open windows; keep it off-heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

@@ -132,7 +132,7 @@ def nearest(points: DataFrame, sites: DataFrame, key: list[str], group: list[str
 
 def market_boxes(markets: DataFrame) -> list:
     """Market boxes as a small literal list (the markets table is configuration, size-checked)."""
-    rows = markets.select("market_id", "min_lat", "max_lat", "min_lon", "max_lon").collect()
+    rows = markets.select("market_id", "min_lat", "max_lat", "min_lon", "max_lon").limit(MAX_MARKETS + 1).collect()
     if len(rows) > MAX_MARKETS:
         raise ValueError(f"too many markets for a literal box lookup: {len(rows)}")
     return rows

@@ -47,10 +47,6 @@ def run_feature_drift(spark: SparkSession, root: str, run_date=DEFAULTS.run_date
     return D.feature_drift(cur, run_date, baseline_date)
 
 
-def _type1_scores(spark, root, run_date):
-    return _viable(spark, root, run_date)
-
-
 def run_score_distribution(spark: SparkSession, root: str, run_date=DEFAULTS.run_date) -> DataFrame:
     """Distribution of macro-tower opportunity scores per market in the run's ranked list."""
     return D.score_distribution(_viable(spark, root, run_date))

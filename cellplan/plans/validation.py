@@ -67,9 +67,22 @@ def market_grid(markets: DataFrame, block_levels: int = 2) -> DataFrame:
     return result
 
 
+def link_to_grid(generated: DataFrame, grid: DataFrame) -> DataFrame:
+    """Each generated hexagon with the nearest cell of a given grid in the same market and its distance.
+
+    A large distance marks a part of the market box that the given grid does not cover.
+    """
+    cells = generated.select("cell_id", "market_id", F.col("center_lat").alias("lat"), F.col("center_lon").alias("lon"))
+    ref = grid.select("market_id", F.col("cell_id").alias("reference_cell_id"),
+                      F.col("center_lat").alias("s_lat"), F.col("center_lon").alias("s_lon"))
+    best = SP.nearest(cells, ref, ["cell_id"], ["market_id"], "reference_cell_id", None)
+    return (generated.join(best.select("cell_id", "reference_cell_id",
+                                       F.col("distance_km").alias("reference_distance_km")), "cell_id", "left"))
+
+
 def run_market_grid(spark: SparkSession, root: str) -> DataFrame:
-    """Native hex grid covering every market box."""
-    return market_grid(read_table(spark, root, "markets"))
+    """Native hex grid covering every market box, linked to the nearest cell of the given grid."""
+    return link_to_grid(market_grid(read_table(spark, root, "markets")), read_table(spark, root, "grid_cells"))
 
 
 def point_in_time_labels(snapshot: DataFrame, samples_df: DataFrame, horizon_days: int = 180,

@@ -93,7 +93,10 @@ def nearest(points: DataFrame, sites: DataFrame, key: list[str], group: list[str
     sizes = [c for c in levels if max_km is None or c < max_km]
     sizes.append(max_km if max_km is not None else 2 * EARTH_RADIUS_KM)
     todo = _with_xyz(points.select(*key, *group, "lat", "lon"), "lat", "lon", "_p")
-    s_all = _with_xyz(sites.select(*group, site_ref, "s_lat", "s_lon"), "s_lat", "s_lon", "_s")
+    # Sites sharing a position can only win with their smallest id (ties go to the smallest),
+    # so repeated positions collapse before the join instead of piling into one cube.
+    unique_sites = sites.groupBy(*group, "s_lat", "s_lon").agg(F.min(site_ref).alias(site_ref))
+    s_all = _with_xyz(unique_sites, "s_lat", "s_lon", "_s")
     s_all = s_all.checkpoint(eager=True)
     n_sites = s_all.count()
     n_todo = None

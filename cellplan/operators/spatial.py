@@ -133,6 +133,12 @@ def nearest(points: DataFrame, sites: DataFrame, key: list[str], group: list[str
     return out
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_MARKETS) -> DataFrame:
+    """Hint a broadcast only after checking the table has at most ``max_rows`` rows."""
+    small = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if small else df
+
+
 def market_boxes(markets: DataFrame) -> list:
     """Market boxes as a small literal list (the markets table is configuration, size-checked)."""
     rows = markets.select("market_id", "min_lat", "max_lat", "min_lon", "max_lon").limit(MAX_MARKETS + 1).collect()

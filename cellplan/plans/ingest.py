@@ -209,3 +209,23 @@ SELECT point_id, lower(trim(kind)) AS kind, latitude, longitude, weight, source,
 FROM geo_points
 WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
   AND lower(trim(kind)) IN ('building', 'population', 'road', 'residential', 'competitor_site', 'fiber')"""
+
+
+def dead_letter_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected records per ingest domain and error text, to watch input quality between loads.
+
+    Telemetry counts distinct messages, like its dead letters; the other domains count rows.
+    """
+    inv = I.validate_inventory(_lines(spark, root)).select(F.lit(I.INVENTORY_DOMAIN).alias("domain"), "error")
+    rf = (T.decode(messages(spark, root)).where(F.col("error").isNotNull())
+          .groupBy("message_id").agg(F.first("error").alias("error"))
+          .select(F.lit(T.DOMAIN).alias("domain"), "error"))
+    com = I.validate_commercial(_accounts(spark, root)).select(F.lit(I.COMMERCIAL_DOMAIN).alias("domain"), "error")
+    geo = I.validate_points(_points(spark, root)).select(F.lit(I.GEOSPATIAL_DOMAIN).alias("domain"), "error")
+    rejected = inv.unionByName(rf).unionByName(com).unionByName(geo).where(F.col("error").isNotNull())
+    return rejected.groupBy("domain", "error").agg(F.count(F.lit(1)).alias("rejected_rows"))
+
+
+def run_dead_letter_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected records per ingest domain and error."""
+    return dead_letter_summary(spark, root)

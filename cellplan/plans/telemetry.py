@@ -187,3 +187,20 @@ SELECT cell_id, DATE '2025-03-31' AS feature_date, {_KPI_SQL}
 FROM samples
 WHERE event_ts >= TIMESTAMPTZ '2025-03-31 00:00:00+00' - INTERVAL 90 DAY AND event_ts < TIMESTAMPTZ '2025-03-31 00:00:00+00'
 GROUP BY cell_id"""
+
+
+def sector_kpi_daily(samples_df: DataFrame) -> DataFrame:
+    """The RF KPIs per sector and UTC day, exact, from the valid samples of that day."""
+    out = K.kpis(samples_df.withColumn("day", F.to_date("event_ts")), ["sector_id", "day"], with_cell=True)
+    return out.select("sector_id", "day", "cell_id", *K.KPI_COLUMNS, "sample_count")
+
+
+def run_sector_kpi_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily radio KPIs per sector over all valid telemetry."""
+    return sector_kpi_daily(samples(spark, root))
+
+
+SECTOR_KPI_DAILY_SQL = VALID_SAMPLES_SQL + f"""
+SELECT sector_id, CAST(event_ts AS DATE) AS day, first(cell_id ORDER BY event_ts DESC, cell_id DESC) AS cell_id, {_KPI_SQL},
+  count(rsrp_dbm) AS sample_count
+FROM samples GROUP BY sector_id, CAST(event_ts AS DATE)"""

@@ -47,6 +47,7 @@ CASES = [
     (features, "run_terrain_features", "TERRAIN_FEATURES_SQL"),
     (features, "run_constraint_flags", "CONSTRAINT_FLAGS_SQL"),
     (weekly, "run_site_what_if", "SITE_WHAT_IF_SQL"),
+    (telemetry, "run_sector_kpi_daily", "SECTOR_KPI_DAILY_SQL"),
 ]
 
 UNSTAMPED = [
@@ -96,3 +97,11 @@ def test_valid_plus_rejected_equals_input(spark, root):
     for r in rows.values():
         assert r["source_rows"] == r["curated_rows"] + r["rejected_rows"]
         assert r["passed"]
+
+
+def test_dead_letter_summary_adds_up_to_rejected_rows(spark, small_root):
+    summary = {}
+    for r in ingest.run_dead_letter_summary(spark, small_root).collect():
+        summary[r["domain"]] = summary.get(r["domain"], 0) + r["rejected_rows"]
+    for r in ingest.run_rowcount_reconcile(spark, small_root).collect():
+        assert summary.get(r["domain"], 0) == r["rejected_rows"]

@@ -354,3 +354,21 @@ CONSTRAINT_FLAGS_SQL = NEAREST_SITE_DISTANCE_SQL.replace("SELECT g.cell_id,\n  (
   g.cell_id IN (SELECT cell_id FROM constraint_cells) AS is_regulatory_constrained,
   coalesce((SELECT dist FROM d WHERE d.cell_id = g.cell_id AND family = 'tower') > 2e0, true) AS has_coverage_hole,""").split(
     ",\n  (SELECT dist FROM d WHERE d.cell_id = g.cell_id AND family = 'competitor')")[0] + "\nFROM grid_cells g"
+
+
+def coverage_hole_report(grid: DataFrame, tower_distance: DataFrame, current: DataFrame,
+                         range_km: float = 2.0) -> DataFrame:
+    """Cells with no active tower within ``range_km``, with distance and population reach, per market."""
+    d = F.col("dist_nearest_tower_km")
+    holes = (grid.select("cell_id", "market_id").join(tower_distance, "cell_id", "left")
+             .where(d.isNull() | (d > F.lit(range_km))))
+    return holes.join(current.select("cell_id", "sim_pop_reach", "pop_density_per_km2"), "cell_id", "left").select(
+        "market_id", "cell_id", "dist_nearest_tower_km", "sim_pop_reach", "pop_density_per_km2")
+
+
+def run_coverage_hole_report(spark: SparkSession, root: str, feature_date=DEFAULTS.run_date) -> DataFrame:
+    """Coverage holes of every market with tower distance and the run date's population figures."""
+    dist = run_nearest_site_distance(spark, root).select("cell_id", "dist_nearest_tower_km")
+    current = snapshot_on(_t(spark, root, "cell_snapshot"), feature_date,
+                          ("cell_id", "sim_pop_reach", "pop_density_per_km2"))
+    return coverage_hole_report(_t(spark, root, "grid_cells"), dist, current)

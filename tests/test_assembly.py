@@ -41,3 +41,9 @@ def test_cell_explanation_nests_top_attributions(spark, small_root):
         mags = [abs(f["shap_value"]) for f in feats]
         assert mags == sorted(mags, reverse=True)
         assert 0.0 <= r["coverage_opportunity_score"] <= 100.0
+
+
+def test_coverage_holes_agree_with_flags(spark, small_root):
+    holes = {r["cell_id"] for r in features.run_coverage_hole_report(spark, small_root).collect()}
+    flagged = {r["cell_id"] for r in features.run_constraint_flags(spark, small_root).where("has_coverage_hole").collect()}
+    assert holes == flagged

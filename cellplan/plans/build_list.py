@@ -325,3 +325,27 @@ ORDER BY roi_rank_in_market, cell_id, intervention_type LIMIT 100"""
 
 OUTPUT_VOLUME_GATE_SQL = SCENARIO_CTES_SQL + """
 SELECT DATE '2025-03-31' AS run_date, count(*) AS ranked_rows, count(*) > 1000 AS passed FROM viable"""
+
+
+def market_investment_summary(ranked: DataFrame, top_n: int = 100) -> DataFrame:
+    """Per market: builds within the top_n ROI ranks, their CapEx and annual revenue uplift."""
+    top = ranked.where(F.col("roi_rank_in_market") <= top_n)
+    return top.groupBy("market_id").agg(
+        F.count(F.lit(1)).alias("builds"), F.sum("capex_usd").alias("capex_usd"),
+        F.sum("predicted_annual_revenue_uplift_usd").alias("annual_revenue_uplift_usd"),
+        F.min("roi_ratio").alias("min_roi_ratio"))
+
+
+def run_market_investment_summary(spark: SparkSession, root: str, top_n: int = 100,
+                                  run_date=DEFAULTS.run_date) -> DataFrame:
+    """Budget view of the run's stored ranked list: top builds per market and their totals."""
+    return market_investment_summary(stored_ranked_list(spark, root, run_date), top_n)
+
+
+MARKET_INVESTMENT_SUMMARY_SQL = SCENARIO_CTES_SQL + """,
+ranked AS (
+  SELECT *, rank() OVER (PARTITION BY market_id ORDER BY roi_ratio DESC NULLS LAST) AS roi_rank_in_market FROM viable
+)
+SELECT market_id, count(*) AS builds, sum(capex_usd) AS capex_usd,
+  sum(predicted_annual_revenue_uplift_usd) AS annual_revenue_uplift_usd, min(roi_ratio) AS min_roi_ratio
+FROM ranked WHERE roi_rank_in_market <= 100 GROUP BY market_id"""

@@ -48,6 +48,7 @@ CASES = [
     (features, "run_constraint_flags", "CONSTRAINT_FLAGS_SQL"),
     (weekly, "run_site_what_if", "SITE_WHAT_IF_SQL"),
     (telemetry, "run_sector_kpi_daily", "SECTOR_KPI_DAILY_SQL"),
+    (build_list, "run_market_investment_summary", "MARKET_INVESTMENT_SUMMARY_SQL"),
 ]
 
 UNSTAMPED = [

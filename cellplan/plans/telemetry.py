@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellplan.operators import rf_kpis as K
@@ -204,3 +204,35 @@ SECTOR_KPI_DAILY_SQL = VALID_SAMPLES_SQL + f"""
 SELECT sector_id, CAST(event_ts AS DATE) AS day, first(cell_id ORDER BY event_ts DESC, cell_id DESC) AS cell_id, {_KPI_SQL},
   count(rsrp_dbm) AS sample_count
 FROM samples GROUP BY sector_id, CAST(event_ts AS DATE)"""
+
+
+def interference_hotspots(window_kpis: DataFrame, max_sinr_p10_db: float = 0.0, min_windows: int = 5,
+                          slide_seconds: int = 60) -> DataFrame:
+    """Runs of consecutive windows (one slide apart) in which a sector's SINR p10 stays below a threshold.
+
+    Windows of a sector are bounded by the time span, not by the data volume, so the
+    per-sector ordering is a bounded window; runs are found as gaps and islands.
+    """
+    low = window_kpis.where(F.col("sinr_p10_db") < F.lit(max_sinr_p10_db)).select(
+        "sector_id", "window_start", "sinr_p10_db")
+    step = F.col("window_start").cast("long") / F.lit(slide_seconds)
+    order = Window.partitionBy("sector_id").orderBy("window_start")
+    runs = low.withColumn("_run", step - F.row_number().over(order))
+    out = runs.groupBy("sector_id", "_run").agg(
+        F.min("window_start").alias("first_window_start"), F.max("window_start").alias("last_window_start"),
+        F.count(F.lit(1)).alias("windows"), F.min("sinr_p10_db").alias("min_sinr_p10_db"))
+    return out.where(F.col("windows") >= min_windows).drop("_run")
+
+
+def run_interference_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    """Sectors whose SINR p10 stays below 0 dB for at least five consecutive sliding windows."""
+    return interference_hotspots(K.sliding_kpis(samples(spark, root)))
+
+
+INTERFERENCE_HOTSPOTS_SQL = RF_SLIDING_KPIS_SQL.replace("\nSELECT sector_id, first(cell_id", ",\nkpis AS (SELECT sector_id, first(cell_id", 1) + """),
+low AS (SELECT sector_id, window_start, sinr_p10_db,
+          epoch(window_start) / 60 - row_number() OVER (PARTITION BY sector_id ORDER BY window_start) AS run
+        FROM kpis WHERE sinr_p10_db < 0e0)
+SELECT sector_id, min(window_start) AS first_window_start, max(window_start) AS last_window_start,
+  count(*) AS windows, min(sinr_p10_db) AS min_sinr_p10_db
+FROM low GROUP BY sector_id, run HAVING count(*) >= 5"""

@@ -49,6 +49,7 @@ CASES = [
     (weekly, "run_site_what_if", "SITE_WHAT_IF_SQL"),
     (telemetry, "run_sector_kpi_daily", "SECTOR_KPI_DAILY_SQL"),
     (build_list, "run_market_investment_summary", "MARKET_INVESTMENT_SUMMARY_SQL"),
+    (telemetry, "run_interference_hotspots", "INTERFERENCE_HOTSPOTS_SQL"),
 ]
 
 UNSTAMPED = [

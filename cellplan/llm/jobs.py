@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cellplan.llm.language_id import fit_languages, identify_languages
 from cellplan.llm.near_dedup import near_duplicates
+from cellplan.llm.sampling import fold
+from cellplan.llm.sentencepiece import Vocabulary, encode_documents
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -14,3 +20,22 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Class of nearly equal texts for every document."""
     return near_duplicates(table(spark, root, "documents"))
+
+
+def run_language_id(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them."""
+    docs = table(spark, root, "documents")
+    model = fit_languages(docs.where(fold("doc_id", 4) != 2))
+    return (identify_languages(docs, model)
+            .select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score"))
+
+
+def run_sentencepiece(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
+    """Length and digests of every document's ids and of the text that they decode to.
+
+    model: a SentencePiece model file; by default piece_bpe_32k.model in the folder named by TOKENIZER_DIR.
+    """
+    vocabulary = Vocabulary.load(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    coded = encode_documents(table(spark, root, "documents"), vocabulary)
+    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

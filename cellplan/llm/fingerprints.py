@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellplan.llm.near_dedup import band_keys, near_duplicates
 from cellplan.llm.texts import shingle_hashes, slices, word_hashes
 
 FUNCTIONS = 128
@@ -33,6 +34,16 @@ def minhash(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
+def minhash_bands(shingles: np.ndarray, counts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Band keys of 4 minima each: texts with a similarity of 0.8 share one of the 32 with a probability above 0.9999."""
+    return band_keys(minhash(shingles, offsets).astype(np.uint64), 4)
+
+
+def similar_texts(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
+    """Columns doc_id and class_id: texts that share a signature band are joined, and linked where their exact Jaccard similarity suffices."""
+    return near_duplicates(docs, width=width, threshold=threshold, bands_of=minhash_bands)
+
+
 def fingerprint_texts(texts: list[str | None], width: int = 5) -> list[str]:
     """Fingerprints as hexadecimal text, four digits for each function; null counts as empty."""
     out = []

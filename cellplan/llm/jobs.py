@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cellplan.llm.decontamination import contained_items
 from cellplan.llm.language_id import fit_languages, identify_languages
+from cellplan.llm.language_model import score_texts
 from cellplan.llm.near_dedup import near_duplicates
 from cellplan.llm.quality import fit_importance, good_share, importance, resample
 from cellplan.llm.sampling import fold
@@ -67,3 +68,9 @@ def run_quality(spark: SparkSession, root: str) -> DataFrame:
 def run_decontamination(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark items found in documents, one row per document and item."""
     return contained_items(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def run_language_model(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document under a model of six sevenths of them."""
+    return (score_texts(table(spark, root, "documents"), fold("doc_id", 7) != 2)
+            .select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"))

@@ -8,7 +8,7 @@ similarity of their weighted shingles. Texts that agree in a whole band of regis
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from cellplan.operators.components import connected_components
 BANDS, BAND_SIZE = 36, 7
 REGISTERS = BANDS * BAND_SIZE
 
-SETS = "doc long, shingles array<long>"
+SETS = "doc long, shingles array<int>"
 _DOC_BITS = 14
 
 
@@ -77,22 +77,24 @@ def band_keys(sketches: np.ndarray, band_size: int = BAND_SIZE) -> np.ndarray:
     return mix(keys + np.arange(keys.shape[1], dtype=np.uint64)).view(np.int64)
 
 
-def _sketch_batches(width: int):
+def prob_minhash_bands(shingles: np.ndarray, counts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Band keys of probability MinHash sketches.
+
+    Repeats count less and less, so that one line said often does not outweigh the rest of a text.
+    """
+    return band_keys(prob_minhash(shingles, 1 + np.log2(counts), offsets))
+
+
+def _sketch_batches(width: int, bands_of: Callable):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for begin, shingles, counts, offsets in shingle_counts(texts, width):
-                docs = len(offsets) - 1
-                # Repeats count less and less, so that one line said often does not outweigh the rest of a text.
-                keys = band_keys(prob_minhash(shingles, 1 + np.log2(counts), offsets))
-                wordless = np.flatnonzero(np.diff(offsets) == 0)
-                bands = pa.ListArray.from_arrays(pa.array(np.arange(docs + 1, dtype=np.int32) * BANDS), pa.array(keys.ravel()))
-                if len(wordless):
-                    mask = np.ones(docs, bool)
-                    mask[wordless] = False
-                    bands = pa.array([b if m else [] for b, m in zip(bands.to_pylist(), mask)], pa.list_(pa.int64()))
-                part = batch.slice(begin, docs)
-                yield pa.RecordBatch.from_arrays([part.column("doc"), part.column("copy"), bands], ["doc", "copy", "bands"])
+            for begin, shingles, counts, offsets in shingle_counts(batch.column("text").to_pylist(), width):
+                filled = np.diff(offsets) > 0
+                keys = bands_of(shingles, counts, offsets)
+                ends = np.concatenate(([0], np.cumsum(filled * keys.shape[1]))).astype(np.int32)
+                part = batch.slice(begin, len(filled))
+                yield pa.RecordBatch.from_arrays([part.column("doc"), part.column("copy"), pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[filled].ravel()))],
+                                                 ["doc", "copy", "bands"])
     return run
 
 
@@ -100,17 +102,11 @@ def _set_batches(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin, shingles, _, offsets in shingle_counts(batch.column("text").to_pylist(), width):
-                sets = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(shingles.view(np.int64)))
+                sets = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(shingles.astype(np.uint32).view(np.int32)))
                 yield pa.RecordBatch.from_arrays([batch.column("doc").slice(begin, len(offsets) - 1), sets], ["doc", "shingles"])
     return run
 
 
-def _sets(pairs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
-    """The distinct shingles of the texts in the given pairs."""
-    used = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-    return stored(texts.join(used, "doc", "left_semi").mapInArrow(_set_batches(width), SETS))
-
-
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) with the exact Jaccard similarity of their distinct shingles."""
     shared = F.size(F.array_intersect("left", "right"))
@@ -166,32 +162,35 @@ def _pairs_across(sets: DataFrame, threshold: float) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 5,
-                    threshold: float = 0.8) -> DataFrame:
+                    threshold: float = 0.8, bands_of: Callable = prob_minhash_bands) -> DataFrame:
     """One row per document: its id, and class_id, the smallest id of the documents that it nearly repeats.
 
     Documents are linked when the sets of their ``width``-word shingles have at least the given Jaccard similarity,
     and a class holds all that links connect. Equal texts are always in one class; a null text counts as empty.
     Texts without any word are linked with equal texts only. Ids must be unique whole numbers.
+    ``bands_of`` turns distinct shingles, their counts and each text's offsets into a row of band keys per text.
     """
     sketched = stored(
         docs.select(F.col(id_column).cast("long").alias("doc"), F.coalesce(text_column, F.lit("")).alias("text"))
         .withColumn("copy", F.unhex(F.md5("text")))
-        .mapInArrow(_sketch_batches(width), "doc long, copy binary, bands array<long>"))
+        .mapInArrow(_sketch_batches(width, bands_of), "doc long, copy binary, bands array<long>"))
     # Copies are settled here: from now on one document stands for all that have its text.
     copies = sketched.groupBy("copy").agg(F.min("doc").alias("doc"))
     buckets = stored(_shared_buckets(sketched.join(copies.select("doc"), "doc", "left_semi")))
-    texts = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
+    # Only texts that share a bucket are compared. Their ids grow with the documents, so they are not broadcast.
+    sets = stored(docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
+                  .join(buckets.select("doc").distinct().hint("shuffle_hash"), "doc", "left_semi").mapInArrow(_set_batches(width), SETS))
 
     # Each bucket compares its texts with one of them; the bands of a large group pick different ones. A second turn
     # takes the text that agreed most often so far, as the original does in a group of its edited copies.
     buckets = _with_centre(buckets, F.xxhash64("doc", "bucket"), "first")
     pairs = stored(buckets.where("doc != first").select(*_pair("doc", "first")).distinct())
-    compared = stored(_compared(pairs, _sets(pairs, texts, width)))
+    compared = stored(_compared(pairs, sets))
     agreed = (compared.select(F.explode(F.array("a", "b")).alias("doc"), (F.col("similarity") >= threshold).cast("int").alias("linked"))
               .groupBy("doc").agg(((F.sum("linked") + 1) / (F.count("*") + 2)).alias("agreed")))
     second = _with_centre(buckets.join(agreed, "doc"), F.struct(-F.col("agreed"), F.col("doc")), "second")
     again = stored(second.where("doc != second").select(*_pair("doc", "second")).distinct().join(compared, ["a", "b"], "left_anti"))
-    compared = compared.union(stored(_compared(again, _sets(again, texts, width))))
+    compared = compared.union(stored(_compared(again, sets)))
     links = compared.where(F.col("similarity") >= threshold)
     classes = connected_components(links, "a", "b")
 
@@ -199,7 +198,6 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     classed = _class_of(buckets, classes)
     mixed = classed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     open_ = stored(classed.join(mixed, "bucket", "left_semi").select("doc", "component").distinct())
-    sets = stored(texts.join(open_, "doc", "left_semi").mapInArrow(_set_batches(width), SETS))
     rest = stored(_pairs_across(sets.join(open_, "doc"), threshold).join(compared, ["a", "b"], "left_anti"))
     found = stored(_compared(rest, sets).where(F.col("similarity") >= threshold))
     classes = connected_components(links.union(found), "a", "b")

@@ -62,22 +62,26 @@ def slices(texts: list[str | None], most: int = SLICE_CHARS) -> Iterator[tuple[i
         yield begin, len(texts)
 
 
-def word_hashes(texts: list[str | None], inside: np.ndarray = WORDS, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of all texts in order, and ``len(texts) + 1`` offsets: text i has words offsets[i]:offsets[i+1].
+def word_spans(texts: list[str | None], inside: np.ndarray = WORDS, lower: bool = True) -> tuple[np.ndarray, ...]:
+    """The words of all texts: UTF-8 bytes, where words start and end in them, their hashes, and each text's offsets.
 
-    A null text has no words.
+    ``lower`` lower-cases all letters; a null text has no words.
     """
     parts = [(t.lower() if lower else t).encode("utf-8", "replace") if t else b"" for t in texts]
     data = np.frombuffer(b" ".join(parts) + b" ", np.uint8)
     bounds = np.concatenate(([0], np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)) + 1)))
-    word = inside[data]
-    edges = np.flatnonzero(np.diff(word, prepend=False))
+    edges = np.flatnonzero(np.diff(inside[data], prepend=False))
     starts, ends = edges[::2], edges[1::2]
     powers, inverse = _power_tables(len(data))
     sums = np.empty(len(data) + 1, np.uint64)
     sums[0] = 0
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts]), np.searchsorted(starts, bounds)
+    return data, starts, ends, mix((sums[ends] - sums[starts]) * inverse[starts]), np.searchsorted(starts, bounds)
+
+
+def word_hashes(texts: list[str | None], inside: np.ndarray = WORDS, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts in order, and ``len(texts) + 1`` offsets: text i has words offsets[i]:offsets[i+1]."""
+    return word_spans(texts, inside, lower)[3:]
 
 
 def shingle_hashes(words: np.ndarray, offsets: np.ndarray, width: int = 5) -> tuple[np.ndarray, np.ndarray]:

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 
 #: Characters of text that are hashed at once, which bounds the memory of a task.
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 1_000_000
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)

@@ -8,20 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellplan.registry import REQUIRED_COLUMNS
+from cellplan.sources.ingest import blank
 
 BLANK_CHECKED = ("cell_id", "market_id")
 
 
-def is_blank(col: Column) -> Column:
-    """NULL, empty or only white space."""
-    return col.isNull() | (F.trim(col) == F.lit(""))
-
-
 def contract_errors(required: tuple[str, ...] = REQUIRED_COLUMNS, blank_checked=BLANK_CHECKED) -> Column:
     """Array of '<name> is required but null' for each violated required column, in order."""
     checks = []
     for name in required:
-        cond = is_blank(F.col(name)) if name in blank_checked else F.col(name).isNull()
+        cond = blank(F.col(name)) if name in blank_checked else F.col(name).isNull()
         checks.append(F.when(cond, F.lit(f"{name} is required but null")))
     return F.array_compact(F.array(*checks))
 

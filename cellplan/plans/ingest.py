@@ -1,8 +1,8 @@
 """Batch ingest jobs: inventory exports, subscriber change feed and external point layers.
 
-Each job validates its domain in one pass, writes curated rows and dead
-letters idempotently (a rerun replaces the partitions it loads) and returns
-the curated rows. The load time is captured once per job so written and
+Each job validates its domain in one pass, appends curated rows and dead
+letters as one load (a load sent again replaces itself) and returns the
+curated rows. The load time is captured once per job so written and
 returned rows carry the same ``ingested_at``.
 """
 
@@ -18,7 +18,7 @@ from cellplan.plans.config import DEFAULTS, warehouse_for
 from cellplan.plans.telemetry import messages
 from cellplan.sources import ingest as I
 from cellplan.sources import telemetry as T
-from cellplan.sources.sinks import replace_partitions
+from cellplan.sources.sinks import append_load, load_id, upsert, write_dead_letters
 from cellplan.sources.tables import read_table
 
 
@@ -31,23 +31,18 @@ def _lines(spark, root):
     return read_table(spark, root, "tower_export")
 
 
-def write_dead_letters(rejects: DataFrame, warehouse: str) -> None:
-    replace_partitions(rejects, f"{warehouse}/dead_letter", "domain")
-
-
-def domain_ingest(validated: DataFrame, domain: str, columns: tuple[str, ...], warehouse: str, table: str,
-                  partition_col: str) -> DataFrame:
-    """Write one domain's curated rows (replacing the partitions loaded) and its dead letters."""
+def domain_ingest(validated: DataFrame, domain: str, columns: tuple[str, ...], warehouse: str, table: str) -> DataFrame:
+    """Append one load of a domain: curated rows to its table, rejected ones to the dead letters."""
+    load = load_id(validated)
     good, rejects = I.split_by_error(validated, domain, columns, load_time())
-    replace_partitions(good, f"{warehouse}/{table}", partition_col)
-    write_dead_letters(rejects, warehouse)
+    append_load(good, f"{warehouse}/{table}", load)
+    write_dead_letters(rejects, warehouse, domain, load)
     return good
 
 
 def inventory_ingest_job(lines: DataFrame, warehouse: str) -> DataFrame:
-    """Validate every export line; write curated rows by export date and dead letters."""
-    return domain_ingest(I.validate_inventory(lines), I.INVENTORY_DOMAIN, I.INVENTORY_COLUMNS, warehouse,
-                         "network_inventory", "export_date")
+    """Validate every export line; append curated rows and dead letters."""
+    return domain_ingest(I.validate_inventory(lines), I.INVENTORY_DOMAIN, I.INVENTORY_COLUMNS, warehouse, "network_inventory")
 
 
 def run_inventory_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -65,11 +60,20 @@ def inventory_current(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_inventory_current(spark: SparkSession, root: str) -> DataFrame:
-    """Current row per sector across loads; rewrites the current inventory table."""
-    current = I.current_inventory(I.validate_inventory(_lines(spark, root)), load_time())
-    path = f"{warehouse_for(spark, root)}/inventory_current"
-    current.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Merge the exports into the current inventory table: one row per sector, the latest export winning."""
+    return merge_inventory(_lines(spark, root), warehouse_for(spark, root))
+
+
+def merge_inventory(lines: DataFrame, warehouse: str) -> DataFrame:
+    """Upsert export lines into the current inventory; sectors that the lines lack keep their row."""
+    rows = I.current_inventory(I.validate_inventory(lines), load_time())
+    rest = [c for c in I.INVENTORY_COLUMNS if c != "sector_id"]
+
+    def latest(both: DataFrame) -> DataFrame:
+        newest = both.groupBy("sector_id").agg(F.max_by(F.struct(*rest), F.struct("export_date", "ingested_at")).alias("_r"))
+        return newest.select("sector_id", "_r.*").select(*I.INVENTORY_COLUMNS)
+
+    return upsert(rows, f"{warehouse}/inventory_current", latest)
 
 
 def _accounts(spark, root):
@@ -78,18 +82,13 @@ def _accounts(spark, root):
 
 def run_commercial_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Curated subscriber change-feed rows with a load stamp; incomplete rows dead-lettered."""
-    validated = I.validate_commercial(_accounts(spark, root)).withColumn("updated_date", F.to_date("updated_at"))
-    good = domain_ingest(validated, I.COMMERCIAL_DOMAIN, (*I.COMMERCIAL_COLUMNS, "ingested_at", "updated_date"),
-                         warehouse_for(spark, root), "customer_commercial", "updated_date")
-    return good.drop("updated_date")
+    return domain_ingest(I.validate_commercial(_accounts(spark, root)), I.COMMERCIAL_DOMAIN,
+                         (*I.COMMERCIAL_COLUMNS, "ingested_at"), warehouse_for(spark, root), "customer_commercial")
 
 
 def run_subscriber_current(spark: SparkSession, root: str) -> DataFrame:
-    """Current version of every account; rewrites the current subscriber table."""
-    current = I.current_accounts(_accounts(spark, root))
-    path = f"{warehouse_for(spark, root)}/subscriber_current"
-    current.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Merge the change feed into the current subscriber table: the latest version of every account."""
+    return upsert(_accounts(spark, root).select(*I.COMMERCIAL_COLUMNS), f"{warehouse_for(spark, root)}/subscriber_current", I.current_accounts)
 
 
 def _points(spark, root):
@@ -99,26 +98,27 @@ def _points(spark, root):
 def run_geospatial_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Curated external points with normalised kinds; unusable points dead-lettered."""
     return domain_ingest(I.validate_points(_points(spark, root)), I.GEOSPATIAL_DOMAIN, (*I.GEO_COLUMNS, "ingested_at"),
-                         warehouse_for(spark, root), "geospatial_external", "observed_date")
+                         warehouse_for(spark, root), "geospatial_external")
 
 
 def reconcile_counts(spark: SparkSession, root: str) -> DataFrame:
-    """(domain, source_rows, curated_rows, rejected_rows) for the four ingest domains."""
-    def split(df, domain):
-        return df.agg(F.count(F.lit(1)).alias("source_rows"),
-                      F.count_if(F.col("error").isNull()).alias("curated_rows"),
-                      F.count_if(F.col("error").isNotNull()).alias("rejected_rows")
-                      ).select(F.lit(domain).alias("domain"), "*")
-
-    inv = split(I.validate_inventory(_lines(spark, root)), I.INVENTORY_DOMAIN)
-    # Telemetry counts distinct messages; every copy of a message has the same validity.
-    per_message = (T.decode(messages(spark, root)).groupBy("message_id")
-                   .agg(F.max(F.col("error").isNull()).alias("ok")))
-    rf = per_message.agg(F.count(F.lit(1)).alias("source_rows"), F.count_if("ok").alias("curated_rows"),
-                         F.count_if(~F.col("ok")).alias("rejected_rows")).select(F.lit(T.DOMAIN).alias("domain"), "*")
-    com = split(I.validate_commercial(_accounts(spark, root)), I.COMMERCIAL_DOMAIN)
-    geo = split(I.validate_points(_points(spark, root)), I.GEOSPATIAL_DOMAIN)
-    return inv.unionByName(rf).unionByName(com).unionByName(geo)
+    """(domain, source_rows, curated_rows, rejected_rows): rows of the source against what its load stored."""
+    warehouse = warehouse_for(spark, root)
+
+    def stored(source: DataFrame, validated: DataFrame, domain: str, columns: tuple[str, ...]) -> tuple:
+        domain_ingest(validated, domain, columns, warehouse, domain)
+        load = f"load_id={load_id(validated)}"
+        return (domain, source.count(), spark.read.parquet(f"{warehouse}/{domain}/{load}").count(),
+                spark.read.parquet(f"{warehouse}/dead_letter/domain={domain}/{load}").count())
+
+    lines, accounts, points = _lines(spark, root), _accounts(spark, root), _points(spark, root)
+    counts = [stored(lines, I.validate_inventory(lines), I.INVENTORY_DOMAIN, I.INVENTORY_COLUMNS),
+              stored(accounts, I.validate_commercial(accounts), I.COMMERCIAL_DOMAIN, (*I.COMMERCIAL_COLUMNS, "ingested_at")),
+              stored(points, I.validate_points(points), I.GEOSPATIAL_DOMAIN, (*I.GEO_COLUMNS, "ingested_at"))]
+    # Telemetry counts distinct messages; what is kept and what is rejected come from the two jobs' own results.
+    source = messages(spark, root)
+    counts.append((T.DOMAIN, source.select("message_id").distinct().count(), T.valid_samples(source).count(), T.rejects(source).count()))
+    return spark.createDataFrame(counts, "domain string, source_rows long, curated_rows long, rejected_rows long")
 
 
 def run_rowcount_reconcile(spark: SparkSession, root: str) -> DataFrame:

@@ -1,29 +1,49 @@
-"""Idempotent Parquet sinks: append, replace one partition value, and dead letters."""
+"""Parquet sinks that can be run again: append one load, replace one partition value, merge by key."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DEAD_LETTER_COLUMNS = ("domain", "record", "error", "ingested_at")
 
 
-def replace_partitions(df: DataFrame, path: str, partition_col: str,
-                       sort_within: tuple[str, ...] = ()) -> None:
-    """Overwrite only the partitions present in ``df`` (dynamic overwrite), keeping others.
+def replace_value(df: DataFrame, path: str, partition_col: str, value, sort_within: tuple[str, ...] = ()) -> None:
+    """Make ``df`` all that the table holds for one partition value, also when it is empty."""
+    out = df.drop(partition_col)
+    out = out.sortWithinPartitions(*sort_within) if sort_within else out
+    out.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{path}/{partition_col}={value}")
+
+
+def load_id(rows: DataFrame) -> str:
+    """Identity of a load, from its rows in any order: the same rows sent again are the same load."""
+    n, total = rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
+    return f"{n}_{int(total or 0) % (1 << 64):016x}"
 
-    Re-running a date replaces that date and never duplicates rows.
-    """
-    out = df.sortWithinPartitions(*sort_within) if sort_within else df
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col).parquet(path))
 
+def append_load(df: DataFrame, path: str, load: str) -> None:
+    """Append one load to a table. Sending a load again replaces its own rows and no others."""
+    replace_value(df, path, "load_id", load)
 
-def append(df: DataFrame, path: str, partition_col: str | None = None) -> None:
-    writer = df.write.mode("append")
-    if partition_col:
-        writer = writer.partitionBy(partition_col)
-    writer.parquet(path)
+
+def upsert(df: DataFrame, path: str, current: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Merge rows into a table of current rows and return it; ``current`` picks one row per key from old and new rows.
+
+    Each merge is a new version beside the earlier ones, so a failed or repeated merge leaves readers a whole table.
+    """
+    spark = df.sparkSession
+    try:
+        versions = spark.read.parquet(path)
+        last = versions.agg(F.max("version")).first()[0]
+        df = versions.where(F.col("version") == last).select(df.columns).unionByName(df)
+    except AnalysisException:  # nothing stored yet
+        last = None
+    version = 0 if last is None else last + 1
+    current(df).write.mode("overwrite").parquet(f"{path}/version={version}")
+    return spark.read.parquet(f"{path}/version={version}")
 
 
 def read_partition(spark: SparkSession, path: str, partition_col: str, value) -> DataFrame:
@@ -31,6 +51,6 @@ def read_partition(spark: SparkSession, path: str, partition_col: str, value) ->
     return spark.read.parquet(path).where(F.col(partition_col) == F.lit(value))
 
 
-def write_dead_letters(rejects: DataFrame, path: str) -> None:
-    """Append rejected records, partitioned by domain."""
-    append(rejects.select(*DEAD_LETTER_COLUMNS), path, "domain")
+def write_dead_letters(rejects: DataFrame, warehouse: str, domain: str, load: str) -> None:
+    """Append one load's rejected records to the dead letters of its domain."""
+    append_load(rejects.select(*DEAD_LETTER_COLUMNS[1:]), f"{warehouse}/dead_letter/domain={domain}", load)

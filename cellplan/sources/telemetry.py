@@ -7,6 +7,9 @@ works the same on a batch table and a stream.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,7 +35,8 @@ PAYLOAD_SCHEMA = T.StructType([
     T.StructField("dropped_calls", T.DoubleType()),
     T.StructField("_corrupt", T.StringType()),
 ])
-JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+                "columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
 
 # Valid radio ranges (inclusive); values outside become NULL, never clamped.
 RSRP_RANGE = (-140.0, -44.0)
@@ -49,6 +53,19 @@ def _in_range(col: Column, bounds: tuple[float, float]) -> Column:
     return F.when(col.between(F.lit(bounds[0]), F.lit(bounds[1])), col)
 
 
+def _one_object(text: Column) -> Column:
+    """Whether nothing follows the JSON object; the parser itself stops at its end."""
+    whole = text.rlike(r"\}\s*$")
+    # Only text with something odd behind a brace is parsed again, as the single element of an array.
+    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", JSON_OPTIONS)) == 1
+    return whole & F.when(text.rlike(r"\}\s*[^\s,}\]]") | text.rlike(r"\}\s*,\s*\{"), F.coalesce(alone, F.lit(False))).otherwise(F.lit(True))
+
+
+def _quoted(text: Column, value: Column, name: str) -> Column:
+    """Whether a field that is present was given as a JSON string."""
+    return value.isNull() | text.rlike(f'"{name}"\\s*:\\s*"')
+
+
 def decode(messages: DataFrame) -> DataFrame:
     """Add typed sample columns and an ``error`` column (NULL for valid messages).
 
@@ -59,15 +76,17 @@ def decode(messages: DataFrame) -> DataFrame:
     parsed = F.from_json(text, PAYLOAD_SCHEMA, JSON_OPTIONS)
     # The one-element generator is an evaluation barrier: filters on the decoded fields
     # cannot be pushed below it, so each payload is parsed once, not once per reference.
-    df = messages.select("message_id", "publish_ts", "payload", utf8_ok.alias("_utf8"),
+    strict = _one_object(text)
+    df = messages.select("message_id", "publish_ts", "payload", utf8_ok.alias("_utf8"), F.when(utf8_ok, strict).alias("_strict"),
                          F.explode(F.array(F.when(utf8_ok, parsed))).alias("_p"))
     p = F.col("_p")
     ts_text = p["event_ts"]
     event_ts = F.when(ts_text.rlike(ISO_DATETIME), F.expr("try_cast(_p.event_ts AS TIMESTAMP)"))
     missing = missing_fields_error([(name, p[name].isNull() | (p[name] == F.lit(""))) for name in REQUIRED])
+    typed = reduce(and_, [_quoted(text, p[name], name) for name in REQUIRED])
     error = (F.when(~F.col("_utf8"), F.lit("payload is not valid UTF-8"))
              .when(p.isNull(), F.lit("empty payload"))
-             .when(p["_corrupt"].isNotNull(), F.lit("malformed JSON or wrong field type"))
+             .when(p["_corrupt"].isNotNull() | ~F.col("_strict") | ~typed, F.lit("malformed JSON or wrong field type"))
              .when(missing.isNotNull(), missing)
              .when(F.col("_event_ts").isNull(), F.lit("invalid event_ts")))
     rsrp = p["rsrp_dbm"]
@@ -81,8 +100,8 @@ def decode(messages: DataFrame) -> DataFrame:
                       _in_range(p["cqi"], CQI_RANGE).alias("cqi"),
                       p["throughput_mbps"].alias("throughput_mbps"),
                       p["is_peak_hour"].alias("is_peak_hour"),
-                      p["call_attempts"].cast("long").alias("call_attempts"),
-                      p["dropped_calls"].cast("long").alias("dropped_calls"),
+                      F.expr("try_cast(_p.call_attempts AS BIGINT)").alias("call_attempts"),
+                      F.expr("try_cast(_p.dropped_calls AS BIGINT)").alias("dropped_calls"),
                       F.coalesce(rsrp.isNotNull() & ~rsrp.between(F.lit(RSRP_RANGE[0]), F.lit(RSRP_RANGE[1])),
                                  F.lit(False)).alias("rsrp_clipped"),
                       "error"))

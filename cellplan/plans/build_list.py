@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +18,7 @@ from cellplan.operators.scenario import RANKING_INPUTS, scenario_features
 from cellplan.operators.snapshot import scenario_candidates, snapshot_on
 from cellplan.plans.config import DEFAULTS, warehouse_for
 from cellplan.registry import SNAPSHOT_COLUMNS
-from cellplan.sources.sinks import read_partition, replace_partitions
+from cellplan.sources.sinks import read_partition, replace_value
 from cellplan.sources.tables import read_table
 
 RANKED_COLUMNS = (
@@ -57,15 +56,19 @@ def build_ranked_list(scored: DataFrame, run_ts: Column | None = None, direction
 
 def ranked_build_list_job(snapshot: DataFrame, warehouse: str, run_date, market_id: str | None = None,
                           run_ts: Column | None = None) -> DataFrame:
-    """Write the run date's scenario rows and ranked list (replacing that date) and return the list."""
+    """Write the run date's scenario rows and ranked list (replacing that date) and return the list.
+
+    A list of one market is only returned: the stored lists always hold all markets of their date.
+    """
     spark = snapshot.sparkSession
-    scenarios = scenario_features(scenario_candidates(snapshot, run_date, market_id))
-    replace_partitions(scenarios, f"{warehouse}/scenario_features", "scenario_date",
-                       sort_within=("market_id", "cell_id"))
     ranking_input = scenario_features(scenario_candidates(snapshot, run_date, market_id, RANKING_INPUTS))
     ranked = build_ranked_list(stand_in_scores(ranking_input), run_ts)
-    replace_partitions(ranked, f"{warehouse}/ranked_build_list", "scenario_date",
-                       sort_within=("market_id", "roi_rank_in_market"))
+    if market_id is not None:
+        return ranked
+    day = _as_date(run_date)
+    replace_value(scenario_features(scenario_candidates(snapshot, run_date)), f"{warehouse}/scenario_features", "scenario_date", day,
+                  sort_within=("market_id", "cell_id"))
+    replace_value(ranked, f"{warehouse}/ranked_build_list", "scenario_date", day, sort_within=("market_id", "roi_rank_in_market"))
     return read_partition(spark, f"{warehouse}/ranked_build_list", "scenario_date",
                           _as_date(run_date)).select(*RANKED_COLUMNS)
 
@@ -172,30 +175,21 @@ def run_ranked_build_list(spark: SparkSession, root: str, run_date=DEFAULTS.run_
     return ranked_build_list_job(_snapshot(spark, root), warehouse_for(spark, root), run_date, market_id)
 
 
-def stored_ranked_list(spark: SparkSession, root: str, run_date=DEFAULTS.run_date) -> DataFrame:
-    """The stored ranked list of a run date, built and written first if that date is missing.
-
-    Reads prune to the date's partition, whose files are sorted by market and rank.
-    """
-    run_date = _as_date(run_date)
-    path = f"{warehouse_for(spark, root)}/ranked_build_list"
-    try:
-        spark.read.parquet(f"{path}/scenario_date={run_date.isoformat()}").limit(0).collect()
-    except AnalysisException:
-        return ranked_build_list_job(_snapshot(spark, root), warehouse_for(spark, root), run_date)
-    return read_partition(spark, path, "scenario_date", run_date).select(*RANKED_COLUMNS)
+def stand_in_ranked_list(spark: SparkSession, root: str, run_date=DEFAULTS.run_date) -> DataFrame:
+    """The run date's ranked list by the stand-in scorer, from the snapshot, whatever lists are stored."""
+    return build_ranked_list(_scored(spark, root, run_date))
 
 
 def run_ranked_list(spark: SparkSession, root: str, market_id: str = "kestrel", top_n: int = 100,
                     intervention_type: int | None = None, min_roi: float | None = None,
                     run_date=DEFAULTS.run_date) -> DataFrame:
-    """Top builds of one market from the run date's stored ranked list."""
-    return ranked_list(stored_ranked_list(spark, root, run_date), market_id, top_n, intervention_type, min_roi)
+    """Top builds of one market from the run date's ranked list."""
+    return ranked_list(stand_in_ranked_list(spark, root, run_date), market_id, top_n, intervention_type, min_roi)
 
 
 def run_output_volume_gate(spark: SparkSession, root: str, run_date=DEFAULTS.run_date) -> DataFrame:
-    """Check that the run's stored ranked list has more than 1000 rows."""
-    return output_volume_gate(stored_ranked_list(spark, root, run_date), run_date)
+    """Check that the run's ranked list has more than 1000 rows."""
+    return output_volume_gate(stand_in_ranked_list(spark, root, run_date), run_date)
 
 
 # ---- reference SQL (DuckDB dialect) ----------------------------------------------------------
@@ -339,7 +333,7 @@ def market_investment_summary(ranked: DataFrame, top_n: int = 100) -> DataFrame:
 def run_market_investment_summary(spark: SparkSession, root: str, top_n: int = 100,
                                   run_date=DEFAULTS.run_date) -> DataFrame:
     """Budget view of the run's stored ranked list: top builds per market and their totals."""
-    return market_investment_summary(stored_ranked_list(spark, root, run_date), top_n)
+    return market_investment_summary(stand_in_ranked_list(spark, root, run_date), top_n)
 
 
 MARKET_INVESTMENT_SUMMARY_SQL = SCENARIO_CTES_SQL + """,

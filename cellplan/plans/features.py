@@ -22,7 +22,7 @@ from cellplan.plans.ingest import INVENTORY_VALIDATED_SQL, inventory_current
 from cellplan.plans.telemetry import lookback_features, samples
 from cellplan.registry import SNAPSHOT_COLUMNS
 from cellplan.sources import ingest as I
-from cellplan.sources.sinks import read_partition, replace_partitions
+from cellplan.sources.sinks import read_partition, replace_value
 from cellplan.sources.tables import read_table
 
 SITE_FAMILIES = {"competitor_site": "competitor", "road": "road", "residential": "residential", "fiber": "fiber"}
@@ -243,10 +243,9 @@ def build_snapshot(spark: SparkSession, root: str, feature_date) -> DataFrame:
 def feature_snapshot_job(spark: SparkSession, root: str, warehouse: str, feature_date) -> DataFrame:
     """Build and write one feature date of the snapshot (replacing that date); return it."""
     snap = build_snapshot(spark, root, feature_date)
-    replace_partitions(snap, f"{warehouse}/cell_snapshot", "feature_date", sort_within=("market_id", "cell_id"))
-    return read_partition(spark, f"{warehouse}/cell_snapshot", "feature_date",
-                          dt.date.fromisoformat(feature_date) if isinstance(feature_date, str) else feature_date
-                          ).select(*SNAPSHOT_COLUMNS)
+    day = dt.date.fromisoformat(feature_date) if isinstance(feature_date, str) else feature_date
+    replace_value(snap, f"{warehouse}/cell_snapshot", "feature_date", day, sort_within=("market_id", "cell_id"))
+    return read_partition(spark, f"{warehouse}/cell_snapshot", "feature_date", day).select(*SNAPSHOT_COLUMNS)
 
 
 def run_feature_snapshot_build(spark: SparkSession, root: str, feature_date=DEFAULTS.run_date) -> DataFrame:

@@ -14,7 +14,7 @@ from cellplan.operators.snapshot import current_rows, snapshot_on
 from cellplan.plans.build_list import CURRENT_SNAPSHOT_SQL, _viable
 from cellplan.plans.config import DEFAULTS, warehouse_for
 from cellplan.registry import MONITORED_FEATURES
-from cellplan.sources.sinks import replace_partitions
+from cellplan.sources.sinks import replace_value
 from cellplan.sources.tables import read_table
 
 
@@ -66,7 +66,7 @@ def monitoring_metrics_job(spark: SparkSession, root: str, warehouse: str, run_d
     history = current.unionByName(_viable(spark, root, baseline_date))
     metrics = D.monitoring_metrics(D.score_distribution(current), D.score_drift(history, run_date, baseline_date),
                                    run_feature_stats(spark, root, run_date), run_date)
-    replace_partitions(metrics.withColumn("run_date", F.lit(run_date)), f"{warehouse}/monitoring_metrics", "run_date")
+    replace_value(metrics, f"{warehouse}/monitoring_metrics", "run_date", run_date)
     return (spark.read.parquet(f"{warehouse}/monitoring_metrics").where(F.col("run_date") == F.lit(run_date))
             .select("metric_type", "label_key", "label_value", "value"))
 

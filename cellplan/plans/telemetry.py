@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellplan.operators import rf_kpis as K
-from cellplan.plans.config import DEFAULTS
+from cellplan.plans.config import DEFAULTS, warehouse_for
 from cellplan.sources import telemetry as T
+from cellplan.sources.sinks import load_id, write_dead_letters
 from cellplan.sources.tables import read_table
 
 
@@ -36,8 +37,11 @@ def run_telemetry_parse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_telemetry_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Dead letters for undecodable, mistyped or incomplete messages."""
-    return T.rejects(messages(spark, root))
+    """Dead letters for undecodable, mistyped or incomplete messages, appended to the dead-letter table."""
+    stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    rejects = T.rejects(messages(spark, root), F.lit(stamp).cast("timestamp"))
+    write_dead_letters(rejects, warehouse_for(spark, root), T.DOMAIN, load_id(rejects.drop("ingested_at")))
+    return rejects
 
 
 def run_rf_sliding_kpis(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,7 @@ from cellplan.operators.snapshot import snapshot_on
 from cellplan.plans.build_list import CURRENT_SNAPSHOT_SQL, STAND_IN_P_SQL, _FEATURES_SQL
 from cellplan.plans.config import DEFAULTS, warehouse_for
 from cellplan.registry import FEATURE_NAMES, SNAPSHOT_COLUMNS
-from cellplan.sources.sinks import replace_partitions
+from cellplan.sources.sinks import replace_value
 from cellplan.sources.tables import read_table
 
 LABELED_COLUMNS = ("cell_id", "market_id", "block_id", *FEATURE_NAMES, "coverage_gap_label")
@@ -62,7 +62,7 @@ def training_set_export_job(rows: DataFrame, warehouse: str, feature_date) -> Da
     """Write one date's labelled rows (replacing that date) and return what was written."""
     out = rows.withColumn("feature_date", F.lit(feature_date))
     cols = ["cell_id", "market_id", "block_id", "feature_date", *FEATURE_NAMES, "coverage_gap_label"]
-    replace_partitions(out.select(*cols), f"{warehouse}/training_set", "feature_date", sort_within=("block_id",))
+    replace_value(out.select(*cols), f"{warehouse}/training_set", "feature_date", feature_date, sort_within=("block_id",))
     return (rows.sparkSession.read.parquet(f"{warehouse}/training_set")
             .where(F.col("feature_date") == F.lit(feature_date)).select(*cols))
 
@@ -127,7 +127,10 @@ def per_fold_metrics(scored_rows: DataFrame, folds: list[int], threshold: float)
     test = scored_rows.where(F.col("fold").isin(folds)) if folds else scored_rows.where(F.lit(False))
     thr = ME.threshold_metrics(test, ["fold"], threshold=threshold)
     rank = ME.ranking_metrics(test, ["fold"])
-    return thr.join(rank.select("fold", "auc", "average_precision"), "fold", "left")
+    kept = scored_rows.sparkSession.createDataFrame([(f,) for f in folds], "fold long")
+    # A fold without scored rows stays, with no metrics, so that a gate counts it.
+    return kept.join(thr.withColumn("fold", F.col("fold").cast("long")), "fold", "left").join(
+        rank.select(F.col("fold").cast("long"), "auc", "average_precision"), "fold", "left")
 
 
 def run_recall_gate(spark: SparkSession, root: str, k: int = DEFAULTS.n_folds) -> DataFrame:

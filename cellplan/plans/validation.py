@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -141,7 +142,7 @@ def morans_i(values: DataFrame, grid: DataFrame, neighbour_factor: float = 1.2)
     pairs = SP.within_radius(left, right, radius)
     pairs = pairs.where((F.col("cell_id") != F.col("n_cell"))
                         & (F.col("distance_km") <= F.lit(neighbour_factor) * F.col("_sp")))
-    cross = ~F.coalesce(F.col("fold") == F.col("n_fold"), F.lit(False))
+    cross = ~F.col("fold").eqNullSafe(F.col("n_fold"))  # cells without a fold share none to cross
     sums = pairs.agg(F.count(F.lit(1)).alias("w_all"), F.sum(F.col("z") * F.col("n_z")).alias("zz_all"),
                      F.count_if(cross).alias("w_cross"),
                      F.sum(F.when(cross, F.col("z") * F.col("n_z"))).alias("zz_cross"))
@@ -180,10 +181,13 @@ def train_serve_parity(train: DataFrame, serve: DataFrame, features=FEATURE_NAME
 
 
 def run_train_serve_parity(spark: SparkSession, root: str, feature_date=DEFAULTS.training_date) -> DataFrame:
-    """Compare the written training extract of a date with that date's scoring input."""
+    """Compare the stored training extract of a date with that date's scoring input; write the extract if there is none."""
     snapshot = read_table(spark, root, "cell_snapshot")
-    rows = labeled_training_set(snapshot, read_table(spark, root, "grid_cells"), feature_date)
-    train = training_set_export_job(rows, warehouse_for(spark, root), _d(feature_date))
+    try:
+        train = spark.read.parquet(f"{warehouse_for(spark, root)}/training_set/feature_date={_d(feature_date)}")
+    except AnalysisException:
+        rows = labeled_training_set(snapshot, read_table(spark, root, "grid_cells"), feature_date)
+        train = training_set_export_job(rows, warehouse_for(spark, root), _d(feature_date))
     serve = scenario_features(scenario_candidates(snapshot, feature_date)).where(F.col("intervention_type") == 0)
     return train_serve_parity(train, serve).withColumn("feature_date", F.lit(_d(feature_date)))
 

@@ -1,10 +1,10 @@
 """The weekly job and the site what-if, composed from the other jobs in one Spark session.
 
 Order: freshness and completeness gates, spatial folds, seeded search,
-cross-validation and the recall gate, final training (saved only after the
-gate), TreeSHAP for the run date, scenario scoring and ranking, the output
-volume gate, then drift and monitoring metrics. A failed gate returns an
-empty result and writes nothing further.
+cross-validation and the recall gate, final training, scenario scoring and
+ranking, the output volume gate; then the model, TreeSHAP, scores, lists, drift
+and monitoring metrics are written. A failed gate returns an empty result and
+writes nothing.
 """
 
 from __future__ import annotations
@@ -28,12 +28,15 @@ from cellplan.plans import ingest as G
 from cellplan.plans import model as M
 from cellplan.plans.config import DEFAULTS, warehouse_for
 from cellplan.plans.monitoring import run_completeness_gate, run_feature_stats
-from cellplan.sources.sinks import read_partition, replace_partitions
+from cellplan.sources.sinks import read_partition, replace_value
 from cellplan.sources.tables import read_table
 
 
 log = logging.getLogger(__name__)
 
+#: Ranked lists scored by the trained model, apart from those of the stand-in scorer.
+MODEL_LISTS = "model_ranked_build_list"
+
 
 def _d(v):
     return dt.date.fromisoformat(v) if isinstance(v, str) else v
@@ -75,29 +78,44 @@ def weekly_scoring_job(spark: SparkSession, root: str, warehouse: str, training_
         log.warning("weekly run stopped by the recall gate: %s", gate)
         return _empty_ranked(spark)
 
-    path = M.model_path(warehouse)
-    model = M.train_and_save(rows, path, settings, DEFAULTS.seed)
-    M.shap_job(spark, root, warehouse, run_date, path)
-
+    # Nothing is written until the last gate has passed. Scenarios are scored once; ranking reads the stored scores.
+    model = MD.fit(rows, settings, DEFAULTS.seed)
     snapshot = read_table(spark, root, "cell_snapshot")
-    scenarios = scenario_features(scenario_candidates(snapshot, run_date))
-    scored = M.score_scenarios(model, scenarios)
-    replace_partitions(scored.select(*B.SCORE_COLUMNS), f"{warehouse}/scenario_predictions", "scenario_date")
-    ranked = B.build_ranked_list(scored, score_transform=lambda g: F.lit(1.0) - g)
-    ranked = ranked.checkpoint(eager=True)
+    scored = _model_scores(model, snapshot, run_date)
+    ranked = _model_ranked(scored)
     n_ranked = ranked.count()
     if n_ranked <= min_ranked_rows:
         log.warning("weekly run stopped by the output volume gate: %d ranked rows", n_ranked)
         return _empty_ranked(spark)
-    replace_partitions(ranked, f"{warehouse}/ranked_build_list", "scenario_date",
-                       sort_within=("market_id", "roi_rank_in_market"))
 
-    history = spark.read.parquet(f"{warehouse}/ranked_build_list")
+    path = M.model_path(warehouse)
+    MD.save(model, path)
+    M.shap_job(spark, root, warehouse, run_date, path)
+    replace_value(scored.select(*B.SCORE_COLUMNS), f"{warehouse}/scenario_predictions", "scenario_date", run_date)
+    lists = f"{warehouse}/{MODEL_LISTS}"
+    replace_value(ranked, lists, "scenario_date", run_date, sort_within=("market_id", "roi_rank_in_market"))
+    baseline_date = _d(baseline_date)
+    history = spark.read.parquet(lists)
+    if history.where(F.col("scenario_date") == F.lit(baseline_date)).isEmpty():
+        # The first run has no earlier list: rank the baseline date with the same model.
+        replace_value(_model_ranked(_model_scores(model, snapshot, baseline_date)), lists, "scenario_date", baseline_date,
+                      sort_within=("market_id", "roi_rank_in_market"))
+        history = spark.read.parquet(lists)
+
     distribution = D.score_distribution(history.where(F.col("scenario_date") == F.lit(run_date)))
-    drift = D.score_drift(history, run_date, _d(baseline_date))
+    drift = D.score_drift(history, run_date, baseline_date)
+    replace_value(drift, f"{warehouse}/score_drift", "run_date", run_date)
     metrics = D.monitoring_metrics(distribution, drift, run_feature_stats(spark, root, run_date), run_date)
-    replace_partitions(metrics.withColumn("run_date", F.lit(run_date)), f"{warehouse}/monitoring_metrics", "run_date")
-    return read_partition(spark, f"{warehouse}/ranked_build_list", "scenario_date", run_date).select(*B.RANKED_COLUMNS)
+    replace_value(metrics, f"{warehouse}/model_monitoring_metrics", "run_date", run_date)
+    return read_partition(spark, lists, "scenario_date", run_date).select(*B.RANKED_COLUMNS)
+
+
+def _model_scores(model, snapshot: DataFrame, date) -> DataFrame:
+    return M.score_scenarios(model, scenario_features(scenario_candidates(snapshot, date))).checkpoint(eager=True)
+
+
+def _model_ranked(scored: DataFrame) -> DataFrame:
+    return B.build_ranked_list(scored, score_transform=lambda g: F.lit(1.0) - g).checkpoint(eager=True)
 
 
 def run_weekly_scoring(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,6 @@ and lineage is cut in the shared folder named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import SparkSession
 
@@ -59,7 +58,7 @@ def warehouse_root(spark: SparkSession) -> str:
 
 def dataset_warehouse(spark: SparkSession, source_root: str) -> str:
     """Warehouse folder for one input dataset, so runs over different inputs never mix."""
-    tag = hashlib.sha1(os.path.abspath(source_root).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(source_root.rstrip("/").encode()).hexdigest()[:12]
     return f"{warehouse_root(spark)}/{tag}"
 
 

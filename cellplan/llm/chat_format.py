@@ -94,6 +94,10 @@ def format_turns(turns: DataFrame, trained_roles: tuple[str, ...] = ("assistant"
             .mapInArrow(run, "conv_id long, turn long, block string, loss_start long, loss_length long"))
 
 
+DIGESTS = pa.schema([("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()), ("loss_chars", pa.int64()),
+                     ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())])
+
+
 def conversation_digests(blocks: DataFrame, template: ChatTemplate | None = None) -> DataFrame:
     """What reads back from formatted conversations, one row each, to compare with the source or an earlier run.
 
@@ -102,16 +106,19 @@ def conversation_digests(blocks: DataFrame, template: ChatTemplate | None = None
     so a very long conversation is never held in memory.
     """
     template = template or ChatTemplate()
-    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    def digest(now: list) -> dict:
+        conv, turns, all_text, chars, loss_text, length = now
+        return {"conv_id": conv, "n_turns": turns, "turns_sha256": all_text.hexdigest(), "loss_chars": chars,
+                "loss_sha256": loss_text.hexdigest(), "formatted_chars": length}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        done: list[tuple] = []
         now = None
         for batch in batches:
+            done = []
             for conv, block, start, length in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "block", "loss_start", "loss_length"))):
                 if now is None or conv != now[0]:
                     if now is not None:
-                        done.append((now[0], now[1], now[2].hexdigest(), now[3], now[4].hexdigest(), now[5]))
+                        done.append(digest(now))
                     now = [conv, 0, hashlib.sha256(), 0, hashlib.sha256(), 0]
                 turn = template.parse(block)
                 now[1] += 1
@@ -121,12 +128,9 @@ def conversation_digests(blocks: DataFrame, template: ChatTemplate | None = None
                     text = template.unescape(block[start:start + length])
                     now[3] += len(text)
                     now[4].update(text.encode())
-            if done:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*done)], names)
-                done = []
+            yield pa.RecordBatch.from_pylist(done, DIGESTS)
         if now is not None:
-            done = [(now[0], now[1], now[2].hexdigest(), now[3], now[4].hexdigest(), now[5])]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.string() if k in (2, 4) else pa.int64()) for k, c in enumerate(zip(*done))], names)
+            yield pa.RecordBatch.from_pylist([digest(now)], DIGESTS)
 
     return (blocks.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "block")
             .mapInArrow(run, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"))

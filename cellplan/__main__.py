@@ -11,7 +11,7 @@ import argparse
 import importlib
 
 PLAN_MODULES = ("build_list", "monitoring", "telemetry", "stream", "ingest", "features", "training", "model",
-                "weekly", "validation")
+                "weekly", "validation", "history")
 
 
 def jobs() -> dict:

@@ -1,15 +1,16 @@
 """Language model scores from hierarchical Pitman-Yor restaurants.
 
-A text's context is its kind, one of a few found by clustering a sample of texts by their words, such as a language or a
-register. Each context has a restaurant whose dishes are words, and all of them share one parent: a new table in a
-context's restaurant is a customer of the parent, which falls back on all words alike. Seating is redrawn by Gibbs sweeps,
-each word on its own, and predictions are averaged over the kept sweeps.
+A word's context is the word before it. Each context has a restaurant whose dishes are the words that follow it, and all of
+them share one parent: a new table in a context's restaurant is a customer of the parent, which falls back on all words
+alike. Seating is redrawn by Gibbs sweeps, each word pair on its own, and predictions are averaged over the kept sweeps.
+
+Texts are counted in chunks. A chunk sends each of its distinct word pairs once, packed by bucket, and gets back how often
+training texts have it; what belongs to single words is joined to the chunk's words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +19,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellplan.llm.scratch import stored
-from cellplan.llm.texts import TOKENS, mix, slices, word_spans
+from cellplan.llm.texts import TOKENS, mix, slices, word_hashes
 
-#: Characters of text whose distinct words a task counts together before they are shuffled.
+#: Characters of text whose distinct words and word pairs are looked up together.
 CHUNK_CHARS = 16_000_000
+#: Word pairs are dealt to at least so many buckets, each of about so many pairs at most.
+BUCKETS, BUCKET_PAIRS = 256, 2_000_000
 STRENGTH = 1.0
 #: Customers that are seated one by one; the tables that later ones open follow the Poisson limit.
 ONE_BY_ONE = 30
-_COLUMNS, _ROWS = 4096, 512
+_ROWS = 512
+_CHUNK = "chunk long, docs array<long>, training array<boolean>, sizes array<long>, places binary, words array<long>, counts array<long>"
+_SETTLED = ("chunk long, bucket long, totals binary, once long, twice long, single array<long>, opened array<long>, served array<long>, "
+            "words array<long>, pairs binary")
 
 
 def seat(customers: np.ndarray, pull: np.ndarray, discount: float, seeds: np.ndarray) -> np.ndarray:
@@ -46,207 +52,214 @@ def seat(customers: np.ndarray, pull: np.ndarray, discount: float, seeds: np.nda
     return tables
 
 
-@dataclass(frozen=True)
-class Sweep:
-    """Tables that were open in each context's restaurant and in their parent when the sweep was drawn."""
+def _lowered(texts: list[str | None]) -> list[str]:
+    return [(t or "").encode("utf-8", "replace").lower().decode() for t in texts]  # of bytes: A to Z only
 
-    number: int
-    opened: np.ndarray
-    parent_opened: float
 
+def _packed(values: np.ndarray, kind=np.uint32) -> bytes:
+    return values.astype(kind).tobytes()
 
-@dataclass(frozen=True)
-class Restaurants:
-    """What all words share: customers of each context, discount, and the chance of a word by the last fallback."""
 
-    customers: np.ndarray
-    discount: float
-    fallback: float
+def _one_list(values: np.ndarray | list, kind: pa.DataType) -> pa.Array:
+    return pa.array([values], pa.list_(kind))
 
-    def draw(self, counts: np.ndarray, seeds: np.ndarray, sweep: Sweep) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Seat the customers of words (rows) in all contexts (columns): tables, the parent's tables, probabilities."""
-        d, parent_customers = self.discount, max(sweep.opened.sum(), 1.0)
-        # The parent's chances follow from the expected tables, so that words need nothing but these totals.
-        usual = np.minimum(counts, 1).sum(1)
-        above = (usual * (1 - d) + (STRENGTH + d * sweep.parent_opened) * self.fallback) / (STRENGTH + parent_customers)
-        tables = np.column_stack([
-            seat(counts[:, k], (STRENGTH + d * sweep.opened[k]) * above, d, mix(seeds + np.uint64(1000 * sweep.number + k)))
-            for k in range(counts.shape[1])])
-        passed = tables.sum(1)
-        parent = seat(passed, np.full(len(passed), (STRENGTH + d * sweep.parent_opened) * self.fallback), d, mix(seeds + np.uint64(1000 * sweep.number + 999)))
-        above = (passed - d * parent + (STRENGTH + d * sweep.parent_opened) * self.fallback) / (STRENGTH + parent_customers)
-        chances = (counts - d * tables + (STRENGTH + d * sweep.opened) * above[:, None]) / (STRENGTH + self.customers)
-        return tables, parent, chances
 
+def _chunk(number: int, docs: list[tuple], hashes: list[np.ndarray]) -> pa.RecordBatch:
+    """Documents (id, training, size) and their words, as places in the list of distinct ones; word 0 is the end of a text."""
+    sizes, training = np.array([d[2] for d in docs]), np.array([d[1] for d in docs], bool)
+    words, places = np.unique(np.concatenate(hashes), return_inverse=True)
+    counts = np.bincount(places, np.repeat(training, sizes), len(words)).astype(np.int64)
+    return pa.RecordBatch.from_arrays(
+        [pa.array([number]), _one_list([d[0] for d in docs], pa.int64()), _one_list(training, pa.bool_()), _one_list(sizes, pa.int64()),
+         pa.array([_packed(places + 1)], pa.binary()), _one_list(np.append(np.uint64(0), words).view(np.int64), pa.int64()),
+         _one_list(np.append(training.sum(), counts), pa.int64())], ["chunk", "docs", "training", "sizes", "places", "words", "counts"])
 
-def _lowered(texts: list[str | None]) -> list[str]:
-    return [(t or "").encode("utf-8", "replace").lower().decode() for t in texts]  # of bytes: A to Z only
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    number, chars, docs, words = TaskContext.get().partitionId() << 32, 0, [], []
+    for batch in batches:
+        ids, training, some = (batch.column(c).to_pylist() for c in ("doc", "training", "text"))
+        for begin, end in slices(some):
+            for first in range(begin, end, _ROWS):
+                texts = _lowered(some[first:min(end, first + _ROWS)])
+                hashes, offsets = word_hashes(texts, TOKENS, lower=False)
+                words.append(hashes)
+                docs += zip(ids[first:first + len(texts)], training[first:first + len(texts)], np.diff(offsets).tolist())
+                chars += sum(map(len, texts)) + 100 * len(texts)
+                if chars >= CHUNK_CHARS:
+                    yield _chunk(number, docs, words)
+                    number, chars, docs, words = number + 1, 0, [], []
+    if docs:
+        yield _chunk(number, docs, words)
 
-def _profiles(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Unit vectors of hashed word counts, on a square-root scale, of up to _ROWS texts."""
-    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    counts = np.bincount(text * _COLUMNS + (hashes[offsets[0]:offsets[-1]] % np.uint64(_COLUMNS)).astype(np.int64), minlength=(len(offsets) - 1) * _COLUMNS)
-    rows = np.sqrt(counts.reshape(-1, _COLUMNS), dtype=np.float32)
-    return rows / np.maximum(np.linalg.norm(rows, axis=1), 1)[:, None]
 
+def _pair_seeds(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return mix(mix(left + np.uint64(1)) * np.uint64(3) + right)
 
-def _fit_contexts(docs: DataFrame, contexts: int, most: int = 1500) -> np.ndarray:
-    """Centres of the given number of kinds of text, from about ``most`` texts."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = _lowered(batch.column("text").to_pylist())
-            for begin in range(0, len(texts), _ROWS):
-                _, _, _, hashes, offsets = word_spans(texts[begin:begin + _ROWS], TOKENS, lower=False)
-                yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in _profiles(hashes, offsets)], pa.binary())], ["profile"])
-
-    share = most / max(docs.count(), 1)
-    rows = (docs.where(F.pmod(F.xxhash64("doc", F.lit("context")), F.lit(1 << 30)) < share * (1 << 30)).select("text")
-            .mapInArrow(run, "profile binary").orderBy(F.xxhash64("profile")).collect())
-    if not rows:
-        return np.zeros((1, _COLUMNS), np.float32)
-    profiles = np.frombuffer(b"".join(r[0] for r in rows), np.float32).reshape(len(rows), _COLUMNS)
-    centres = profiles[:1]
-    while len(centres) < min(contexts, len(profiles)):  # the next centre is the text least like all so far
-        centres = np.vstack([centres, profiles[(profiles @ centres.T).max(1).argmin()]])
-    for _ in range(20):
-        nearest = (profiles @ centres.T).argmax(1)
-        centres = np.stack([profiles[nearest == k].sum(0) if (nearest == k).any() else centres[k] for k in range(len(centres))])
-        centres = centres / np.maximum(np.linalg.norm(centres, axis=1), 1e-9)[:, None]
-    return centres.astype(np.float32)
-
-
-class _Chunk:
-    """Documents of one context whose words are counted together."""
-
-    def __init__(self):
-        self.docs: list[tuple] = []
-        self.data: list[np.ndarray] = []
-        self.starts: list[np.ndarray] = []
-        self.ends: list[np.ndarray] = []
-        self.hashes: list[np.ndarray] = []
-
-    def row(self, number: int, context: int) -> pa.RecordBatch:
-        hashes, starts, ends, data = (np.concatenate(x) for x in (self.hashes, self.starts, self.ends, self.data))
-        sizes, training = np.array([d[2] for d in self.docs]), np.array([d[1] for d in self.docs], bool)
-        _, first, places = np.unique(hashes, return_index=True, return_inverse=True)
-        counts = np.bincount(places, np.repeat(training, sizes), len(first)).astype(np.int64)
-        text = data.tobytes()
-        words = ["", *(text[a:b].decode() for a, b in zip(starts[first].tolist(), ends[first].tolist()))]  # "" is the end of a text
-        lists = lambda values, kind: pa.array([values], pa.list_(kind))
-        return pa.RecordBatch.from_arrays(
-            [pa.array([number]), pa.array([context], pa.int32()), lists([d[0] for d in self.docs], pa.int64()), lists(training, pa.bool_()),
-             lists(sizes, pa.int64()), pa.array([(places + 1).astype(np.uint32).tobytes()], pa.binary()), lists(words, pa.string()),
-             lists(np.concatenate(([training.sum()], counts)), pa.int64())],
-            ["chunk", "context", "docs", "training", "sizes", "places", "words", "counts"])
-
-
-def _count_words(centres):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, chars, chunks = TaskContext.get().partitionId() << 32, 0, {}
-        for batch in batches:
-            ids, training, some = (batch.column(c).to_pylist() for c in ("doc", "training", "text"))
-            for begin, end in slices(some):
-                for first in range(begin, end, _ROWS):
-                    texts = _lowered(some[first:min(end, first + _ROWS)])
-                    data, starts, ends, hashes, offsets = word_spans(texts, TOKENS, lower=False)
-                    kinds = (_profiles(hashes, offsets) @ centres.value.T).argmax(1)
-                    for kind in np.unique(kinds).tolist():
-                        chunk = chunks.setdefault(kind, _Chunk())
-                        own = np.repeat(kinds == kind, np.diff(offsets))
-                        before = sum(map(len, chunk.data))
-                        chunk.data.append(data)
-                        chunk.starts.append(starts[own] + before)
-                        chunk.ends.append(ends[own] + before)
-                        chunk.hashes.append(hashes[own])
-                        chunk.docs += [(ids[first + k], training[first + k], int(offsets[k + 1] - offsets[k])) for k in np.flatnonzero(kinds == kind).tolist()]
-                    chars += sum(map(len, texts)) + 100 * len(texts)
-                    if chars >= CHUNK_CHARS:
-                        for kind, chunk in chunks.items():
-                            yield chunk.row(number, kind)
-                            number += 1
-                        chars, chunks = 0, {}
-        for kind, chunk in chunks.items():
-            yield chunk.row(number, kind)
-            number += 1
-    return run
 
+class _Pairs:
+    """Distinct word pairs of a chunk in the order of their buckets; every text starts after the end of another."""
 
-def _matrix(batch: pa.RecordBatch) -> np.ndarray:
-    return np.column_stack([batch.column(c).to_numpy().astype(float) for c in batch.schema.names if c.startswith("n_")])
+    def __init__(self, places: bytes, sizes: np.ndarray, words: np.ndarray, buckets: int):
+        row = np.insert(np.frombuffer(places, np.uint32).astype(np.uint64), np.append(0, np.cumsum(sizes)), 0)
+        codes, self.places = np.unique((row[:-1] << np.uint64(32)) | row[1:], return_inverse=True)
+        left, right = (codes >> np.uint64(32)).astype(np.int64), (codes & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        seeds = _pair_seeds(words[left], words[right])
+        bucket = (seeds % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        self.left, self.right, self.seeds, self.bucket = left[order], right[order], seeds[order], bucket[order]
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        self.places = rank[self.places]
 
 
-def _sweep_batches(restaurants: Restaurants, sweep: Sweep):
+def _words_of(values: pa.ListScalar) -> np.ndarray:
+    return values.values.to_numpy(zero_copy_only=False).view(np.uint64)
+
+
+def _send_pairs(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tables, parent, _ = restaurants.draw(_matrix(batch), batch.column("seed").to_numpy().view(np.uint64), sweep)
-            opened = [*tables.sum(0), parent.sum()]
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(opened)), pa.int32()), pa.array(opened)], ["place", "opened"])
+            for k in range(batch.num_rows):
+                chunk, places, sizes, training, words = (batch.column(c)[k] for c in ("chunk", "places", "sizes", "training", "words"))
+                sizes, words = np.array(sizes.as_py()), _words_of(words)
+                pairs = _Pairs(places.as_py(), sizes, words, buckets)
+                counts = np.bincount(pairs.places, np.repeat(np.array(training.as_py(), float), sizes + 1), len(pairs.left))
+                heads = np.flatnonzero(np.diff(pairs.bucket, prepend=-1))
+                parts = list(zip(heads, np.append(heads[1:], len(pairs.left))))
+                left, right = words[pairs.left], words[pairs.right]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(pairs.bucket[heads]), pa.array([chunk.as_py()] * len(parts), pa.int64()),
+                     *[pa.array([_packed(x[a:b], kind) for a, b in parts], pa.binary()) for x, kind in ((left, np.uint64), (right, np.uint64), (counts, np.uint32))]],
+                    ["bucket", "chunk", "left", "right", "counts"])
+    return run
+
+
+def _settle_bucket(table: pa.Table) -> pa.Table:
+    """Add up a bucket's pairs over all chunks: one row of totals for each chunk, and one of all pairs in training texts."""
+    join = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+    left, right, counts = join("left", np.uint64), join("right", np.uint64), join("counts", np.uint32)
+    _, first, places = np.unique(_pair_seeds(left, right), return_index=True, return_inverse=True)
+    totals = np.bincount(places, counts, len(first)).astype(np.int64)
+    ends = np.cumsum([len(x) // 4 for x in table.column("counts").to_pylist()])
+    bucket, empty = table.column("bucket")[0].as_py(), dict.fromkeys(("once", "twice", "single", "opened", "served", "words", "pairs"))
+    rows = [{"chunk": chunk, "bucket": bucket, "totals": _packed(part), **empty}
+            for chunk, part in zip(table.column("chunk").to_pylist(), np.split(totals[places], ends[:-1]))]
+    # A pair that occurs once has one table in every sweep, so only its words are counted.
+    once, more = first[totals == 1], first[totals > 1]
+    single, at = np.unique(np.concatenate((left[once], right[once])), return_inverse=True)
+    words, which = np.unique(np.concatenate((left[more], right[more])), return_inverse=True)
+    rows.append({"chunk": None, "bucket": bucket, "totals": None, "once": len(once), "twice": int((totals == 2).sum()), "single": single.view(np.int64),
+                 "opened": np.bincount(at[:len(once)], minlength=len(single)), "served": np.bincount(at[len(once):], minlength=len(single)),
+                 "words": words.view(np.int64), "pairs": _packed(np.concatenate((which, totals[totals > 1])))})
+    longs = pa.list_(pa.int64())
+    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), longs, longs, longs, longs, pa.binary()]
+    return pa.table({name: pa.array([r[name] for r in rows], kind) for name, kind in zip(rows[0], kinds)})
+
+
+def _tables(customers: np.ndarray, opened: np.ndarray, chance: np.ndarray, discount: float, seeds: np.ndarray, number: int) -> np.ndarray:
+    """Tables of word pairs in a sweep, from the state before it: tables of the context, chance of the word in the parent."""
+    return seat(customers, (STRENGTH + discount * opened) * chance, discount, mix(seeds + np.uint64(1000 * number)))
+
+
+def _seat_pairs(discount: float, number: int):
+    def run(left: pa.Table, right: pa.Table) -> pa.Table:
+        words = _words_of(left.column("words")[0])
+        before, after, customers = np.frombuffer(left.column("pairs")[0].as_py(), np.uint32).astype(np.int64).reshape(3, -1)
+        order = np.argsort(right.column("place").to_numpy())
+        opened, chance = (right.column(c).to_numpy()[order].astype(float) for c in ("opened", "chance"))
+        tables = _tables(customers, opened[before], chance[after], discount, _pair_seeds(words[before], words[after]), number)
+        over = lambda places: pa.array(np.bincount(places, tables, len(words)).round().astype(np.int64))
+        return pa.table({"word": pa.array(words.view(np.int64)), "opened": over(before), "served": over(after)})
     return run
 
 
-def _price_batches(restaurants: Restaurants, sweeps: list[Sweep]):
+def _seat_words(discount: float, pull: float, number: int):
+    """Add the parent's tables of each word, whose customers are the tables of all contexts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, seeds = _matrix(batch), batch.column("seed").to_numpy().view(np.uint64)
-            prices = np.log10(np.mean([restaurants.draw(counts, seeds, s)[2] for s in sweeps], axis=0)).astype(np.float32)
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(prices) + 1, dtype=np.int32) * prices.shape[1]), pa.array(prices.ravel()))
-            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(counts.sum(1).astype(np.int64)), lists], ["word", "n", "prices"])
+            served, seeds = batch.column("served").to_numpy().astype(float), batch.column("word").to_numpy().view(np.uint64)
+            parent = seat(served, np.full(len(served), pull), discount, mix(seeds + np.uint64(1000 * number + 999)))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("word", "opened", "served")), pa.array(parent.astype(np.int64))],
+                                             ["word", "opened", "served", "parent"])
     return run
 
 
-def _score_chunk(total: int, distinct: int):
-    """Sums the prices of a chunk's words (right) over the tokens of its documents (left)."""
+def _score_chunk(total: int, distinct: int, discount: float, buckets: int, numbers: list[int]):
+    """Log probabilities of a chunk's documents (left) from what is known of its words and of its pairs (right)."""
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
-        order = np.argsort(right.column("place").to_numpy())
-        price, n = (right.column(c).to_numpy()[order].astype(float) for c in ("price", "n"))
-        row = left.to_pylist()[0]
-        tokens, sizes = np.frombuffer(row["places"], np.uint32), np.array(row["sizes"])
-        doc = np.repeat(np.arange(len(sizes)), sizes)
-        over = lambda values: np.bincount(doc, values[tokens], len(sizes)) + values[0]  # word 0 is the end of a text
-        return pa.table({"doc": pa.array(row["docs"], pa.int64()), "training": pa.array(row["training"], pa.bool_()),
-                         "context": pa.array([row["context"]] * len(sizes), pa.int32()), "n_tokens": pa.array(sizes + 1),
-                         "n_known": pa.array(over((n > 0).astype(float)).round().astype(np.int64)),
-                         "base_score": over(np.log10((n + 1) / (total + distinct + 1))), "score": over(price)})
+        row = {c: left.column(c)[0] for c in left.column_names}
+        sizes, words = np.array(row["sizes"].as_py()), _words_of(row["words"])
+        pairs = _Pairs(row["places"].as_py(), sizes, words, buckets)
+        of_pairs = right.filter(right.column("totals").is_valid()).sort_by("bucket")
+        of_words = right.filter(right.column("totals").is_null()).sort_by("place")
+        customers = np.frombuffer(b"".join(of_pairs.column("totals").to_pylist()), np.uint32).astype(float)
+        n = of_words.column("n").to_numpy().astype(float)
+        states = of_words.column("state").combine_chunks().flatten().to_numpy().astype(float).reshape(len(n), -1, 2)
+        chances = np.zeros(len(customers))
+        for k, number in enumerate(numbers, 1):
+            (before, now), chance = (states[pairs.left, j, 0] for j in (k - 1, k)), states[pairs.right, k, 1]
+            tables = _tables(customers, before, states[pairs.right, k - 1, 1], discount, pairs.seeds, number)
+            chances += (customers - discount * tables + (STRENGTH + discount * now) * chance) / (STRENGTH + n[pairs.left])
+        doc = np.repeat(np.arange(len(sizes)), sizes + 1)
+        over = lambda values: np.bincount(doc, values[pairs.places], len(sizes))
+        return pa.table({"doc": row["docs"].values, "training": row["training"].values, "n_tokens": pa.array(sizes + 1),
+                         "n_known": pa.array(over((n > 0).astype(float)[pairs.right]).round().astype(np.int64)),
+                         "base_score": over(np.log10((n + 1) / (total + distinct + 1))[pairs.right]), "score": over(np.log10(chances / len(numbers)))})
     return run
 
 
-def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text", contexts: int = 6, sweeps: int = 4, kept: int = 2) -> DataFrame:
+def _discount(once: int, twice: int) -> float:
+    return min(0.95, max(0.05, once / max(once + 2 * twice, 1)))
+
+
+def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text", sweeps: int = 4, kept: int = 2) -> DataFrame:
     """Log10 probability of every text under a model of the documents for which ``training`` is true.
 
     Tokens are what stands between ASCII white space, with A to Z lower-cased, and one end per text; a null text has
     only the end. All words that no training text has are one more word to the model. Columns: key, training,
     n_tokens, n_known (those that occur in training texts), train_tokens, base_score (single words, with one added to
-    each count) and score, which includes the choice of a context. Perplexity is ``10 ** (-score / n_tokens)``.
+    each count) and score, in which each word depends on the one before. Perplexity is ``10 ** (-score / n_tokens)``.
     """
-    spark = docs.sparkSession
     source = docs.select(F.col(key).cast("long").alias("doc"), F.coalesce(training, F.lit(False)).alias("training"), F.col(text).alias("text"))
-    centres = _fit_contexts(source.where("training"), contexts)
-    kinds = range(len(centres))
-    chunks = stored(source.mapInArrow(_count_words(spark.sparkContext.broadcast(centres)),
-                                      "chunk long, context int, docs array<long>, training array<boolean>, sizes array<long>, places binary, "
-                                      "words array<string>, counts array<long>"))
-    words = stored(chunks.select("context", F.explode(F.arrays_zip("words", "counts")).alias("w"))
-                   .groupBy(F.col("w.words").alias("word"))
-                   .agg(*[F.sum(F.when(F.col("context") == k, F.col("w.counts")).otherwise(0)).alias(f"n_{k}") for k in kinds])
-                   .withColumn("seed", F.xxhash64("word")))
-    n = sum((F.col(f"n_{k}") for k in kinds), F.lit(0))
-    distinct, once, twice, *customers = (x or 0 for x in words.agg(
-        F.count_if(n > 0), F.count_if(n == 1), F.count_if(n == 2), *[F.sum(f"n_{k}") for k in kinds]).first())
-    total = sum(customers)
-    restaurants = Restaurants(np.array(customers, float), min(0.95, max(0.05, once / max(once + 2 * twice, 1))), 1 / (distinct + 1))
-    states = [Sweep(0, np.minimum(restaurants.customers, distinct), float(distinct))]
+    chunks = stored(source.mapInArrow(_count_words, _CHUNK))
+    words = stored(chunks.select(F.explode(F.arrays_zip("words", "counts")).alias("w")).groupBy(F.col("w.words").alias("word")).agg(F.sum("w.counts").alias("n")))
+    total, distinct, once, twice = (x or 0 for x in words.agg(F.sum("n"), *[F.count_if(F.expr(x)) for x in ("n > 0", "n = 1", "n = 2")]).first())
+    buckets = max(BUCKETS, total // BUCKET_PAIRS)
+    settled = stored(chunks.select("chunk", "places", "sizes", "training", "words")
+                     .mapInArrow(_send_pairs(buckets), "bucket long, chunk long, left binary, right binary, counts binary")
+                     .groupBy("bucket").applyInArrow(_settle_bucket, _SETTLED))
+    of_training = settled.where("chunk IS NULL")
+    above, discount = _discount(once, twice), _discount(*(x or 0 for x in of_training.agg(F.sum("once"), F.sum("twice")).first()))
+    sums = [F.sum(c).alias(c) for c in ("opened", "served")]
+    single = stored(of_training.select(F.inline(F.arrays_zip(F.col("single").alias("word"), "opened", "served"))).groupBy("word").agg(*sums))
+    repeated = of_training.where(F.size("words") > 0).select("bucket", "words", "pairs")
+
+    def state(tables: DataFrame, customers: float, parents: float) -> DataFrame:
+        chance = (F.col("served") - above * F.col("parent") + (STRENGTH + above * parents) / (distinct + 1)) / (STRENGTH + customers)
+        return tables.select("word", F.col("opened").cast("float").alias("opened"), chance.cast("float").alias("chance"))
+
+    # At first every customer has a table of its own.
+    parents = distinct
+    states = [state(words.select("word", F.col("n").alias("opened"), F.col("n").alias("served"), F.least("n", F.lit(1)).alias("parent")), total, parents)]
+    unseen = [(STRENGTH + above * parents) / (distinct + 1) / (STRENGTH + total)]  # chance of a word that no training text has
     for number in range(1, sweeps + 1):
-        rows = (words.where(n > 0).drop("word").mapInArrow(_sweep_batches(restaurants, states[-1]), "place int, opened double")
-                .groupBy("place").agg(F.sum("opened").alias("opened")).orderBy("place").collect())
-        opened = np.array([r["opened"] for r in rows] or [0.0] * (len(centres) + 1))
-        states.append(Sweep(number, opened[:-1], float(opened[-1])))
-
-    prices = words.mapInArrow(_price_batches(restaurants, states[-kept:]), "word string, n long, prices array<float>")
-    places = chunks.select("chunk", "context", F.posexplode("words").alias("place", "word"))
-    priced = places.join(prices, "word").select("chunk", "place", "n", F.col("prices")[F.col("context")].alias("price"))
-    scored = (chunks.select(F.col("chunk").alias("own"), "context", "docs", "training", "sizes", "places").groupBy("own").cogroup(priced.groupBy("chunk"))
-              .applyInArrow(_score_chunk(total, distinct), "doc long, training boolean, context int, n_tokens long, n_known long, base_score double, score double"))
-    choice = F.array(*[F.lit(float(np.log10((c + 1) / (total + len(centres))))) for c in customers])[F.col("context")]
-    return scored.select(F.col("doc").alias(key), "training", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
-                         "base_score", (F.col("score") + choice).alias("score"))
+        asked = repeated.select(F.col("bucket").alias("own"), F.posexplode("words").alias("place", "word")).join(states[-1], "word").drop("word")
+        drawn = repeated.groupBy("bucket").cogroup(asked.groupBy("own")).applyInArrow(_seat_pairs(discount, number), "word long, opened long, served long")
+        tables = stored(single.unionByName(drawn).groupBy("word").agg(*sums)
+                        .mapInArrow(_seat_words(above, (STRENGTH + above * parents) / (distinct + 1), number), "word long, opened long, served long, parent long"))
+        customers, parents = (x or 0 for x in tables.agg(F.sum("served"), F.sum("parent")).first())
+        states.append(state(tables, customers, parents))
+        unseen.append((STRENGTH + above * parents) / (distinct + 1) / (STRENGTH + customers))
+
+    known = words
+    for k, (one, new) in enumerate(list(zip(states, unseen))[-kept - 1:]):
+        known = (known.join(one.select("word", F.array("opened", "chance").alias(f"state_{k}")), "word", "left")
+                 .withColumn(f"state_{k}", F.coalesce(f"state_{k}", F.array(F.lit(0.0), F.lit(new)).cast("array<float>"))))
+    known = known.select("word", "n", F.concat(*[f"state_{k}" for k in range(kept + 1)]).alias("state"))
+    of_words = chunks.select("chunk", F.posexplode("words").alias("place", "word")).join(known, "word").drop("word")
+    right = of_words.unionByName(settled.where("chunk IS NOT NULL").select("chunk", "bucket", "totals"), allowMissingColumns=True)
+    scored = (chunks.select(F.col("chunk").alias("own"), "docs", "training", "sizes", "places", "words").groupBy("own").cogroup(right.groupBy("chunk"))
+              .applyInArrow(_score_chunk(total, distinct, discount, buckets, list(range(sweeps - kept + 1, sweeps + 1))),
+                            "doc long, training boolean, n_tokens long, n_known long, base_score double, score double"))
+    return scored.select(F.col("doc").alias(key), "training", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")

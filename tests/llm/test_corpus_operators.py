@@ -135,6 +135,26 @@ def test_language_model_beats_single_words(docs):
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_language_model_follows_the_order_of_words(spark):
+    from pyspark.sql import functions as F
+    words = [f"w{k}" for k in range(40)]
+    ordered = [" ".join(words[k % 30:k % 30 + 10]) for k in range(300)]
+    turned = [" ".join(reversed(t.split())) for t in ordered[:30]]
+    docs = spark.createDataFrame(list(enumerate(ordered + turned)), "doc_id long, text string").repartition(3)
+    out = {r["doc_id"]: r for r in score_texts(docs, F.col("doc_id").between(30, 299)).collect()}
+    for k in range(30):
+        assert math.isclose(out[k]["base_score"], out[300 + k]["base_score"]) and out[k]["score"] > out[300 + k]["score"] + 5
+
+
+def test_chances_of_all_texts_sum_to_one(spark):
+    from pyspark.sql import functions as F
+    training = ["a", "b", "a b", "b a", "a b", "", "a", "a a"] * 40
+    every = [" ".join(t) for n in range(7) for t in itertools.product("abc", repeat=n)]  # c stands for all new words
+    docs = spark.createDataFrame(list(enumerate(training + every)), "doc_id long, text string").repartition(3)
+    rows = score_texts(docs, F.col("doc_id") < len(training)).where("not training").collect()
+    assert 0.99 < sum(10 ** r["score"] for r in rows) < 1.0001
+
+
 def test_token_files_are_split_at_separators(spark, tmp_path):
     np.array([5, 6, 9, 9, 1, 2, 3, 4, 5, 6, 7, 8, 9, 1], np.uint16).tofile(tmp_path / "a")
     np.array([9], np.uint16).tofile(tmp_path / "b")

@@ -85,6 +85,22 @@ def good_share(labels: DataFrame, label: str = "quality") -> float:
     return min(1.0, share + 3 * (max(share * (1 - share), 1 / n) / n) ** 0.5) if n else 1.0
 
 
+def weight_cut(weighted: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "quality", most: int = 20_000) -> float | None:
+    """Weight below which documents are like the bad ones among the labelled; None unless weighted has good and bad ones.
+
+    A good document below the cut counts as much as ten bad ones above it. Where several cuts are equal, it is in their middle.
+    """
+    known = weighted.join(labels.select(key, F.col(label).cast("int").alias("label")), key)
+    rows = balanced_sample(known, "label", key, most).select("label", "log_weight").collect()
+    good, bad = (np.sort([r["log_weight"] for r in rows if r["label"] == k]) for k in (1, 0))
+    if not len(good) or not len(bad):
+        return None
+    values = np.unique(np.concatenate((good, bad)))
+    cost = 10 * np.searchsorted(good, values) / len(good) + 1 - np.searchsorted(bad, values) / len(bad)
+    best = int(cost.argmin())
+    return float(values[max(best - 1, 0):best + 1].mean())
+
+
 def resample(weighted: DataFrame, share: float, key: str = "doc_id", error: float = 1e-4) -> DataFrame:
     """Add gumbel_key and selected, true for the given share of documents with the highest keys.
 

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellplan.llm.decontamination import contained_items
-from cellplan.llm.jobs import select_quality, table
+from cellplan.llm.jobs import table
 from cellplan.llm.language_id import UNKNOWN, fit_languages, identify_languages
 from cellplan.llm.near_dedup import near_duplicates
+from cellplan.llm.quality import fit_importance, importance, weight_cut
 from cellplan.llm.scratch import stored
 from cellplan.llm.sentencepiece import Vocabulary, encode_documents
 
@@ -30,8 +31,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that importance resampling towards good texts does not draw."""
-    return _only(docs, select_quality(docs, table(spark, root, "labels")).where("not selected"), "left_anti")
+    """Drop documents whose importance weight is like that of bad texts, however many there are."""
+    labels = table(spark, root, "labels")
+    weights = stored(importance(docs, fit_importance(docs, labels.where("quality = 1").select("doc_id"))))
+    cut = weight_cut(weights, labels)
+    return docs if cut is None else _only(docs, weights.where(F.col("log_weight") < cut), "left_anti")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -48,3 +48,10 @@ def test_an_empty_corpus_gives_no_ids(spark, corpus):
     for _, stage in P.STAGES:
         docs = P.stored(stage(spark, docs, corpus))
     assert docs.count() == 0
+
+
+def test_quality_keeps_clean_texts_when_most_junk_is_gone_already(spark, corpus):
+    docs = spark.read.parquet(f"{corpus}/documents.parquet").where("doc_id < 300 or doc_id between 303 and 306")
+    assert {r["doc_id"] for r in P.keep_good_quality(spark, docs, corpus).collect()} >= set(range(300))
+    clean = docs.where("doc_id < 300")
+    assert P.keep_good_quality(spark, clean, corpus).count() == 300

@@ -80,9 +80,9 @@ def band_keys(sketches: np.ndarray, band_size: int = BAND_SIZE) -> np.ndarray:
 def prob_minhash_bands(shingles: np.ndarray, counts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Band keys of probability MinHash sketches.
 
-    Repeats count less and less, so that one line said often does not outweigh the rest of a text.
+    Each distinct shingle has weight 1, however often it occurs, as in the similarity that links texts.
     """
-    return band_keys(prob_minhash(shingles, 1 + np.log2(counts), offsets))
+    return band_keys(prob_minhash(shingles, np.ones(len(counts)), offsets))
 
 
 def _sketch_batches(width: int, bands_of: Callable):

@@ -163,3 +163,12 @@ def test_token_files_are_split_at_separators(spark, tmp_path):
     for size in (2, 6, 1000):
         out = document_lengths(token_files(spark, str(tmp_path)), 9, block_bytes=size).collect()
         assert sorted((r["path"].rpartition("/")[2], r["place"], r["start"], r["n_tokens"]) for r in out) == want
+
+
+def test_texts_that_differ_in_repeats_only_are_near_duplicates(spark):
+    texts = []
+    for _ in range(12):
+        start, line = prose(30), prose(10)
+        texts += [" ".join([start] + [line] * n) for n in (2, 50)]  # 40 distinct shingles each
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"]: r["class_id"] for r in N.near_duplicates(frame).collect()} == {k: k - k % 2 for k in range(24)}

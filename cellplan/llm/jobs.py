@@ -11,6 +11,7 @@ from cellplan.llm.decontamination import contained_items
 from cellplan.llm.language_id import fit_languages, identify_languages
 from cellplan.llm.language_model import score_texts
 from cellplan.llm.near_dedup import near_duplicates
+from cellplan.llm.phrases import collocations
 from cellplan.llm.quality import fit_importance, good_share, importance, resample
 from cellplan.llm.sampling import fold
 from cellplan.llm.scratch import stored
@@ -74,3 +75,8 @@ def run_language_model(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of every document under a model of six sevenths of them."""
     return (score_texts(table(spark, root, "documents"), fold("doc_id", 7) != 2)
             .select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"))
+
+
+def run_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Phrases of two to four words that hold together best, ranked for each language."""
+    return collocations(table(spark, root, "documents"))

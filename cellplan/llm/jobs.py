@@ -14,6 +14,7 @@ from cellplan.llm.near_dedup import near_duplicates
 from cellplan.llm.phrases import collocations
 from cellplan.llm.quality import fit_importance, good_share, importance, resample
 from cellplan.llm.sampling import fold
+from cellplan.llm.sanitise import sanitise, span_digests
 from cellplan.llm.scratch import stored
 from cellplan.llm.sentencepiece import Vocabulary, encode_documents
 from cellplan.llm.toxicity import fit_toxicity, score_toxicity
@@ -80,3 +81,8 @@ def run_language_model(spark: SparkSession, root: str) -> DataFrame:
 def run_collocations(spark: SparkSession, root: str) -> DataFrame:
     """Phrases of two to four words that hold together best, ranked for each language."""
     return collocations(table(spark, root, "documents"))
+
+
+def run_sanitised(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data and disclosing words of every document."""
+    return span_digests(sanitise(table(spark, root, "documents")))

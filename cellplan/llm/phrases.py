@@ -18,11 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellplan.llm.bit_table import bit_table, in_table
 from cellplan.llm.scratch import stored
 from cellplan.llm.texts import mix, slices, word_spans
 
-#: Bits of the table of proposed phrases that goes to all tasks (8 MB).
-TABLE_BITS = 1 << 26
 #: Distinct phrases, and phrases in all, that a task gathers before it sends their counts.
 MOST_TEXTS, MOST_KEYS = 300_000, 6_000_000
 #: Copies of each part when its count is looked up, so that no task gets all phrases with a common word.
@@ -32,20 +31,6 @@ _breaks = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8)
 _inside = ~(_breaks | np.isin(np.arange(256), np.frombuffer(b" \t", np.uint8)))
 
 
-def _has(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    bits = keys & np.uint64(TABLE_BITS - 1)
-    return (table[bits >> np.uint64(6)] >> (bits & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-
-def _table(keys: DataFrame) -> np.ndarray:
-    """Bit table of phrase keys, put together in Spark; at most ``TABLE_BITS / 64`` numbers reach the driver."""
-    rows = (keys.select(F.expr(f"shiftright(phrase & {TABLE_BITS - 1}L, 6)").alias("place"), F.expr("shiftleft(1L, CAST(phrase & 63 AS INT))").alias("bit"))
-            .groupBy("place").agg(F.bit_or("bit").alias("bits")).toArrow())
-    table = np.zeros(TABLE_BITS // 64, np.uint64)
-    table[rows.column("place").to_numpy()] = rows.column("bits").to_numpy().view(np.uint64)
-    return table
-
-
 class _Text:
     """Words of a batch of texts, the keys of single words, and which words the next one follows in the same piece."""
 
@@ -64,16 +49,16 @@ class _Text:
 
         With ``before``, phrases whose beginning and end are both in that table are left out.
         """
-        at = np.flatnonzero(_has(table, self.keys))
+        at = np.flatnonzero(in_table(table, self.keys))
         keys = self.keys[at]
         for width in range(2, widest + 1):
             # Two phrases in the table that start at neighbouring words make one that is a word longer.
             pair = np.flatnonzero((np.diff(at) == 1) & self.joined[at[:-1] + width - 2]) if len(at) else at
             first, left, right = at[pair], keys[pair], keys[pair + 1] if len(pair) else keys[pair]
             longer = mix(left * np.uint64(0x9E3779B97F4A7C15) + self.words[first + width - 1])
-            new = slice(None) if before is None else ~(_has(before, left) & _has(before, right))
+            new = slice(None) if before is None else ~(in_table(before, left) & in_table(before, right))
             yield width, first[new], longer[new]
-            inside = _has(table, longer)
+            inside = in_table(table, longer)
             at, keys = first[inside], longer[inside]
 
 
@@ -116,8 +101,8 @@ def _expand(texts: DataFrame, table: np.ndarray, support: int, widest: int) -> n
     while True:
         shared = context.broadcast((table, before))
         new = _frequent(texts, lambda text: ((w, k) for w, _, k in text.phrases(shared.value[0], widest, shared.value[1])), support)
-        found = found | _table(new)
-        before, table = table, table | _table(new.where(F.col("words") < widest))
+        found = found | bit_table(new, "phrase")
+        before, table = table, table | bit_table(new.where(F.col("words") < widest), "phrase")
         shared.unpersist()
         if np.array_equal(before, table):  # closed: nothing frequent lies outside what was counted
             return found
@@ -135,9 +120,9 @@ def _count_texts(shared, widest: int):
             sizes = np.diff(text.offsets).tolist()
             for language, size in zip(languages, sizes):
                 totals.setdefault(language, [language, None, 0, 0])[3] += size
-            single = np.flatnonzero(_has(shared.value, text.keys))
+            single = np.flatnonzero(in_table(shared.value, text.keys))
             for width, at, keys in [(1, single, text.keys[single]), *text.phrases(shared.value, widest)]:
-                at, keys = (x[_has(shared.value, keys)] for x in (at, keys))
+                at, keys = (x[in_table(shared.value, keys)] for x in (at, keys))
                 keys, first, counts = np.unique(keys, return_index=True, return_counts=True)
                 at = at[first]
                 places = zip(keys.tolist(), counts.tolist(), text.starts[at].tolist(), text.ends[at + width - 1].tolist(),
@@ -164,7 +149,7 @@ def frequent_phrases(docs: DataFrame, language: str = "lang", text: str = "text"
     ``und``; null and empty texts have no words. Repeated rows count each time. ``share`` of the documents make the sample.
     """
     texts = docs.select(F.coalesce(F.col(language).cast("string"), F.lit("und")).alias("lang"), F.col(text).alias("text"))
-    words = _table(_frequent(texts, lambda text: [(1, text.keys)], support))
+    words = bit_table(_frequent(texts, lambda text: [(1, text.keys)], support), "phrase")
     proposed = _expand(texts.sample(share, seed=1), words, max(2, int(0.7 * share * support)), widest - 1)
     found = texts.sparkSession.sparkContext.broadcast(_expand(texts, proposed, support, widest))
     return stored(texts.mapInArrow(_count_texts(found, widest), "lang string, phrase string, words long, n long")

@@ -20,6 +20,7 @@ from cellplan.operators import drift as D
 from cellplan.operators import metrics as ME
 from cellplan.operators import model as MD
 from cellplan.operators import spatial as SP
+from cellplan.operators.model_store import put_in_use
 from cellplan.operators.roi import GAP_REDUCTION, roi_metrics, opportunity_score, stand_in_probability
 from cellplan.operators.scenario import scenario_features
 from cellplan.operators.snapshot import scenario_candidates
@@ -52,7 +53,7 @@ def _empty_ranked(spark: SparkSession) -> DataFrame:
 
 def weekly_scoring_job(spark: SparkSession, root: str, warehouse: str, training_date=DEFAULTS.training_date,
                        run_date=DEFAULTS.run_date, baseline_date=DEFAULTS.baseline_date, k: int = DEFAULTS.n_folds,
-                       n_trials: int = 2, trees: tuple[int, int] = (20, 60), min_recall: float = DEFAULTS.min_recall,
+                       n_trials: int = 50, trees: tuple[int, int] = (20, 60), min_recall: float = DEFAULTS.min_recall,
                        min_ranked_rows: int = 1000) -> DataFrame:
     run_date, training_date = _d(run_date), _d(training_date)
     gates = G.run_freshness_gate(spark, root, run_date).collect()
@@ -65,14 +66,9 @@ def weekly_scoring_job(spark: SparkSession, root: str, warehouse: str, training_
         return _empty_ranked(spark)
 
     rows = M.training_rows(spark, root, training_date)
-    trials, per_trial = M.search_trials(rows, n_trials, k, DEFAULTS.seed, trees)
-    best_row = trials.where("best").first()
-    if best_row is not None:
-        settings = MD.GbtSettings(**json.loads(best_row["settings"]))
-        per_fold = per_trial[best_row["trial"]]
-    else:
-        settings = MD.GbtSettings()
-        per_fold = M.cross_validate(rows, k, settings, DEFAULTS.seed)
+    best = M.hyperparameter_search(rows, n_trials, k, DEFAULTS.seed, trees).where("best").first()
+    settings = MD.GbtSettings(**json.loads(best["settings"])) if best else MD.GbtSettings()
+    per_fold = M.cross_validate(rows, k, settings, DEFAULTS.seed)
     gate = ME.recall_gate(per_fold, min_recall).first()
     if not gate["passed"]:
         log.warning("weekly run stopped by the recall gate: %s", gate)
@@ -88,9 +84,8 @@ def weekly_scoring_job(spark: SparkSession, root: str, warehouse: str, training_
         log.warning("weekly run stopped by the output volume gate: %d ranked rows", n_ranked)
         return _empty_ranked(spark)
 
-    path = M.model_path(warehouse)
-    MD.save(model, path)
-    M.shap_job(spark, root, warehouse, run_date, path)
+    path = put_in_use(spark, model, M.store_of(warehouse, "weekly"), training_date)
+    M.shap_job(spark, root, warehouse, run_date, path, "weekly")
     replace_value(scored.select(*B.SCORE_COLUMNS), f"{warehouse}/scenario_predictions", "scenario_date", run_date)
     lists = f"{warehouse}/{MODEL_LISTS}"
     replace_value(ranked, lists, "scenario_date", run_date, sort_within=("market_id", "roi_rank_in_market"))
@@ -119,7 +114,7 @@ def _model_ranked(scored: DataFrame) -> DataFrame:
 
 
 def run_weekly_scoring(spark: SparkSession, root: str) -> DataFrame:
-    """The weekly job for the default dates (short search for interactive runs)."""
+    """The weekly job for the default dates. Its search tries 50 settings of up to 60 trees; more trees are a parameter."""
     return weekly_scoring_job(spark, root, warehouse_for(spark, root))
 
 

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DEAD_LETTER_COLUMNS = ("domain", "record", "error", "ingested_at")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table or folder has been written, on any file system that Spark can reach."""
+    jvm = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(jvm)
+
+
 def replace_value(df: DataFrame, path: str, partition_col: str, value, sort_within: tuple[str, ...] = ()) -> None:
     """Make ``df`` all that the table holds for one partition value, also when it is empty."""
     out = df.drop(partition_col)
@@ -34,14 +39,11 @@ def upsert(df: DataFrame, path: str, current: Callable[[DataFrame], DataFrame])
 
     Each merge is a new version beside the earlier ones, so a failed or repeated merge leaves readers a whole table.
     """
-    spark = df.sparkSession
-    try:
-        versions = spark.read.parquet(path)
-        last = versions.agg(F.max("version")).first()[0]
-        df = versions.where(F.col("version") == last).select(df.columns).unionByName(df)
-    except AnalysisException:  # nothing stored yet
-        last = None
-    version = 0 if last is None else last + 1
+    spark, version = df.sparkSession, 0
+    if exists(spark, path):
+        version = 1 + max(r[0] for r in spark.read.option("mergeSchema", "true").parquet(path).select("version").distinct().collect())
+        # Columns are matched by name: one that is new is NULL in old rows, one that is gone is NULL in new rows.
+        df = spark.read.parquet(f"{path}/version={version - 1}").unionByName(df, allowMissingColumns=True)
     current(df).write.mode("overwrite").parquet(f"{path}/version={version}")
     return spark.read.parquet(f"{path}/version={version}")
 

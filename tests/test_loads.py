@@ -62,16 +62,25 @@ def test_messages_must_be_one_standard_object_with_text_ids(spark):
     assert out[1]["call_attempts"] is None
 
 
-def test_a_later_call_streams_new_messages(spark, tmp_path):
-    def message(k, hour):
+def test_a_later_call_streams_new_files(spark, tmp_path):
+    def message(k, hour, published=None):
         # Made-up telemetry.
-        text = '{"sector_id":"S","cell_id":"C","event_ts":"2025-03-29T%02d:00:30Z","rsrp_dbm":-90}' % hour
-        return k, dt.datetime(2025, 3, 29, hour, 1), text.encode()
-    for count in (2, 4):
-        messages = spark.createDataFrame([message(k, 5 * k) for k in range(count)], MESSAGE)
-        out = PS.stream_job(spark, messages, str(tmp_path), "1 hour", slices=2)
-        assert out.count() == 5 * count  # a sample lies in five sliding windows
-        assert out.select("window_start").distinct().count() == 5 * count
+        text = '{"sector_id":"S%d","cell_id":"C","event_ts":"2025-03-29T%02d:00:30Z","rsrp_dbm":-90}' % (k, hour)
+        return k, dt.datetime(2025, 3, 29, hour if published is None else published, 1), text.encode()
+    # The second file has messages published before and at the same time as those of the first.
+    files = [[message(0, 0), message(1, 5)], [message(2, 5), message(3, 5, 4), message(4, 10)]]
+    for k, rows in enumerate(files):
+        spark.createDataFrame(rows, MESSAGE).write.parquet(f"{tmp_path}/source/{k}")
+        out = PS.stream_job(spark, f"{tmp_path}/source", str(tmp_path), "1 hour").collect()
+        sectors = [m[0] for f in files[:k + 1] for m in f]
+        assert sorted(r["sector_id"] for r in out) == sorted(f"S{s}" for s in sectors for _ in range(5))  # five sliding windows each
+
+
+def test_merges_keep_rows_when_columns_change(spark, tmp_path):
+    newest = lambda rows: rows.groupBy("k").agg(*[F.max_by(c, "v").alias(c) for c in rows.columns if c != "k"])
+    for rows, schema in (([(1, 1), (2, 1)], "k int, v int"), ([(2, 2, "x"), (3, 1, "y")], "k int, v int, extra string"), ([(4, 1)], "k int, v int")):
+        out = S.upsert(spark.createDataFrame(rows, schema), str(tmp_path / "t"), newest)
+    assert sorted(map(tuple, out.select("k", "v", "extra").collect())) == [(1, 1, None), (2, 2, "x"), (3, 1, "y"), (4, 1, None)]
 
 
 def test_a_fold_without_scores_counts_as_missed(spark):

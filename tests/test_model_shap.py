@@ -90,7 +90,7 @@ def test_trained_model_laws(spark, small_root):
                                            F.first("base_value").alias("b"))
     assert per_cell.where("n != 33").count() == 0
     assert shap.select("base_value").distinct().count() == 1
-    model = MD.load(M.model_path(__import__("cellplan.plans.config", fromlist=["x"]).warehouse_for(spark, small_root)))
+    model = MD.load(M.trained_model(spark, small_root))
     from cellplan.operators.snapshot import snapshot_on
     from cellplan.registry import FEATURE_NAMES
     from cellplan.sources.tables import read_table

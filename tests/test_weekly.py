@@ -35,4 +35,4 @@ def test_failed_recall_gate_writes_nothing(spark, small_root):
     out = W.weekly_scoring_job(spark, small_root, warehouse, n_trials=1, trees=(5, 10), min_recall=1.01)
     assert out.count() == 0
     assert not os.path.exists(f"{warehouse}/ranked_build_list")
-    assert not os.path.exists(f"{warehouse}/models/gap_classifier")
+    assert not os.path.exists(f"{warehouse}/models/weekly")

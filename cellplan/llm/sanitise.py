@@ -24,6 +24,8 @@ from cellplan.llm.texts import mix, slices, word_hashes
 KINDS = ("email", "ip", "card", "phone")
 #: Words to each side of a value that count as close to it.
 NEAR = 8
+#: Distinct words that a task counts before it sends them on.
+MOST_WORDS = 1_000_000
 SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -93,19 +95,38 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["value", "word", "around"])
 
 
-def _words_in(table) -> object:
-    """Each document's words that the table holds, once each."""
+def _known_words(batches: Iterator[pa.RecordBatch], table: np.ndarray) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Each document's words that the table holds, once each: batch, place of the document in it, word."""
+    for batch in batches if table.any() else ():
+        texts = batch.column("text").to_pylist()
+        for begin, end in slices(texts):
+            words, offsets = word_hashes(texts[begin:end])
+            held = np.flatnonzero(in_table(table, words))
+            text = np.searchsorted(offsets, held, "right") - 1
+            order = np.lexsort((words[held], text))
+            text, words = text[order], words[held][order]
+            first = (np.diff(text, prepend=-1) != 0) | np.append(True, words[1:] != words[:-1])[:len(words)]
+            yield batch, begin + text[first], words[first]
+
+
+def _words_of_each(table) -> object:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, text, words in _known_words(batches, table.value):
+            yield pa.RecordBatch.from_arrays([pa.array(batch.column("row").to_numpy()[text]), pa.array(words.view(np.int64))], ["row", "word"])
+    return run
+
+
+def _document_counts(table) -> object:
+    """In how many documents of a task each word occurs."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches if table.value.any() else ():
-            texts, rows = batch.column("text").to_pylist(), batch.column("row").to_numpy()
-            for begin, end in slices(texts):
-                words, offsets = word_hashes(texts[begin:end])
-                held = np.flatnonzero(in_table(table.value, words))
-                text = np.searchsorted(offsets, held, "right") - 1
-                order = np.lexsort((words[held], text))
-                text, words = text[order], words[held][order]
-                first = (np.diff(text, prepend=-1) != 0) | np.append(True, words[1:] != words[:-1])[:len(words)]
-                yield pa.RecordBatch.from_arrays([pa.array(rows[begin:end][text[first]]), pa.array(words[first].view(np.int64))], ["row", "word"])
+        words, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+        for _, _, some in _known_words(batches, table.value):
+            words, place = np.unique(np.concatenate((words, some)), return_inverse=True)
+            counts = np.bincount(place, np.concatenate((counts, np.ones(len(some), np.int64))), len(words)).astype(np.int64)
+            if len(words) > MOST_WORDS:
+                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
+                words, counts = words[:0], counts[:0]
+        yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
     return run
 
 
@@ -121,7 +142,7 @@ def disclosing_words(docs: DataFrame, generalised: float = 1.0, removed: float =
                   .groupBy("value", "word").agg(F.sum("n").alias("both"), F.count("*").alias("contexts")).where(F.col("contexts") >= contexts))
     values = near.where("word = 0").select("value", F.col("both").alias("documents"))
     table = spark.sparkContext.broadcast(bit_table(near.where("word != 0"), "word"))
-    counts = docs.select("row", "text").mapInArrow(_words_in(table), "row long, word long").groupBy("word").agg(F.count("*").alias("n"))
+    counts = docs.select("text").mapInArrow(_document_counts(table), "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     total = docs.count()
     left = (near.join(counts, "word").join(values, "value").where(-F.log2(F.col("documents") / total) >= private)
             .groupBy("word").agg(F.min(-F.log2(F.least(F.col("both") / F.col("n"), F.lit(1.0)))).alias("bits")))
@@ -173,7 +194,7 @@ def sanitise(docs: DataFrame, key: str = "doc_id", text: str = "text", **limits:
     words = disclosing_words(source, **limits)
     table = docs.sparkSession.sparkContext.broadcast(bit_table(words, "word"))
     # Stored, so that its size is known: Spark then sends it to the texts if it is small, and shuffles both if not.
-    said = stored(source.select("row", "text").mapInArrow(_words_in(table), "row long, word long").join(words, "word")
+    said = stored(source.select("row", "text").mapInArrow(_words_of_each(table), "row long, word long").join(words, "word")
                   .groupBy("row").agg(F.collect_set(F.struct("word", "removed")).alias("words")))
     return (source.join(said, "row", "left").select("doc", "text", "words")
             .mapInArrow(_sanitise, f"doc {dict(docs.dtypes)[key]}, spans {SPANS}, sanitised string").withColumnRenamed("doc", key))

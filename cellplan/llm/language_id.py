@@ -50,9 +50,11 @@ def presence(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray]]:
             yield first, seen.reshape(len(parts), COLUMNS)
 
 
-def _kernel(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    a, b = a.astype(np.float32), b.astype(np.float32)
-    return (a @ b.T) / np.sqrt(np.outer(np.maximum(a.sum(1), 1), np.maximum(b.sum(1), 1)))
+def _unit_rows(bits: np.ndarray) -> np.ndarray:
+    """Packed n-gram bits as rows of length one."""
+    seen = np.unpackbits(bits, axis=1).astype(np.float32)
+    seen /= np.sqrt(np.maximum(seen.sum(1, keepdims=True), 1))
+    return seen
 
 
 def fit_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang", most: int = 1500,
@@ -71,17 +73,18 @@ def fit_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", lang
     languages = sorted({r["language"] for r in sample})
     if not languages:
         return LanguageModel([], np.zeros((COLUMNS, 0), np.float32))
-    seen = np.unpackbits(np.frombuffer(b"".join(r["bits"] for r in sample), np.uint8).reshape(len(sample), -1), axis=1)
+    packed = np.frombuffer(b"".join(r["bits"] for r in sample), np.uint8).reshape(len(sample), -1)
     target = np.array([[1.0 if r["language"] == name else -1.0 for name in languages] for r in sample])
-    marks = seen[:landmarks]  # the order is random
-    values, vectors = np.linalg.eigh(_kernel(marks, marks).astype(float))
+    marks = _unit_rows(packed[:landmarks])  # the order is random
+    # The kernel with the landmarks, a few rows at a time: unpacked, all rows together would take hundreds of megabytes.
+    kernel = np.concatenate([_unit_rows(packed[k:k + _ROWS // 4]) @ marks.T for k in range(0, len(packed), _ROWS // 4)])
+    values, vectors = np.linalg.eigh(kernel[:len(marks)].astype(float))
     keep = values > 1e-6 * values[-1]
     root = vectors[:, keep] / np.sqrt(values[keep])
-    mapped = _kernel(seen, marks) @ root
+    mapped = kernel @ root
     solved = np.linalg.solve(mapped.T @ mapped + ridge * len(sample) * np.eye(keep.sum()) / 100, mapped.T @ target)
-    scale = 1 / np.sqrt(np.maximum(marks.sum(1), 1))
     # A text's kernel values are linear in its n-grams, so landmarks and coefficients fold into one matrix.
-    return LanguageModel(languages, ((marks.T * scale) @ (root @ solved)).astype(np.float32))
+    return LanguageModel(languages, (marks.T @ (root @ solved).astype(np.float32)))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text") -> DataFrame:

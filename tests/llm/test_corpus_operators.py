@@ -27,6 +27,7 @@ def prose(words: int, language: str = "a") -> str:
 
 @pytest.fixture(scope="module")
 def docs(spark):
+    PICK.seed(11)  # the same texts, whichever tests ran before
     texts = [prose(60, "ab"[k % 2]) for k in range(240)] + [None, "", "?! 12", "one", prose(9000)]
     rows = [(k, t, "ab"[k % 2] if k < 240 else None, "x") for k, t in enumerate(texts)]
     return spark.createDataFrame(rows, "doc_id long, text string, lang string, score string").repartition(3).cache()

@@ -10,7 +10,7 @@ from __future__ import annotations
 import argparse
 import importlib
 
-PLAN_MODULES = ("build_list", "monitoring", "telemetry", "stream", "ingest", "features", "training", "model",
+PLAN_MODULES = ("build_list", "monitoring", "telemetry", "stream", "ingest", "features", "training", "model", "promotion",
                 "weekly", "validation", "history")
 
 

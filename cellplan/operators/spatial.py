@@ -18,7 +18,7 @@ from cellplan.functions.geo import EARTH_RADIUS_KM, haversine_km
 from cellplan.session import checkpoint_dir
 
 NEIGHBOURS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
-MAX_MARKETS = 10000
+SMALLEST_TILE = -10
 
 
 def xyz(lat: Column, lon: Column) -> list[Column]:
@@ -133,34 +133,44 @@ def nearest(points: DataFrame, sites: DataFrame, key: list[str], group: list[str
     return out
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_MARKETS) -> DataFrame:
-    """Hint a broadcast only after checking the table has at most ``max_rows`` rows."""
-    small = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if small else df
+def market_tiles(markets: DataFrame) -> DataFrame:
+    """(level, tile_y, tile_x, boxes): market boxes by the square tiles of 2^level degrees that they touch.
 
+    A box goes to the level at which a tile is as wide as the box, so it touches four tiles at most, or nine on an edge.
+    """
+    extent = F.greatest(F.col("max_lat") - F.col("min_lat"), F.col("max_lon") - F.col("min_lon"))
+    box = markets.where((F.col("min_lat") <= F.col("max_lat")) & (F.col("min_lon") <= F.col("max_lon"))).withColumn(
+        "level", F.greatest(F.lit(SMALLEST_TILE), F.ceil(F.log2(F.greatest(extent, F.lit(2.0 ** SMALLEST_TILE)))).cast("int")))
 
-def market_boxes(markets: DataFrame) -> list:
-    """Market boxes as a small literal list (the markets table is configuration, size-checked)."""
-    rows = markets.select("market_id", "min_lat", "max_lat", "min_lon", "max_lon").limit(MAX_MARKETS + 1).collect()
-    if len(rows) > MAX_MARKETS:
-        raise ValueError(f"too many markets for a literal box lookup: {len(rows)}")
-    return rows
+    def tiles(axis: str) -> Column:
+        return F.explode(F.sequence(*[F.floor(F.col(f"{end}_{axis}") / F.pow(F.lit(2.0), F.col("level"))) for end in ("min", "max")]))
 
+    return (box.withColumn("tile_y", tiles("lat")).withColumn("tile_x", tiles("lon")).groupBy("level", "tile_y", "tile_x")
+            .agg(F.collect_set(F.struct("market_id", "min_lat", "max_lat", "min_lon", "max_lon")).alias("boxes")))
 
-def market_of(lat: Column, lon: Column, boxes: list) -> Column:
-    """Smallest market_id whose box holds the position (bounds inclusive), NULL if none."""
-    expr = None
-    for b in sorted(boxes, key=lambda r: r["market_id"]):
-        cond = lat.between(b["min_lat"], b["max_lat"]) & lon.between(b["min_lon"], b["max_lon"])
-        expr = F.when(cond, F.lit(b["market_id"])) if expr is None else expr.when(cond, F.lit(b["market_id"]))
-    return expr.otherwise(F.lit(None).cast("string")) if expr is not None else F.lit(None).cast("string")
 
+def with_market(points: DataFrame, markets: DataFrame, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
+    """Add market_id: the smallest id whose box holds the position (bounds inclusive), NULL if none.
 
-def assign_cells(points: DataFrame, grid: DataFrame, boxes: list, key: str = "point_id") -> DataFrame:
+    A point looks up one tile per box size in use, however many markets there are, and stays one row.
+    """
+    tiles = market_tiles(markets)
+    levels = sorted(r[0] for r in tiles.select("level").distinct().collect())
+    y, x, found = F.col(lat), F.col(lon), [F.lit(None).cast("string")] * 2
+    for level in levels:
+        at = tiles.where(F.col("level") == level).select(F.col("tile_y").alias("_ty"), F.col("tile_x").alias("_tx"),
+                                                        F.col("boxes").alias(f"_boxes{level}"))
+        keyed = points.withColumns({"_ty": F.floor(y / F.lit(2.0 ** level)), "_tx": F.floor(x / F.lit(2.0 ** level))})
+        points = keyed.join(at, ["_ty", "_tx"], "left").drop("_ty", "_tx")
+        holding = F.filter(f"_boxes{level}", lambda b: y.between(b["min_lat"], b["max_lat"]) & x.between(b["min_lon"], b["max_lon"]))
+        found.append(F.array_min(F.transform(holding, lambda b: b["market_id"])))
+    return points.withColumn("market_id", F.least(*found)).drop(*[f"_boxes{level}" for level in levels])
+
+
+def assign_cells(points: DataFrame, grid: DataFrame, markets: DataFrame, key: str = "point_id") -> DataFrame:
     """(key, market_id, cell_id, distance_km): nearest grid centre within the point's box market."""
-    tagged = (points.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-                    .select(key, F.col("latitude").alias("lat"), F.col("longitude").alias("lon"),
-                            market_of(F.col("latitude"), F.col("longitude"), boxes).alias("market_id"))
-                    .where(F.col("market_id").isNotNull()))
+    placed = (points.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+              .select(key, F.col("latitude").alias("lat"), F.col("longitude").alias("lon")))
+    tagged = with_market(placed, markets, "lat", "lon").where(F.col("market_id").isNotNull())
     cells = grid.select("market_id", "cell_id", F.col("center_lat").alias("s_lat"), F.col("center_lon").alias("s_lon"))
     return nearest(tagged, cells, [key], ["market_id"], "cell_id", None).select(key, "market_id", "cell_id", "distance_km")

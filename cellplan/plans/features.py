@@ -17,9 +17,10 @@ from cellplan.functions.geo import cell_area_km2
 from cellplan.functions.quantiles import exact_median
 from cellplan.operators import spatial as SP
 from cellplan.operators.snapshot import snapshot_on
+from cellplan.operators.value_counts import lookback_features
 from cellplan.plans.config import DEFAULTS, warehouse_for
 from cellplan.plans.ingest import INVENTORY_VALIDATED_SQL, inventory_current
-from cellplan.plans.telemetry import lookback_features, samples
+from cellplan.plans.sample_store import stored_value_counts
 from cellplan.registry import SNAPSHOT_COLUMNS
 from cellplan.sources import ingest as I
 from cellplan.sources.sinks import read_partition, replace_value
@@ -67,6 +68,13 @@ def nearest_site_distance(grid: DataFrame, towers: DataFrame, points: DataFrame,
     return grid.select("cell_id").join(wide, "cell_id", "left").select("cell_id", *DISTANCE_COLUMNS.values())
 
 
+def tower_distance(grid: DataFrame, towers: DataFrame, max_km: float = 50.0) -> DataFrame:
+    """(cell_id, dist_nearest_tower_km) of the cells with a tower within max_km."""
+    cells = grid.select("cell_id", F.col("center_lat").alias("lat"), F.col("center_lon").alias("lon"))
+    best = SP.nearest(cells, towers.withColumnRenamed("tower_id", "site_ref"), ["cell_id"], [], "site_ref", max_km)
+    return best.select("cell_id", F.col("distance_km").alias("dist_nearest_tower_km"))
+
+
 def radius_site_count(grid: DataFrame, towers: DataFrame, points: DataFrame, radius_km: float = 5.0) -> DataFrame:
     """Per cell, distinct towers and distinct competitor positions within radius_km (inclusive)."""
     comp = (point_sites(points).where(F.col("family") == "competitor").select("s_lat", "s_lon").distinct()
@@ -149,20 +157,15 @@ def _current_accounts(spark, root):
     return I.current_accounts(_t(spark, root, "subscriber_accounts"))
 
 
-def _boxes(spark, root):
-    return SP.market_boxes(_t(spark, root, "markets"))
-
-
 def run_market_assign(spark: SparkSession, root: str) -> DataFrame:
     """Market whose box holds each point (smallest id on overlap, NULL outside every box)."""
-    boxes = _boxes(spark, root)
     pts = _t(spark, root, "geo_points").where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    return pts.select("point_id", SP.market_of(F.col("latitude"), F.col("longitude"), boxes).alias("market_id"))
+    return SP.with_market(pts.select("point_id", "latitude", "longitude"), _t(spark, root, "markets")).select("point_id", "market_id")
 
 
 def run_cell_assign(spark: SparkSession, root: str) -> DataFrame:
     """Nearest grid cell of each point within its market."""
-    return SP.assign_cells(_t(spark, root, "geo_points"), _t(spark, root, "grid_cells"), _boxes(spark, root))
+    return SP.assign_cells(_t(spark, root, "geo_points"), _t(spark, root, "grid_cells"), _t(spark, root, "markets"))
 
 
 def _towers(spark, root):
@@ -183,7 +186,7 @@ def run_radius_site_count(spark: SparkSession, root: str, radius_km: float = 5.0
 
 def _assigned_points(spark, root):
     pts = _t(spark, root, "geo_points")
-    cells = SP.assign_cells(pts, _t(spark, root, "grid_cells"), _boxes(spark, root))
+    cells = SP.assign_cells(pts, _t(spark, root, "grid_cells"), _t(spark, root, "markets"))
     return cells.join(pts.select("point_id", "kind", "weight"), "point_id")
 
 
@@ -199,7 +202,7 @@ def run_business_features(spark: SparkSession, root: str) -> DataFrame:
 
 def _assigned_terrain(spark, root):
     samples_df = _t(spark, root, "terrain_samples")
-    cells = SP.assign_cells(samples_df, _t(spark, root, "grid_cells"), _boxes(spark, root), key="sample_id")
+    cells = SP.assign_cells(samples_df, _t(spark, root, "grid_cells"), _t(spark, root, "markets"), key="sample_id")
     return cells.join(samples_df.select("sample_id", "elevation_m", "slope_deg", "clutter_index"), "sample_id")
 
 
@@ -210,8 +213,8 @@ def run_terrain_features(spark: SparkSession, root: str) -> DataFrame:
 
 def run_constraint_flags(spark: SparkSession, root: str, range_km: float = 2.0) -> DataFrame:
     """Regulatory-zone and coverage-hole flags per cell."""
-    dist = run_nearest_site_distance(spark, root).select("cell_id", "dist_nearest_tower_km")
-    return constraint_flags(_t(spark, root, "grid_cells"), _t(spark, root, "constraint_cells"), dist, range_km)
+    grid = _t(spark, root, "grid_cells")
+    return constraint_flags(grid, _t(spark, root, "constraint_cells"), tower_distance(grid, _towers(spark, root), range_km), range_km)
 
 
 def build_snapshot(spark: SparkSession, root: str, feature_date) -> DataFrame:
@@ -222,7 +225,7 @@ def build_snapshot(spark: SparkSession, root: str, feature_date) -> DataFrame:
     dist = run_nearest_site_distance(spark, root)
     counts = run_radius_site_count(spark, root)
     dens = run_area_density(spark, root).drop("tower_density_5km", "competitor_density_5km")
-    rf = lookback_features(samples(spark, root), feature_date).drop("feature_date")
+    rf = lookback_features(stored_value_counts(spark, root), feature_date).drop("feature_date")
     biz = run_business_features(spark, root)
     terrain = run_terrain_features(spark, root)
     zoned = _t(spark, root, "constraint_cells").select("cell_id").distinct().withColumn("_z", F.lit(True))
@@ -367,7 +370,7 @@ def coverage_hole_report(grid: DataFrame, tower_distance: DataFrame, current: Da
 
 def run_coverage_hole_report(spark: SparkSession, root: str, feature_date=DEFAULTS.run_date) -> DataFrame:
     """Coverage holes of every market with tower distance and the run date's population figures."""
-    dist = run_nearest_site_distance(spark, root).select("cell_id", "dist_nearest_tower_km")
+    dist = tower_distance(_t(spark, root, "grid_cells"), _towers(spark, root))
     current = snapshot_on(_t(spark, root, "cell_snapshot"), feature_date,
                           ("cell_id", "sim_pop_reach", "pop_density_per_km2"))
     return coverage_hole_report(_t(spark, root, "grid_cells"), dist, current)

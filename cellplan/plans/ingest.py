@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cellplan.operators import quality as Q
 from cellplan.plans.config import DEFAULTS, warehouse_for
-from cellplan.plans.telemetry import messages
+from cellplan.plans.sample_store import messages, stored_value_counts
 from cellplan.sources import ingest as I
 from cellplan.sources import telemetry as T
 from cellplan.sources.sinks import append_load, load_id, upsert, write_dead_letters
@@ -129,8 +129,7 @@ def run_rowcount_reconcile(spark: SparkSession, root: str) -> DataFrame:
 def run_freshness_gate(spark: SparkSession, root: str, as_of=DEFAULTS.run_date) -> DataFrame:
     """Whether each input domain has data recent enough for the weekly run."""
     inv = Q.latest_date(_lines(spark, root), I.INVENTORY_DOMAIN, 2, I.export_date(F.col("export_file")))
-    rf = Q.latest_date(T.decode(messages(spark, root)).where(F.col("error").isNull()), T.DOMAIN, 1,
-                       F.to_date("event_ts"))
+    rf = Q.latest_date(stored_value_counts(spark, root), T.DOMAIN, 1, F.col("event_date"))
     com = Q.latest_date(_accounts(spark, root), I.COMMERCIAL_DOMAIN, 7, F.to_date("updated_at"))
     geo = Q.latest_date(_points(spark, root), I.GEOSPATIAL_DOMAIN, 30, F.col("observed_date"))
     return Q.freshness_gate(inv.unionByName(rf).unionByName(com).unionByName(geo), as_of)

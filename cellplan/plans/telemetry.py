@@ -8,27 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellplan.operators import rf_kpis as K
+from cellplan.operators.value_counts import lookback_features
 from cellplan.plans.config import DEFAULTS, warehouse_for
+from cellplan.plans.sample_store import messages, samples, stored_samples, stored_value_counts
 from cellplan.sources import telemetry as T
 from cellplan.sources.sinks import load_id, write_dead_letters
-from cellplan.sources.tables import read_table
-
-
-def messages(spark: SparkSession, root: str) -> DataFrame:
-    """The message table, spread over all cores when its files give fewer scan partitions.
-
-    Large inputs arrive as many files and are scanned in parallel as they are; a
-    small input in one row group would otherwise decode in a single task.
-    """
-    df = read_table(spark, root, "rf_messages").select("message_id", "publish_ts", "payload")
-    parallelism = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        df = df.repartition(parallelism)
-    return df
-
-
-def samples(spark: SparkSession, root: str) -> DataFrame:
-    return T.valid_samples(messages(spark, root))
 
 
 def run_telemetry_parse(spark: SparkSession, root: str) -> DataFrame:
@@ -46,52 +30,41 @@ def run_telemetry_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def run_rf_sliding_kpis(spark: SparkSession, root: str) -> DataFrame:
     """KPIs per sector over 5-minute windows sliding by 1 minute."""
-    return K.sliding_kpis(samples(spark, root))
+    return K.sliding_kpis(stored_samples(spark, root))
 
 
 def run_rf_signal_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Exact signal medians and percentiles per sector over all valid telemetry."""
-    return samples(spark, root).groupBy("sector_id").agg(*K.signal_quantile_aggs())
+    return stored_samples(spark, root).groupBy("sector_id").agg(*K.signal_quantile_aggs())
 
 
 def run_rf_weak_signal_share(spark: SparkSession, root: str) -> DataFrame:
     """Share of RSRP samples below -110 dBm per sector."""
-    return samples(spark, root).groupBy("sector_id").agg(*K.weak_share_aggs()).select(
+    return stored_samples(spark, root).groupBy("sector_id").agg(*K.weak_share_aggs()).select(
         "sector_id", "sample_count", "weak_signal_pct")
 
 
 def run_rf_dropped_call_rate(spark: SparkSession, root: str) -> DataFrame:
     """Dropped calls over call attempts per sector."""
-    return samples(spark, root).groupBy("sector_id").agg(*K.drop_rate_aggs())
+    return stored_samples(spark, root).groupBy("sector_id").agg(*K.drop_rate_aggs())
 
 
 def run_rf_throughput_ratio(spark: SparkSession, root: str) -> DataFrame:
     """Peak over off-peak median positive throughput per sector."""
-    out = samples(spark, root).groupBy("sector_id").agg(*K.throughput_aggs())
+    out = stored_samples(spark, root).groupBy("sector_id").agg(*K.throughput_aggs())
     return out.withColumn("throughput_degradation_ratio",
                           F.try_divide(F.col("peak_median_mbps"), F.col("offpeak_median_mbps")))
 
 
 def run_rf_kpis_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate RSRP quantiles per sector and sliding window (bounded memory per group)."""
-    return K.approx_window_quantiles(samples(spark, root))
-
-
-def lookback_features(samples_df: DataFrame, feature_date, days: int = 90) -> DataFrame:
-    """The nine RF snapshot features per cell from samples in [feature_date - days, feature_date)."""
-    if isinstance(feature_date, str):
-        feature_date = dt.date.fromisoformat(feature_date)
-    start = dt.datetime.combine(feature_date - dt.timedelta(days=days), dt.time())
-    end = dt.datetime.combine(feature_date, dt.time())
-    rows = samples_df.where((F.col("event_ts") >= F.lit(start)) & (F.col("event_ts") < F.lit(end)))
-    out = K.kpis(rows, ["cell_id"])
-    return out.select("cell_id", F.lit(feature_date).alias("feature_date"), *K.KPI_COLUMNS)
+    return K.approx_window_quantiles(stored_samples(spark, root))
 
 
 def run_rf_lookback_features(spark: SparkSession, root: str, feature_date=DEFAULTS.run_date,
                              days: int = 90) -> DataFrame:
     """RF features per cell over the 90 days before the feature date."""
-    return lookback_features(samples(spark, root), feature_date, days)
+    return lookback_features(stored_value_counts(spark, root), feature_date, days)
 
 
 # ---- reference SQL (DuckDB dialect) ----------------------------------------------------------
@@ -201,7 +174,7 @@ def sector_kpi_daily(samples_df: DataFrame) -> DataFrame:
 
 def run_sector_kpi_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily radio KPIs per sector over all valid telemetry."""
-    return sector_kpi_daily(samples(spark, root))
+    return sector_kpi_daily(stored_samples(spark, root))
 
 
 SECTOR_KPI_DAILY_SQL = VALID_SAMPLES_SQL + f"""
@@ -230,7 +203,7 @@ def interference_hotspots(window_kpis: DataFrame, max_sinr_p10_db: float = 0.0,
 
 def run_interference_hotspots(spark: SparkSession, root: str) -> DataFrame:
     """Sectors whose SINR p10 stays below 0 dB for at least five consecutive sliding windows."""
-    return interference_hotspots(K.sliding_kpis(samples(spark, root)))
+    return interference_hotspots(K.sliding_kpis(stored_samples(spark, root)))
 
 
 INTERFERENCE_HOTSPOTS_SQL = RF_SLIDING_KPIS_SQL.replace("\nSELECT sector_id, first(cell_id", ",\nkpis AS (SELECT sector_id, first(cell_id", 1) + """),

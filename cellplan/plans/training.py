@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from cellplan.functions.numeric import with_one_row
 from cellplan.operators import folds as FO
 from cellplan.operators import metrics as ME
-from cellplan.operators.spatial import broadcast_if_small
 from cellplan.operators.roi import stand_in_probability
 from cellplan.operators.snapshot import snapshot_on
 from cellplan.plans.build_list import CURRENT_SNAPSHOT_SQL, STAND_IN_P_SQL, _FEATURES_SQL
@@ -145,7 +144,7 @@ def run_recall_gate(spark: SparkSession, root: str, k: int = DEFAULTS.n_folds) -
 def run_metrics_by_tier(spark: SparkSession, root: str) -> DataFrame:
     """Threshold and ranking metrics of the stand-in gap score per market density tier."""
     markets = read_table(spark, root, "markets").select("market_id", "density_tier")
-    rows = stand_in_gap_scores(labeled(spark, root)).join(broadcast_if_small(markets), "market_id")
+    rows = stand_in_gap_scores(labeled(spark, root)).join(markets, "market_id")
     thr = ME.threshold_metrics(rows, ["density_tier"], threshold=DEFAULTS.threshold)
     rank = ME.ranking_metrics(rows, ["density_tier"])
     return (thr.join(rank, "density_tier")

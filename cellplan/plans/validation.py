@@ -7,7 +7,7 @@ import datetime as dt
 import math
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellplan.functions import hexgrid as H
@@ -21,7 +21,7 @@ from cellplan.operators.snapshot import current_rows, scenario_candidates
 from cellplan.plans.build_list import _viable
 from cellplan.plans.config import DEFAULTS, warehouse_for
 from cellplan.plans.ingest import inventory_current
-from cellplan.plans.telemetry import samples
+from cellplan.plans.sample_store import stored_value_counts
 from cellplan.plans.training import labeled_training_set, training_set_export_job
 from cellplan.registry import FEATURE_NAMES
 from cellplan.sources.tables import read_table
@@ -86,40 +86,36 @@ def run_market_grid(spark: SparkSession, root: str) -> DataFrame:
     return link_to_grid(market_grid(read_table(spark, root, "markets")), read_table(spark, root, "grid_cells"))
 
 
-def point_in_time_labels(snapshot: DataFrame, samples_df: DataFrame, horizon_days: int = 180,
+def point_in_time_labels(snapshot: DataFrame, counts: DataFrame, horizon_days: int = 180,
                          lookback_days: int = 90) -> DataFrame:
     """Per current snapshot row: the first gap label observed in [T, T + horizon) and RF input counts.
 
     ``inputs_in_lookback`` counts valid samples of the cell in [T - lookback, T);
     ``leaked_inputs`` counts the cell's samples outside that window, which a
-    feature built for T must not use. Samples are pre-counted per cell and day
-    before the join, so a busy cell adds one row per day, not per sample.
+    feature built for T must not use. ``counts`` holds (cell_id, event_date, n).
+    Snapshot dates and sample days of a cell form one timeline, read by range frames
+    in a single pass, so dates are never paired with days.
     """
     cur = current_rows(snapshot.select("cell_id", "feature_date", "created_at", "market_id", "coverage_gap_label"))
-    obs = cur.where(F.col("coverage_gap_label").isNotNull()).select(
-        "cell_id", F.col("feature_date").alias("obs_date"), F.col("coverage_gap_label").alias("obs_label"))
-    labels = (cur.select("cell_id", "feature_date").join(obs, "cell_id")
-              .where((F.col("obs_date") >= F.col("feature_date"))
-                     & (F.col("obs_date") < F.date_add(F.col("feature_date"), horizon_days)))
-              .groupBy("cell_id", "feature_date")
-              .agg(F.min_by(F.struct("obs_label", "obs_date"), F.col("obs_date")).alias("_l")))
-    daily = samples_df.groupBy("cell_id", F.to_date("event_ts").alias("day")).agg(F.count(F.lit(1)).alias("n"))
-    in_window = (F.col("day") >= F.date_sub(F.col("feature_date"), lookback_days)) & (F.col("day") < F.col("feature_date"))
-    inputs = (cur.select("cell_id", "feature_date").join(daily, "cell_id")
-              .groupBy("cell_id", "feature_date")
-              .agg(F.sum(F.when(in_window, F.col("n"))).alias("inputs_in_lookback"),
-                   F.sum(F.when(~in_window, F.col("n"))).alias("leaked_inputs")))
-    return (cur.select("cell_id", "feature_date", "market_id")
-            .join(labels, ["cell_id", "feature_date"], "left").join(inputs, ["cell_id", "feature_date"], "left")
-            .select("cell_id", "feature_date", "market_id", F.col("_l.obs_label").alias("coverage_gap_label"),
-                    F.col("_l.obs_date").alias("label_observed_date"),
-                    F.coalesce(F.col("inputs_in_lookback"), F.lit(0)).cast("long").alias("inputs_in_lookback"),
-                    F.coalesce(F.col("leaked_inputs"), F.lit(0)).cast("long").alias("leaked_inputs")))
+    label = F.when(F.col("coverage_gap_label").isNotNull(), F.struct("coverage_gap_label", F.col("feature_date").alias("seen")))
+    dates = cur.select("cell_id", F.unix_date("feature_date").alias("day"), "feature_date", "market_id", label.alias("label"))
+    days = counts.groupBy("cell_id", F.unix_date("event_date").alias("day")).agg(F.sum("n").alias("n"))
+    cell = Window.partitionBy("cell_id")
+    line = cell.orderBy("day")
+    out = dates.unionByName(days, allowMissingColumns=True).withColumns({
+        "first": F.first("label", ignorenulls=True).over(line.rangeBetween(0, horizon_days - 1)),
+        "inside": F.coalesce(F.sum("n").over(line.rangeBetween(-lookback_days, -1)), F.lit(0)),
+        "all": F.coalesce(F.sum("n").over(cell), F.lit(0))})
+    return out.where(F.col("feature_date").isNotNull()).select(
+        "cell_id", "feature_date", "market_id", F.col("first.coverage_gap_label"), F.col("first.seen").alias("label_observed_date"),
+        F.col("inside").alias("inputs_in_lookback"), (F.col("all") - F.col("inside")).alias("leaked_inputs"))
 
 
 def run_point_in_time_labels(spark: SparkSession, root: str) -> DataFrame:
     """Point-in-time labels and leak counts for every current snapshot row."""
-    return point_in_time_labels(read_table(spark, root, "cell_snapshot"), samples(spark, root))
+    # Every sample counts once under this measure.
+    counts = stored_value_counts(spark, root).where("measure = 'call_attempts'")
+    return point_in_time_labels(read_table(spark, root, "cell_snapshot"), counts)
 
 
 def morans_i(values: DataFrame, grid: DataFrame, neighbour_factor: float = 1.2) -> DataFrame:
@@ -214,8 +210,7 @@ def run_backtest_builds(spark: SparkSession, root: str, as_of=DEFAULTS.run_date,
     recent = (inv.where((F.col("commissioned_date") > F.add_months(F.lit(as_of), -12))
                         & (F.col("commissioned_date") <= F.lit(as_of)))
               .select("tower_id", "latitude", "longitude").distinct())
-    boxes = SP.market_boxes(read_table(spark, root, "markets"))
-    sites = SP.assign_cells(recent, read_table(spark, root, "grid_cells"), boxes, key="tower_id")
+    sites = SP.assign_cells(recent, read_table(spark, root, "grid_cells"), read_table(spark, root, "markets"), key="tower_id")
     viable = _viable(spark, root, list_date)
     ranked = rank_desc(viable, "roi_ratio", ("market_id",), "roi_rank_in_market")
     return backtest_builds(sites.select("tower_id", "cell_id", "market_id"), ranked, top_n)

@@ -122,7 +122,7 @@ WHAT_IF_COLUMNS = ("tower_id", "cell_id", "market_id", "intervention_type", "cap
                    "coverage_opportunity_score", "score_uplift", "predicted_annual_revenue_uplift_usd", "roi_ratio")
 
 
-def site_what_if(sites: DataFrame, grid: DataFrame, boxes: list, snapshot: DataFrame, run_date,
+def site_what_if(sites: DataFrame, grid: DataFrame, markets: DataFrame, snapshot: DataFrame, run_date,
                  types: tuple[int, ...] = (1, 2, 3, 4)) -> DataFrame:
     """Uplift and ROI of chosen interventions at proposed sites (tower_id, latitude, longitude).
 
@@ -130,7 +130,7 @@ def site_what_if(sites: DataFrame, grid: DataFrame, boxes: list, snapshot: DataF
     constrained or absent on the run date give no rows. Scores use the gap
     probability g = 1 - p of the stand-in scorer, with uplift = baseline - score.
     """
-    assigned = SP.assign_cells(sites, grid, boxes, key="tower_id").select("tower_id", "cell_id")
+    assigned = SP.assign_cells(sites, grid, markets, key="tower_id").select("tower_id", "cell_id")
     cand = scenario_candidates(snapshot, run_date)
     fanned = scenario_features(assigned.join(cand, "cell_id"), types=types)
     scored = fanned.withColumn("predicted_gap_score", F.lit(1.0) - stand_in_probability())
@@ -143,7 +143,7 @@ def run_site_what_if(spark: SparkSession, root: str, run_date=DEFAULTS.run_date)
     inv = G.inventory_current(spark, root)
     planned = (inv.where(F.lower(F.trim(F.col("status"))) == "planned")
                .select("tower_id", "latitude", "longitude").distinct())
-    return site_what_if(planned, read_table(spark, root, "grid_cells"), SP.market_boxes(read_table(spark, root, "markets")),
+    return site_what_if(planned, read_table(spark, root, "grid_cells"), read_table(spark, root, "markets"),
                         read_table(spark, root, "cell_snapshot"), run_date)
 
 

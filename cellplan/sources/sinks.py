@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +49,23 @@ def upsert(df: DataFrame, path: str, current: Callable[[DataFrame], DataFrame])
     return spark.read.parquet(f"{path}/version={version}")
 
 
+def written_once(df: DataFrame, path: str, partition_col: str) -> DataFrame:
+    """``df`` from storage: computed and written under ``path`` only if no finished copy lies there.
+
+    Each attempt writes a folder of its own, so attempts that failed or run at the same time leave no half table to read.
+    """
+    spark = df.sparkSession
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
+    files = pattern.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def finished() -> list[str]:
+        return sorted(s.getPath().getParent().toString() for s in files.globStatus(pattern) or [])
+
+    if not finished():
+        df.write.partitionBy(partition_col).parquet(f"{path}/{uuid.uuid4().hex}")
+    return spark.read.schema(df.schema).parquet(finished()[0])
+
+
 def read_partition(spark: SparkSession, path: str, partition_col: str, value) -> DataFrame:
     """Read back one partition value of a table written by :func:`replace_partitions`."""
     return spark.read.parquet(path).where(F.col(partition_col) == F.lit(value))

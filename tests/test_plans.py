@@ -1,6 +1,6 @@
 """Physical-plan properties: pushed filters, pruned columns, JVM-only execution, no single-task windows."""
 
-from cellplan.plans import build_list, features, monitoring, telemetry
+from cellplan.plans import build_list, features, ingest, monitoring, telemetry, validation
 
 
 def _plan(df) -> str:
@@ -49,3 +49,21 @@ def test_no_python_outside_attributions(spark, small_root):
 def test_exact_quantiles_aggregate_partially(spark, small_root):
     plan = _plan(telemetry.run_rf_signal_quantiles(spark, small_root))
     assert "partial_percentile" in plan and "collect_list" not in plan
+
+
+def test_lookback_reads_only_its_days(spark, small_root):
+    df = telemetry.run_rf_lookback_features(spark, small_root)
+    text = df._jdf.queryExecution().toString()
+    scans = [line for line in text.split("\n") if "FileScan parquet" in line]
+    assert scans and all("PartitionFilters: [isnotnull(event_date" in line for line in scans)
+
+
+def test_freshness_and_features_do_not_decode_again(spark, small_root):
+    telemetry.run_rf_lookback_features(spark, small_root)
+    for df in (ingest.run_freshness_gate(spark, small_root), telemetry.run_rf_sliding_kpis(spark, small_root),
+               validation.run_point_in_time_labels(spark, small_root)):
+        assert "from_json" not in df._jdf.queryExecution().toString()
+
+
+def test_labels_read_each_cell_in_one_pass(spark, small_root):
+    assert "Join" not in _plan(validation.run_point_in_time_labels(spark, small_root))

@@ -48,13 +48,30 @@ def test_radius_pairs_equal_brute_force(spark, layout):
     assert got == want
 
 
-def test_market_of_prefers_smallest_id(spark):
-    boxes = [{"market_id": "b", "min_lat": 0.0, "max_lat": 2.0, "min_lon": 0.0, "max_lon": 2.0},
-             {"market_id": "a", "min_lat": 1.0, "max_lat": 3.0, "min_lon": 1.0, "max_lon": 3.0}]
-    df = spark.createDataFrame([(1.5, 1.5), (0.5, 0.5), (2.0, 2.0), (5.0, 5.0)], "lat double, lon double")
-    from pyspark.sql import functions as F
-    got = [r[0] for r in df.select(SP.market_of(F.col("lat"), F.col("lon"), boxes)).collect()]
-    assert got == ["a", "b", "a", None]
+BOX = "market_id string, min_lat double, max_lat double, min_lon double, max_lon double"
+
+
+def test_market_prefers_smallest_id(spark):
+    boxes = spark.createDataFrame([("b", 0.0, 2.0, 0.0, 2.0), ("a", 1.0, 3.0, 1.0, 3.0)], BOX)
+    df = spark.createDataFrame([(1, 1.5, 1.5), (2, 0.5, 0.5), (3, 2.0, 2.0), (4, 5.0, 5.0), (5, None, 1.0), (5, None, 1.0)],
+                               "id int, latitude double, longitude double")
+    got = sorted((r["id"], r["market_id"]) for r in SP.with_market(df, boxes).collect())
+    assert got == [(1, "a"), (2, "b"), (3, "a"), (4, None), (5, None), (5, None)]
+
+
+def test_market_of_points_among_many_markets(spark):
+    rng = random.Random(11)
+    # Made-up markets for the test: 20,000 boxes from a street to a continent in size, some of them single points.
+    boxes = []
+    for i in range(20000):
+        lat, lon, size = rng.uniform(-80, 80), rng.uniform(-170, 170), rng.choice([0.0, 0.001, 0.1, 0.5, 1.0]) * rng.random()
+        boxes.append((f"m{i:05d}", lat, lat + size, lon, lon + size * rng.random()))
+    boxes.append(("z", -60.0, 60.0, -100.0, 100.0))
+    points = [(i, b[1 + i % 2], b[3 + i // 2 % 2]) for i, b in enumerate(rng.sample(boxes, 150))]
+    points += [(1000 + i, rng.uniform(-90, 90), rng.uniform(-180, 180)) for i in range(150)]
+    found = SP.with_market(spark.createDataFrame(points, "id int, latitude double, longitude double"), spark.createDataFrame(boxes, BOX))
+    want = {i: min((b[0] for b in boxes if b[1] <= lat <= b[2] and b[3] <= lon <= b[4]), default=None) for i, lat, lon in points}
+    assert {r["id"]: r["market_id"] for r in found.collect()} == want
 
 
 def test_nearest_with_fewer_points_than_sites(spark, layout):

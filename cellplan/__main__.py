@@ -11,7 +11,7 @@ import argparse
 import importlib
 
 PLAN_MODULES = ("build_list", "monitoring", "telemetry", "stream", "ingest", "features", "training", "model", "promotion",
-                "weekly", "validation", "history")
+                "weekly", "validation", "history", "planning")
 
 
 def jobs() -> dict:

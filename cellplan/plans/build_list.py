@@ -151,21 +151,22 @@ def _scored(spark: SparkSession, root: str, run_date) -> DataFrame:
                                                                  features=RANKING_INPUTS)))
 
 
-def _viable(spark: SparkSession, root: str, run_date) -> DataFrame:
+def viable_builds(spark: SparkSession, root: str, run_date) -> DataFrame:
+    """Viable builds of a run date with their ROI metrics, not yet ranked."""
     return R.viable_interventions(roi_table(_scored(spark, root, run_date)))
 
 
 def run_roi_rank_market(spark: SparkSession, root: str, run_date=DEFAULTS.run_date) -> DataFrame:
     """ROI rank of each viable build within its market."""
     from cellplan.operators.ranking import rank_desc
-    ranked = rank_desc(_viable(spark, root, run_date), "roi_ratio", ("market_id",), "roi_rank_in_market")
+    ranked = rank_desc(viable_builds(spark, root, run_date), "roi_ratio", ("market_id",), "roi_rank_in_market")
     return ranked.select("cell_id", "market_id", "intervention_type", "roi_ratio", "roi_rank_in_market")
 
 
 def run_roi_rank_global(spark: SparkSession, root: str, run_date=DEFAULTS.run_date) -> DataFrame:
     """ROI rank of each viable build across all markets."""
     from cellplan.operators.ranking import rank_desc
-    ranked = rank_desc(_viable(spark, root, run_date), "roi_ratio", (), "roi_rank_global")
+    ranked = rank_desc(viable_builds(spark, root, run_date), "roi_ratio", (), "roi_rank_global")
     return ranked.select("cell_id", "market_id", "intervention_type", "roi_ratio", "roi_rank_global")
 
 

@@ -258,7 +258,7 @@ def run_feature_snapshot_build(spark: SparkSession, root: str, feature_date=DEFA
 
 # ---- reference SQL (DuckDB dialect; brute force over all pairs) -------------------------------
 
-def _hav(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+def great_circle_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     return (f"(2 * 6371e0 * asin(least(1e0, sqrt(pow(sin(radians({lat2} - {lat1}) / 2), 2) + cos(radians({lat1})) "
             f"* cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2)))))")
 
@@ -274,8 +274,8 @@ MARKET_ASSIGN_SQL = f"WITH {_POINT_MARKET_SQL}\nSELECT point_id, market_id FROM
 _CELL_ASSIGN_CTE = f"""{_POINT_MARKET_SQL},
 point_cell AS (
   SELECT point_id, market_id, cell_id, distance_km FROM (
-    SELECT p.point_id, p.market_id, g.cell_id, {_hav('p.latitude', 'p.longitude', 'g.center_lat', 'g.center_lon')} AS distance_km,
-      row_number() OVER (PARTITION BY p.point_id ORDER BY {_hav('p.latitude', 'p.longitude', 'g.center_lat', 'g.center_lon')}, g.cell_id) AS rn
+    SELECT p.point_id, p.market_id, g.cell_id, {great_circle_sql('p.latitude', 'p.longitude', 'g.center_lat', 'g.center_lon')} AS distance_km,
+      row_number() OVER (PARTITION BY p.point_id ORDER BY {great_circle_sql('p.latitude', 'p.longitude', 'g.center_lat', 'g.center_lon')}, g.cell_id) AS rn
     FROM point_market p JOIN grid_cells g ON g.market_id = p.market_id) WHERE rn = 1
 )"""
 
@@ -296,9 +296,9 @@ psites AS (
 sites AS (SELECT 'tower' AS family, tower_id AS site_ref, s_lat, s_lon FROM towers UNION ALL SELECT * FROM psites)"""
 
 NEAREST_SITE_DISTANCE_SQL = INVENTORY_VALIDATED_SQL + _SITES_CTE + f""",
-d AS (SELECT g.cell_id, s.family, min({_hav('g.center_lat', 'g.center_lon', 's.s_lat', 's.s_lon')}) AS dist
+d AS (SELECT g.cell_id, s.family, min({great_circle_sql('g.center_lat', 'g.center_lon', 's.s_lat', 's.s_lon')}) AS dist
       FROM grid_cells g CROSS JOIN sites s
-      WHERE {_hav('g.center_lat', 'g.center_lon', 's.s_lat', 's.s_lon')} <= 50e0 GROUP BY g.cell_id, s.family)
+      WHERE {great_circle_sql('g.center_lat', 'g.center_lon', 's.s_lat', 's.s_lon')} <= 50e0 GROUP BY g.cell_id, s.family)
 SELECT g.cell_id,
   (SELECT dist FROM d WHERE d.cell_id = g.cell_id AND family = 'tower') AS dist_nearest_tower_km,
   (SELECT dist FROM d WHERE d.cell_id = g.cell_id AND family = 'competitor') AS dist_nearest_competitor_km,
@@ -311,9 +311,9 @@ RADIUS_SITE_COUNT_SQL = INVENTORY_VALIDATED_SQL + _SITES_CTE + f""",
 comp AS (SELECT DISTINCT s_lat, s_lon FROM psites WHERE family = 'competitor')
 SELECT g.cell_id,
   CAST((SELECT count(DISTINCT t.tower_id) FROM towers t
-        WHERE {_hav('g.center_lat', 'g.center_lon', 't.s_lat', 't.s_lon')} <= 5e0) AS DOUBLE) AS tower_density_5km,
+        WHERE {great_circle_sql('g.center_lat', 'g.center_lon', 't.s_lat', 't.s_lon')} <= 5e0) AS DOUBLE) AS tower_density_5km,
   CAST((SELECT count(*) FROM comp c
-        WHERE {_hav('g.center_lat', 'g.center_lon', 'c.s_lat', 'c.s_lon')} <= 5e0) AS DOUBLE) AS competitor_density_5km
+        WHERE {great_circle_sql('g.center_lat', 'g.center_lon', 'c.s_lat', 'c.s_lon')} <= 5e0) AS DOUBLE) AS competitor_density_5km
 FROM grid_cells g"""
 
 _CURRENT_ACCOUNTS_CTE = """current_accounts AS (

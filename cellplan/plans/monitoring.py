@@ -11,7 +11,7 @@ from cellplan.operators import quality as Q
 from cellplan.operators.lookup import latest_cell_score
 from cellplan.operators.roi import stand_in_probability
 from cellplan.operators.snapshot import current_rows, snapshot_on
-from cellplan.plans.build_list import CURRENT_SNAPSHOT_SQL, _viable
+from cellplan.plans.build_list import CURRENT_SNAPSHOT_SQL, viable_builds
 from cellplan.plans.config import DEFAULTS, warehouse_for
 from cellplan.registry import MONITORED_FEATURES
 from cellplan.sources.sinks import replace_value
@@ -49,21 +49,21 @@ def run_feature_drift(spark: SparkSession, root: str, run_date=DEFAULTS.run_date
 
 def run_score_distribution(spark: SparkSession, root: str, run_date=DEFAULTS.run_date) -> DataFrame:
     """Distribution of macro-tower opportunity scores per market in the run's ranked list."""
-    return D.score_distribution(_viable(spark, root, run_date))
+    return D.score_distribution(viable_builds(spark, root, run_date))
 
 
 def run_score_drift(spark: SparkSession, root: str, run_date=DEFAULTS.run_date,
                     baseline_date=DEFAULTS.baseline_date) -> DataFrame:
     """Change of each market's mean macro-tower score against the baseline date's list."""
-    history = _viable(spark, root, run_date).unionByName(_viable(spark, root, baseline_date))
+    history = viable_builds(spark, root, run_date).unionByName(viable_builds(spark, root, baseline_date))
     return D.score_drift(history, run_date, baseline_date)
 
 
 def monitoring_metrics_job(spark: SparkSession, root: str, warehouse: str, run_date=DEFAULTS.run_date,
                            baseline_date=DEFAULTS.baseline_date) -> DataFrame:
     """Compute the metric series and store it under the run date (a rerun replaces it)."""
-    current = _viable(spark, root, run_date)
-    history = current.unionByName(_viable(spark, root, baseline_date))
+    current = viable_builds(spark, root, run_date)
+    history = current.unionByName(viable_builds(spark, root, baseline_date))
     metrics = D.monitoring_metrics(D.score_distribution(current), D.score_drift(history, run_date, baseline_date),
                                    run_feature_stats(spark, root, run_date), run_date)
     replace_value(metrics, f"{warehouse}/monitoring_metrics", "run_date", run_date)

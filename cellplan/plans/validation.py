@@ -18,7 +18,7 @@ from cellplan.operators import spatial as SP
 from cellplan.operators.ranking import rank_desc
 from cellplan.operators.scenario import scenario_features
 from cellplan.operators.snapshot import current_rows, scenario_candidates
-from cellplan.plans.build_list import _viable
+from cellplan.plans.build_list import viable_builds
 from cellplan.plans.config import DEFAULTS, warehouse_for
 from cellplan.plans.ingest import inventory_current
 from cellplan.plans.sample_store import stored_value_counts
@@ -211,6 +211,6 @@ def run_backtest_builds(spark: SparkSession, root: str, as_of=DEFAULTS.run_date,
                         & (F.col("commissioned_date") <= F.lit(as_of)))
               .select("tower_id", "latitude", "longitude").distinct())
     sites = SP.assign_cells(recent, read_table(spark, root, "grid_cells"), read_table(spark, root, "markets"), key="tower_id")
-    viable = _viable(spark, root, list_date)
+    viable = viable_builds(spark, root, list_date)
     ranked = rank_desc(viable, "roi_ratio", ("market_id",), "roi_rank_in_market")
     return backtest_builds(sites.select("tower_id", "cell_id", "market_id"), ranked, top_n)

@@ -151,10 +151,10 @@ def run_site_what_if(spark: SparkSession, root: str, run_date=DEFAULTS.run_date)
 
 def _site_what_if_sql() -> str:
     from cellplan.plans.build_list import SCENARIO_CTES_SQL, STAND_IN_P_SQL, _round_sql
-    from cellplan.plans.features import _hav
+    from cellplan.plans.features import great_circle_sql
     from cellplan.plans.ingest import INVENTORY_VALIDATED_SQL
     scenario_ctes = SCENARIO_CTES_SQL[len("WITH "):]
-    hav = _hav("p.latitude", "p.longitude", "g.center_lat", "g.center_lon")
+    hav = great_circle_sql("p.latitude", "p.longitude", "g.center_lat", "g.center_lon")
     g = f"(1e0 - {STAND_IN_P_SQL})"
     return INVENTORY_VALIDATED_SQL + f""",
 inv_current AS (

@@ -34,9 +34,9 @@ def test_approximate_window_quantiles_follow_rank_rule(spark, small_root):
 
 
 def test_score_distribution_follows_rank_rule(spark, root):
-    from cellplan.plans.build_list import _viable
+    from cellplan.plans.build_list import viable_builds
     dist = {r["market_id"]: r for r in monitoring.run_score_distribution(spark, root).collect()}
-    scores = (_viable(spark, root, "2025-03-31").where("intervention_type = 1")
+    scores = (viable_builds(spark, root, "2025-03-31").where("intervention_type = 1")
               .select("market_id", "coverage_opportunity_score").toPandas())
     for market, grp in scores.groupby("market_id"):
         vals = sorted(grp["coverage_opportunity_score"])

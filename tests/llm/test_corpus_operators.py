@@ -82,6 +82,37 @@ def test_benchmark_items_are_found_in_long_texts(spark):
     assert contained_items(docs, bench.limit(0)).count() == contained_items(docs.limit(0), bench).count() == 0
 
 
+def test_items_of_any_length_equal_brute_force(spark):
+    PICK.seed(5)
+    vocabulary = prose(40).split()  # few words, so that short items occur by chance
+    # Made-up items for the test of 1 to 14 words, some repeated, and texts that hold parts of them.
+    items = [(k, " ".join(PICK.choices(vocabulary, k=1 + k % 14))) for k in range(280)] + [(900, "!"), (901, None), (902, "ka ka ka ka ka ka ka"), (902, "ka ka ka ka ka ka ka")]
+    texts = [" ".join(PICK.choices(vocabulary, k=PICK.choice([1, 3, 40, 3000])) + (PICK.choice(items)[1] or "").split()[PICK.randint(0, 1):]
+                      + PICK.choices(vocabulary, k=9)) for _ in range(80)] + [items[3][1], "ka " * 300, None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    def parts(text: str | None, width: int) -> set:
+        words = (text or "").split()
+        return {tuple(words[i:i + width]) for i in range(len(words) - width + 1)}
+
+    def expected(inside_from: int) -> dict:
+        found = {}
+        for doc, text in enumerate(texts):
+            held = {width: parts(text, width) for width in range(1, 6)}
+            for item, words in items:
+                size = len((words or "").split()) if words != "!" else 0
+                own = parts(words, min(size, 5)) if size else set()
+                if 0 < size < inside_from and (text or "").split() != words.split():
+                    continue
+                if own and len(own & held[min(size, 5)]) >= 0.8 * len(own):
+                    found[doc, item] = len(own & held[min(size, 5)]) / len(own)
+        return found
+
+    for inside_from in (1, 5):
+        rows = contained_items(docs, spark.createDataFrame(items, "item_id long, text string"), inside_from=inside_from).collect()
+        assert {(r["doc_id"], r["item_id"]): r["containment"] for r in rows} == pytest.approx(expected(inside_from))
+
+
 def test_fingerprints_estimate_similarity(spark):
     text = prose(2000)
     half = text[:len(text) // 2]

@@ -44,8 +44,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    return _only(docs, contained_items(docs, table(spark, root, "benchmark")), "left_anti")
+    """Drop documents that hold a benchmark item. One of under five words, such as "yes", drops only documents of exactly its words."""
+    return _only(docs, contained_items(docs, table(spark, root, "benchmark"), inside_from=5), "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -127,6 +127,8 @@ def test_languages_of_held_out_texts(docs):
     out = {r["doc_id"]: r for r in identify_languages(docs, fit_languages(docs.where("doc_id % 3 != 0"))).collect()}
     assert all(out[k]["lang_pred"] == "ab"[k % 2] for k in range(0, 240, 3))
     assert [out[k]["lang_pred"] for k in (240, 241, 242)] == [UNKNOWN] * 3 and len(out) == docs.count()
+    one = {r["doc_id"]: r["familiar"] for r in identify_languages(docs, fit_languages(docs.where("lang = 'a'"))).collect()}
+    assert all(one[k] == (k % 2 == 0) for k in range(240)) and one[244] and not one[240]
     nothing = identify_languages(docs, fit_languages(docs.limit(0)))
     assert {r["lang_pred"] for r in nothing.collect()} == {UNKNOWN}
 

@@ -21,7 +21,8 @@ def corpus(spark, tmp_path_factory):
     texts = [prose(80) for _ in range(300)]
     texts += [None, "", "12 !!"] + [" ".join(w + "%%%" for w in prose(60).split()) for _ in range(30)]  # 300-332: rejected
     texts += [texts[0], texts[1] + " end", prose(40) + " " + item + " " + prose(40)]  # 333-335: copy, near copy, leak
-    rows = [(k, t, "aa", "s", len(t or ""), "x") for k, t in enumerate(texts)]
+    texts += [" ".join("".join(PICK.choices(["ка", "ро", "ти", "мен", "сул"], k=3)) for _ in range(n)) for n in (5, 50, 3000)]  # 336-338: not learned
+    rows = [(k, t, "aa" if k < 336 else None, "s", len(t or ""), "x") for k, t in enumerate(texts)]
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, selected string").write.parquet(f"{root}/documents.parquet")
     spark.createDataFrame([(k, int(k < 300), 0) for k in range(333)], "doc_id long, quality int, toxic int").write.parquet(f"{root}/labels.parquet")
     spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(f"{root}/benchmark.parquet")
@@ -37,7 +38,7 @@ def test_stages_drop_only_what_they_should(spark, corpus):
         assert docs.columns == columns
         now = {r["doc_id"] for r in docs.collect()}
         gone[name], kept = kept - now, now
-    assert gone["language_id"] == {300, 301, 302}
+    assert gone["language_id"] == {300, 301, 302, 336, 337, 338}
     assert gone["quality"] <= set(range(303, 333)) and len(gone["quality"]) > 15
     assert gone["near_dedup"] == {333, 334} and gone["decontamination"] == {335}
     assert {r["doc_id"] for r in P.run(spark, corpus).collect()} == kept

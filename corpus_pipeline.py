@@ -25,9 +25,9 @@ def _only(docs: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without a letter and those that no learned language claims."""
+    """Drop documents without a letter and those in no learned language."""
     found = identify_languages(docs, fit_languages(docs))
-    return _only(docs, found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < 0.35)), "left_anti")
+    return _only(docs, found.where((F.col("lang_pred") == UNKNOWN) | ~F.col("familiar") | (F.col("score") < 0.35)), "left_anti")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -121,7 +121,8 @@ def contained_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8, w
     """Document, item and containment for every item with at least ``threshold`` of its shingles in a document.
 
     Null or wordless texts hold nothing and are found nowhere. An item shorter than ``width`` words counts as one
-    shingle of all its words; with fewer than ``inside_from`` words it is found only in texts of exactly its words. Items are searched for in blocks of bounded size, each in one pass over the documents.
+    shingle of all its words; with fewer than ``inside_from`` words it is found only in texts of exactly its words.
+    Items are searched for in blocks of bounded size, each in one pass over the documents.
     Repeated rows, of items or documents, each have rows of their own in the result.
     """
     types = dict(docs.dtypes)[doc_key], dict(items.dtypes)[item_key]

@@ -14,7 +14,7 @@ TABLE_BITS = 1 << 26
 
 
 def in_table(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    bits = keys & np.uint64(TABLE_BITS - 1)
+    bits = keys & np.uint64(64 * len(table) - 1)
     return (table[bits >> np.uint64(6)] >> (bits & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 

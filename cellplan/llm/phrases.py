@@ -1,11 +1,10 @@
 """Phrases whose words keep company more often than their parts do, for each language.
 
-Frequent phrases are found by sampling. A sample proposes phrases; a pass over all texts then counts these and their
-negative border, which is every other phrase that could be frequent because its beginning and its end are proposed. Where a
-phrase of the border turns out frequent, the phrases that it makes possible are counted in a further pass, until none are
-left. The outcome does not depend on the sample. A last pass counts the frequent phrases by their text.
+Frequent phrases are found width by width. A phrase is at most as frequent as its beginning and its end, so a pass over all
+texts counts only phrases of which both, a word shorter, are known to be frequent. A phrase is counted as its beginning and
+its last word, from which its text is put together once the rare ones are gone.
 
-Tasks know the proposed phrases from a bit table of fixed size. Phrases that share a bit are counted without need, never missed.
+Tasks know the frequent phrases from a bit table of fixed size. Phrases that share a bit are counted without need, never missed.
 """
 
 from __future__ import annotations
@@ -22,8 +21,8 @@ from cellplan.llm.bit_table import bit_table, in_table
 from cellplan.llm.scratch import stored
 from cellplan.llm.texts import mix, slices, word_spans
 
-#: Distinct phrases, and phrases in all, that a task gathers before it sends their counts.
-MOST_TEXTS, MOST_KEYS = 300_000, 6_000_000
+#: Phrases that a task gathers before it sends their counts.
+MOST_KEYS = 4_000_000
 #: Copies of each part when its count is looked up, so that no task gets all phrases with a common word.
 SPREAD = 8
 
@@ -31,6 +30,11 @@ _breaks = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8)
 _inside = ~(_breaks | np.isin(np.arange(256), np.frombuffer(b" \t", np.uint8)))
 
 
+def _phrase_keys(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Keys of phrases from the keys of all words but the last and the hash of the last word."""
+    return mix(first * np.uint64(0x9E3779B97F4A7C15) + last)
+
+
 class _Text:
     """Words of a batch of texts, the keys of single words, and which words the next one follows in the same piece."""
 
@@ -44,22 +48,27 @@ class _Text:
         text = np.repeat(np.arange(len(texts)), sizes)
         self.joined = np.append((piece[1:] == piece[:-1]) & (text[1:] == text[:-1]), False)[:len(self.words)]
 
-    def phrases(self, table: np.ndarray, widest: int, before: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each width from 2: the first words and keys of phrases whose beginning and end are in the table.
-
-        With ``before``, phrases whose beginning and end are both in that table are left out.
-        """
+    def phrases(self, table: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Every phrase of ``width`` words of which all shorter parts are in the table: key of its beginning, key of its last word."""
         at = np.flatnonzero(in_table(table, self.keys))
         keys = self.keys[at]
-        for width in range(2, widest + 1):
+        for size in range(2, width + 1):
             # Two phrases in the table that start at neighbouring words make one that is a word longer.
-            pair = np.flatnonzero((np.diff(at) == 1) & self.joined[at[:-1] + width - 2]) if len(at) else at
-            first, left, right = at[pair], keys[pair], keys[pair + 1] if len(pair) else keys[pair]
-            longer = mix(left * np.uint64(0x9E3779B97F4A7C15) + self.words[first + width - 1])
-            new = slice(None) if before is None else ~(in_table(before, left) & in_table(before, right))
-            yield width, first[new], longer[new]
-            inside = in_table(table, longer)
-            at, keys = first[inside], longer[inside]
+            pair = np.flatnonzero((np.diff(at) == 1) & self.joined[at[:-1] + size - 2]) if len(at) else at
+            at, first = at[pair], keys[pair]
+            last = self.keys[at + size - 1]
+            if size < width:
+                keys = _phrase_keys(first, last)
+                known = in_table(table, keys)
+                at, keys = at[known], keys[known]
+        return first, last
+
+    def spelled(self, at: np.ndarray) -> pa.Array:
+        """The words at these places as text."""
+        sizes = self.ends[at] - self.starts[at]
+        offsets = np.concatenate(([0], np.cumsum(sizes)))
+        data = self.data[np.arange(offsets[-1]) + np.repeat(self.starts[at] - offsets[:-1], sizes)]
+        return pa.StringArray.from_buffers(len(at), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data))
 
 
 def _each_text(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Text, list[str]]]:
@@ -69,91 +78,71 @@ def _each_text(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Text, list[
             yield _Text(texts[begin:end], languages[begin:end]), languages[begin:end]
 
 
-def _count_keys(find) -> object:
-    """A task that counts the (width, keys) pairs which ``find`` takes from each batch of texts."""
-    def send(found: list[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        for width in sorted({w for w, _ in found}):
-            keys, counts = np.unique(np.concatenate([k for w, k in found if w == width]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.full(len(keys), width)), pa.array(counts)], ["phrase", "words", "n"])
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words with their keys and counts; a row without a word has the number of all words of the language."""
+    for text, languages in _each_text(batches):
+        names, which = np.unique(np.array(languages, object), return_inverse=True)
+        totals = np.bincount(which, np.diff(text.offsets), len(names)).astype(np.int64)
+        keys, at, counts = np.unique(text.keys, return_index=True, return_counts=True)
+        of = which[np.searchsorted(text.offsets, at, "right") - 1]
+        yield pa.RecordBatch.from_arrays(
+            [pa.concat_arrays([pa.array(names, pa.string()), pa.array(names, pa.string()).take(pa.array(of))]),
+             pa.concat_arrays([pa.nulls(len(names), pa.string()), text.spelled(at)]),
+             pa.concat_arrays([pa.nulls(len(names), pa.int64()), pa.array(keys.view(np.int64))]),
+             pa.array(np.concatenate((totals, counts)))], ["lang", "phrase", "key", "n"])
+
+
+def _count_phrases(shared, width: int):
+    """A task that counts the phrases of ``width`` words of which all shorter parts are in the shared table."""
+    def send(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        first, last = (np.concatenate(part) for part in zip(*found))
+        _, at, counts = np.unique(_phrase_keys(first, last), return_index=True, return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(first[at].view(np.int64)), pa.array(last[at].view(np.int64)), pa.array(counts)], ["first", "last", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, size = [], 0
         for text, _ in _each_text(batches):
-            for width, keys in find(text):
-                found.append((width, keys))
-                size += len(keys)
+            found.append(text.phrases(shared.value, width))
+            size += len(found[-1][0])
             if size > MOST_KEYS:
-                yield from send(found)
+                yield send(found)
                 found, size = [], 0
-        yield from send(found)
+        if found:
+            yield send(found)
     return run
 
 
-def _frequent(texts: DataFrame, find, support: int) -> DataFrame:
-    counts = texts.mapInArrow(_count_keys(find), "phrase long, words long, n long")
-    return stored(counts.groupBy("phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= support))
-
-
-def _expand(texts: DataFrame, table: np.ndarray, support: int, widest: int) -> np.ndarray:
-    """Bit table of all phrases that occur ``support`` times, besides those already in the table."""
-    context = texts.sparkSession.sparkContext
-    before, found = None, table
-    while True:
-        shared = context.broadcast((table, before))
-        new = _frequent(texts, lambda text: ((w, k) for w, _, k in text.phrases(shared.value[0], widest, shared.value[1])), support)
-        found = found | bit_table(new, "phrase")
-        before, table = table, table | bit_table(new.where(F.col("words") < widest), "phrase")
-        shared.unpersist()
-        if np.array_equal(before, table):  # closed: nothing frequent lies outside what was counted
-            return found
-
-
-def _count_texts(shared, widest: int):
-    def send(totals: dict) -> pa.RecordBatch:
-        rows = list(totals.values())
-        return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate((pa.string(), pa.string(), pa.int64(), pa.int64()))],
-                                          ["lang", "phrase", "words", "n"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict = {}
-        for text, languages in _each_text(batches):
-            sizes = np.diff(text.offsets).tolist()
-            for language, size in zip(languages, sizes):
-                totals.setdefault(language, [language, None, 0, 0])[3] += size
-            single = np.flatnonzero(in_table(shared.value, text.keys))
-            for width, at, keys in [(1, single, text.keys[single]), *text.phrases(shared.value, widest)]:
-                at, keys = (x[in_table(shared.value, keys)] for x in (at, keys))
-                keys, first, counts = np.unique(keys, return_index=True, return_counts=True)
-                at = at[first]
-                places = zip(keys.tolist(), counts.tolist(), text.starts[at].tolist(), text.ends[at + width - 1].tolist(),
-                             (np.searchsorted(text.offsets, at, "right") - 1).tolist())
-                for key, count, begin, end, k in places:
-                    if (row := totals.get(key)) is None:
-                        said = b" ".join(text.data[begin:end].tobytes().split()).decode()
-                        totals[key] = [languages[k], said, width, count]
-                    else:
-                        row[3] += count
-            if len(totals) > MOST_TEXTS:
-                yield send(totals)
-                totals = {}
-        if totals:
-            yield send(totals)
-    return run
+def _with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        first, last = (batch.column(c).to_numpy().view(np.uint64) for c in ("first", "last"))
+        yield pa.RecordBatch.from_arrays([pa.array(_phrase_keys(first, last).view(np.int64)), *batch.columns], ["key", "first", "last", "n"])
 
 
-def frequent_phrases(docs: DataFrame, language: str = "lang", text: str = "text", support: int = 30, widest: int = 4, share: float = 0.1) -> DataFrame:
+def frequent_phrases(docs: DataFrame, language: str = "lang", text: str = "text", support: int = 30, widest: int = 4) -> DataFrame:
     """Every phrase of up to ``widest`` words that occurs at least ``support`` times in its language, with its exact count.
 
     Columns: lang, phrase (words joined by a space), words and n; a row without a phrase has all words of the language.
     A to Z are lower-cased. Phrases do not reach over ``. , ; : ! ?`` or line ends. Texts without a language count as
-    ``und``; null and empty texts have no words. Repeated rows count each time. ``share`` of the documents make the sample.
+    ``und``; null and empty texts have no words. Repeated rows count each time.
     """
     texts = docs.select(F.coalesce(F.col(language).cast("string"), F.lit("und")).alias("lang"), F.col(text).alias("text"))
-    words = bit_table(_frequent(texts, lambda text: [(1, text.keys)], support), "phrase")
-    proposed = _expand(texts.sample(share, seed=1), words, max(2, int(0.7 * share * support)), widest - 1)
-    found = texts.sparkSession.sparkContext.broadcast(_expand(texts, proposed, support, widest))
-    return stored(texts.mapInArrow(_count_texts(found, widest), "lang string, phrase string, words long, n long")
-                  .groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where((F.col("words") == 0) | (F.col("n") >= support)))
+    counted = stored(texts.mapInArrow(_count_words, "lang string, phrase string, key long, n long").groupBy("lang", "phrase", "key")
+                     .agg(F.sum("n").alias("n")).where(F.col("phrase").isNull() | (F.col("n") >= support)))
+    words = counted.where(F.col("phrase").isNotNull())
+    known = counted.select("lang", "phrase", F.when(F.col("phrase").isNull(), 0).otherwise(1).cast("long").alias("words"), "n")
+    table, shorter = bit_table(words, "key"), words
+    for width in range(2, widest + 1):
+        shared = texts.sparkSession.sparkContext.broadcast(table)
+        frequent = stored(texts.mapInArrow(_count_phrases(shared, width), "first long, last long, n long")
+                          .groupBy("first", "last").agg(F.sum("n").alias("n")).where(F.col("n") >= support)
+                          .mapInArrow(_with_keys, "key long, first long, last long, n long"))
+        shared.unpersist()
+        beginnings = shorter.select("lang", F.col("phrase").alias("begins"), F.col("key").alias("first"))
+        shorter = stored(frequent.join(beginnings.hint("merge"), "first").join(words.select(F.col("phrase").alias("ends"), F.col("key").alias("last")), "last")
+                         .select("lang", F.concat_ws(" ", "begins", "ends").alias("phrase"), "key", "n"))
+        known = known.union(shorter.select("lang", "phrase", F.lit(width).cast("long"), "n"))
+        table = table | bit_table(shorter, "key")
+    return known
 
 
 def collocations(docs: DataFrame, language: str = "lang", text: str = "text", support: int = 30, most: int = 2000, inside: int = 80) -> DataFrame:

@@ -49,6 +49,13 @@ def test_collocations_equal_plain_counts(spark):
         assert found == every_collocation(rows, support, most)
 
 
+def test_phrases_that_share_a_bit_are_counted(spark, monkeypatch):
+    monkeypatch.setattr("cellplan.llm.bit_table.TABLE_BITS", 1 << 10)
+    rows = made_up(7)
+    found = {(r["lang"], r["rank"]): tuple(r)[2:] for r in collocations(spark.createDataFrame(rows, "text string, lang string"), support=5).collect()}
+    assert found == every_collocation(rows, 5, 2000)
+
+
 def test_tables_without_frequent_phrases(spark):
     assert collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
     assert collocations(spark.createDataFrame([(None, None), ("a b c", "x")], "text string, lang string")).count() == 0

@@ -161,7 +161,8 @@ def collocations(docs: DataFrame, language: str = "lang", text: str = "text", su
     sides = cuts.select("lang", "phrase", "a", "c.cut", F.expr("stack(2, true, c.left, false, c.right)").alias("is_left", "part"),
                         F.pmod(F.hash("phrase"), F.lit(SPREAD)).alias("copy"))
     counts = known.where("words > 0").select("lang", F.col("phrase").alias("part"), "n", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("copy"))
-    scored = (sides.join(counts, ["lang", "part", "copy"]).groupBy("lang", "phrase", "a", "cut")
+    # Small files make many rows here, which Spark would send through the driver to every task if it went by the files' size.
+    scored = (sides.join(counts.hint("merge"), ["lang", "part", "copy"]).groupBy("lang", "phrase", "a", "cut")
               .agg(F.max(F.expr("IF(is_left, n, NULL)")).alias("l"), F.max(F.expr("IF(is_left, NULL, n)")).alias("r"))
               .withColumn("score", F.expr("CAST(2000000 AS DECIMAL(10, 0)) * CAST(a AS DECIMAL(20, 0)) div (CAST(l AS DECIMAL(20, 0)) + r)"))
               .groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "cut", "l", "r")).alias("best")))
@@ -169,7 +170,7 @@ def collocations(docs: DataFrame, language: str = "lang", text: str = "text", su
     within = "transform(sequence(1, CAST(words AS INT) - size + 1), start -> array_join(slice(split, start, size), ' '))"
     longer = (phrases.where("words > 2").select("lang", "a", F.expr(f"explode(flatten(transform(sequence(2, CAST(words AS INT) - 1), size -> {within})))").alias("phrase"))
               .groupBy("lang", "phrase").agg(F.max("a").alias("around")))
-    apart = (scored.join(longer, ["lang", "phrase"], "left")
+    apart = (scored.join(longer.hint("merge"), ["lang", "phrase"], "left")
              .where(F.expr(f"around IS NULL OR 100 * CAST(around AS DECIMAL(20, 0)) < {inside} * CAST(a AS DECIMAL(20, 0))")))
 
     order = Window.partitionBy("lang").orderBy(F.desc("best.score"), F.desc("a"), "phrase")

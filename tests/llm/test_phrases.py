@@ -56,6 +56,11 @@ def test_phrases_that_share_a_bit_are_counted(spark, monkeypatch):
     assert found == every_collocation(rows, 5, 2000)
 
 
+def test_repeated_counts_are_not_sent_to_every_task(spark):
+    plan = collocations(spark.createDataFrame([("a b c. " * 40, "x")], "text string, lang string"))._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("SortMergeJoin") == 2
+
+
 def test_tables_without_frequent_phrases(spark):
     assert collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
     assert collocations(spark.createDataFrame([(None, None), ("a b c", "x")], "text string, lang string")).count() == 0

@@ -5,8 +5,9 @@ bucketed into cubes of side ``c`` km. A site within chord distance ``c`` of a
 point lies in one of the 27 cubes around the point's cube, and chord distance
 never exceeds the great-circle distance, so a cube join finds every site
 within ``c`` km exactly. Nearest-site search runs in rising levels of ``c``:
-a point is settled once its best candidate is within the level's ``c``, and
-only unsettled points go on to the next, larger level.
+a point is settled once it has a site within the level's ``c``, and only
+unsettled points go on to the next, larger level. The first level depends on
+how densely the sites lie, so a point meets a few of them however many there are.
 """
 
 from __future__ import annotations
@@ -19,6 +20,10 @@ from cellplan.session import checkpoint_dir
 
 NEIGHBOURS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
 SMALLEST_TILE = -10
+#: Sites that a cube with sites holds on average, at most, at the first level of a nearest search.
+FEW_SITES = 3
+#: Rows that are sent to every task for a join. Spark would go by the size of files, which says little once rows are repeated.
+MOST_SENT = 100_000
 
 
 def xyz(lat: Column, lon: Column) -> list[Column]:
@@ -38,26 +43,36 @@ def _cube(prefix: str, size: float) -> list[Column]:
 
 
 def _neighbour_keys(df: DataFrame, prefix: str, size: float) -> DataFrame:
-    """One row per neighbouring cube (27 per input row)."""
+    """One row per neighbouring cube (up to 27 per input row); cubes that the sphere's surface misses hold nothing and are left out."""
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz"))
                         for dx, dy, dz in NEIGHBOURS])
     base = {a: F.floor(F.col(f"{prefix}{a}") / F.lit(size)) for a in "xyz"}
+    lows = [F.col(f"_k{a}") * F.lit(size) for a in "xyz"]
+    inner = sum(F.pow(F.greatest(low, -low - F.lit(size), F.lit(0.0)), 2) for low in lows)
+    outer = sum(F.pow(F.greatest(-low, low + F.lit(size)), 2) for low in lows)
     return (df.withColumn("_o", F.explode(offsets))
               .withColumns({"_kx": base["x"] + F.col("_o.dx"), "_ky": base["y"] + F.col("_o.dy"),
                             "_kz": base["z"] + F.col("_o.dz")})
+              .where((inner <= F.lit((EARTH_RADIUS_KM + 1e-6) ** 2)) & (outer >= F.lit((EARTH_RADIUS_KM - 1e-6) ** 2)))
               .drop("_o"))
 
 
-def _pairs(points: DataFrame, sites: DataFrame, size: float, group: list[str], explode_sites: bool) -> DataFrame:
+def _for_join(df: DataFrame, rows: int | None) -> DataFrame:
+    return df if rows is None else df.hint("broadcast" if rows <= MOST_SENT else "merge")
+
+
+def _pairs(points: DataFrame, sites: DataFrame, size: float, group: list[str], explode_sites: bool,
+           rows: int | None = None) -> DataFrame:
     """Candidate (point, site) pairs whose cubes of side ``size`` are neighbours.
 
-    The side given 27 neighbour keys is the smaller one; the other keeps its own cube key.
+    The side given neighbour keys is the smaller one; the other keeps its own cube key. ``rows`` is the most rows that
+    these keys make, if it is known.
     """
     if explode_sites:
         p = points.select("*", *_cube("_p", size))
-        s = _neighbour_keys(sites, "_s", size)
+        s = _for_join(_neighbour_keys(sites, "_s", size), rows)
     else:
-        p = _neighbour_keys(points, "_p", size)
+        p = _for_join(_neighbour_keys(points, "_p", size), rows)
         s = sites.select("*", *_cube("_s", size))
     return p.join(s, group + ["_kx", "_ky", "_kz"])
 
@@ -79,51 +94,55 @@ def within_radius(points: DataFrame, sites: DataFrame, radius_km: float, group:
         "_kx", "_ky", "_kz", "_px", "_py", "_pz", "_sx", "_sy", "_sz")
 
 
+def _first_size(sites: DataFrame, n_sites: int, group: list[str], largest: float) -> float:
+    """The largest cube, halving from ``largest``, at which cubes with sites hold few of them."""
+    sizes = [largest / 2 ** k for k in range(12)]
+    cubes = sites.agg(*[F.approx_count_distinct(F.xxhash64(*group, *_cube("_s", size))) for size in sizes]).first()
+    return next((size for size, n in zip(sizes, cubes) if n_sites <= FEW_SITES * n), sizes[-1])
+
+
 def nearest(points: DataFrame, sites: DataFrame, key: list[str], group: list[str], site_ref: str,
             max_km: float | None, levels: tuple[float, ...] = (4.0, 16.0, 64.0, 256.0)) -> DataFrame:
     """Nearest site per (key, group), ties by the smallest ``site_ref``.
 
     Returns key + group + ``site_ref`` + ``distance_km``; pairs with no site within
-    ``max_km`` (or at all, when ``max_km`` is None) are absent. Each level's best
-    candidates are checkpointed once, which cuts the lineage the next level builds on;
-    each level gives neighbour keys to whichever side has fewer rows.
+    ``max_km`` (or at all, when ``max_km`` is None) are absent. Where sites lie densely,
+    smaller levels come before the given ones. Each level's settled points are checkpointed
+    once, which cuts the lineage the next level builds on; each level gives neighbour keys
+    to whichever side has fewer rows.
     """
-    spark = points.sparkSession
-    checkpoint_dir(spark)
-    sizes = [c for c in levels if max_km is None or c < max_km]
-    sizes.append(max_km if max_km is not None else 2 * EARTH_RADIUS_KM)
-    todo = _with_xyz(points.select(*key, *group, "lat", "lon"), "lat", "lon", "_p")
+    checkpoint_dir(points.sparkSession)
     # Sites sharing a position can only win with their smallest id (ties go to the smallest),
     # so repeated positions collapse before the join instead of piling into one cube.
     unique_sites = sites.groupBy(*group, "s_lat", "s_lon").agg(F.min(site_ref).alias(site_ref))
-    s_all = _with_xyz(unique_sites, "s_lat", "s_lon", "_s")
-    s_all = s_all.checkpoint(eager=True)
+    s_all = _with_xyz(unique_sites, "s_lat", "s_lon", "_s").checkpoint(eager=True)
     n_sites = s_all.count()
-    n_todo = None
+    todo = _with_xyz(points.select(*key, *group, "lat", "lon"), "lat", "lon", "_p").checkpoint(eager=True)
+    n_todo = todo.count()
+    sizes = [_first_size(s_all, n_sites, group, levels[0])]
+    while sizes[-1] * 4 < levels[0]:
+        sizes.append(sizes[-1] * 4)
+    sizes = [c for c in [*sizes, *(c for c in levels if c > sizes[-1])] if max_km is None or c < max_km]
+    sizes.append(max_km if max_km is not None else 2 * EARTH_RADIUS_KM)
     settled = []
     for i, size in enumerate(sizes):
         last = i == len(sizes) - 1
-        if n_todo is None:
-            todo = todo.checkpoint(eager=True)
-            n_todo = todo.count()
-        pairs = _pairs(todo, s_all, size, group, explode_sites=n_sites <= n_todo)
-        pairs = pairs.select(
-            *key, *group, site_ref,
-            haversine_km(F.col("lat"), F.col("lon"), F.col("s_lat"), F.col("s_lon")).alias("distance_km"),
-            F.sqrt(F.pow(F.col("_px") - F.col("_sx"), 2) + F.pow(F.col("_py") - F.col("_sy"), 2)
-                   + F.pow(F.col("_pz") - F.col("_sz"), 2)).alias("_chord"))
-        best = pairs.groupBy(*key, *group).agg(
-            F.min_by(F.struct("distance_km", site_ref, "_chord"), F.struct("distance_km", site_ref)).alias("_b"))
-        best = best.select(*key, *group, F.col(f"_b.{site_ref}").alias(site_ref),
-                           F.col("_b.distance_km").alias("distance_km"), F.col("_b._chord").alias("_chord"))
+        pairs = _pairs(todo, s_all, size, group, explode_sites=n_sites <= n_todo, rows=27 * min(n_sites, n_todo))
+        distance = haversine_km(F.col("lat"), F.col("lon"), F.col("s_lat"), F.col("s_lon"))
+        if not last:
+            chord = sum(F.pow(F.col(f"_p{a}") - F.col(f"_s{a}"), 2) for a in "xyz")
+            pairs = pairs.where(chord <= F.lit(size * size))
+        elif max_km is not None:
+            pairs = pairs.where(distance <= F.lit(max_km))
+        best = (pairs.select(*key, *group, F.struct(distance.alias("distance_km"), F.col(site_ref)).alias("_b"))
+                .groupBy(*key, *group).agg(F.min("_b").alias("_b"))
+                .select(*key, *group, F.col(f"_b.{site_ref}").alias(site_ref), F.col("_b.distance_km").alias("distance_km")))
         if last:
-            ok = best if max_km is None else best.where(F.col("distance_km") <= F.lit(max_km))
-            settled.append(ok.drop("_chord"))
+            settled.append(best)
             break
-        best = best.checkpoint(eager=True)
-        done = best.where(F.col("_chord") <= F.lit(size)).drop("_chord")
+        done = best.checkpoint(eager=True)
         settled.append(done)
-        todo = todo.join(done.select(*key, *group), key + group, "left_anti").checkpoint(eager=True)
+        todo = todo.join(_for_join(done.select(*key, *group), n_todo), key + group, "left_anti").checkpoint(eager=True)
         n_todo = todo.count()
         if n_todo == 0:
             break

@@ -80,3 +80,17 @@ def test_nearest_with_fewer_points_than_sites(spark, layout):
     got = {r["pid"]: r["sid"] for r in SP.nearest(few, s, ["pid"], [], "sid", None, levels=(2.0,)).collect()}
     for pid, lat, lon in pts[1:4]:
         assert got[pid] == min((_hav(lat, lon, a, b), sid) for sid, a, b in sites)[1]
+
+
+def test_nearest_among_dense_sites_meets_few_of_them(spark, monkeypatch):
+    rng = random.Random(5)
+    # Made-up sites for the test: 20,000 in a town, some more in the country around it.
+    sites = [(f"s{i:05d}", 40 + rng.uniform(0, 0.05), -83 + rng.uniform(0, 0.05)) for i in range(20000)]
+    sites += [(f"t{i:05d}", 40 + rng.uniform(-1, 1), -83 + rng.uniform(-1, 1)) for i in range(100)]
+    points = [(i, 40 + rng.uniform(0, 0.05), -83 + rng.uniform(0, 0.05)) for i in range(300)] + [(999, 40.5, -82.5)]
+    met, pairs = [], SP._pairs
+    monkeypatch.setattr(SP, "_pairs", lambda *a, **k: met.append(pairs(*a, **k)) or met[-1])
+    found = SP.nearest(spark.createDataFrame(points, "pid int, lat double, lon double"),
+                       spark.createDataFrame(sites, "sid string, s_lat double, s_lon double"), ["pid"], [], "sid", None)
+    assert {r["pid"]: r["sid"] for r in found.collect()} == {i: min((_hav(a, b, c, d), sid) for sid, c, d in sites)[1] for i, a, b in points}
+    assert met[0].count() < 100 * len(points)

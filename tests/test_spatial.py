@@ -7,6 +7,7 @@ import pytest
 
 from cellplan.functions.geo import EARTH_RADIUS_KM
 from cellplan.operators import spatial as SP
+from cellplan.plans.features import nearest_site_distance
 
 
 def _hav(a, b, c, d):
@@ -94,3 +95,18 @@ def test_nearest_among_dense_sites_meets_few_of_them(spark, monkeypatch):
                        spark.createDataFrame(sites, "sid string, s_lat double, s_lon double"), ["pid"], [], "sid", None)
     assert {r["pid"]: r["sid"] for r in found.collect()} == {i: min((_hav(a, b, c, d), sid) for sid, c, d in sites)[1] for i, a, b in points}
     assert met[0].count() < 100 * len(points)
+
+
+@pytest.fixture
+def pairs_met(monkeypatch):
+    met, pairs = [], SP._pairs
+    monkeypatch.setattr(SP, "_pairs", lambda *a, **k: met.append(pairs(*a, **k)) or met[-1])
+    return met
+
+
+def test_cells_meet_few_of_many_sites(spark, pairs_met):
+    grid = spark.range(200).selectExpr("concat('c', id) AS cell_id", "40 + rand(1) / 20 AS center_lat", "-83 + rand(2) / 20 AS center_lon")
+    roads = spark.range(20000).selectExpr("id AS point_id", "'road' AS kind", "40 + rand(3) / 20 AS latitude", "-83 + rand(4) / 20 AS longitude")
+    towers = spark.createDataFrame([("t", 40.0, -83.0)], "tower_id string, s_lat double, s_lon double")
+    assert nearest_site_distance(grid, towers, roads).where("dist_nearest_road_km < 1 AND dist_nearest_tower_km IS NOT NULL").count() == 200
+    assert pairs_met[0].count() < 100 * 200

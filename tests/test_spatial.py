@@ -110,3 +110,11 @@ def test_cells_meet_few_of_many_sites(spark, pairs_met):
     towers = spark.createDataFrame([("t", 40.0, -83.0)], "tower_id string, s_lat double, s_lon double")
     assert nearest_site_distance(grid, towers, roads).where("dist_nearest_road_km < 1 AND dist_nearest_tower_km IS NOT NULL").count() == 200
     assert pairs_met[0].count() < 100 * 200
+
+
+def test_points_meet_few_of_many_cells(spark, pairs_met):
+    box = spark.createDataFrame([("m", 39.0, 41.0, -84.0, -82.0)], BOX)
+    grid = spark.range(20000).selectExpr("'m' AS market_id", "concat('c', id) AS cell_id", "40 + rand(3) / 20 AS center_lat", "-83 + rand(4) / 20 AS center_lon")
+    points = spark.range(200).selectExpr("id AS point_id", "40 + rand(1) / 20 AS latitude", "-83 + rand(2) / 20 AS longitude")
+    assert SP.assign_cells(points, grid, box).where("distance_km < 1").count() == 200
+    assert pairs_met[0].count() < 100 * 200

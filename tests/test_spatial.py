@@ -7,7 +7,7 @@ import pytest
 
 from cellplan.functions.geo import EARTH_RADIUS_KM
 from cellplan.operators import spatial as SP
-from cellplan.plans.features import nearest_site_distance
+from cellplan.plans.features import nearest_site_distance, terrain_features
 
 
 def _hav(a, b, c, d):
@@ -118,3 +118,14 @@ def test_points_meet_few_of_many_cells(spark, pairs_met):
     points = spark.range(200).selectExpr("id AS point_id", "40 + rand(1) / 20 AS latitude", "-83 + rand(2) / 20 AS longitude")
     assert SP.assign_cells(points, grid, box).where("distance_km < 1").count() == 200
     assert pairs_met[0].count() < 100 * 200
+
+
+def test_samples_of_dense_cells_keep_their_medians(spark, pairs_met):
+    box = spark.createDataFrame([("m", 39.0, 41.0, -84.0, -82.0)], BOX)
+    grid = spark.range(10000).selectExpr("'m' AS market_id", "concat('c', id) AS cell_id", "40 + id % 100 / 2000 AS center_lat", "-83 + id div 100 / 2000 AS center_lon")
+    samples = grid.selectExpr("cell_id AS of_cell", "center_lat + 0.0001 AS latitude", "center_lon AS longitude", "explode(array(1D, 2D, 9D)) AS elevation_m").selectExpr(
+        "concat(of_cell, '-', elevation_m) AS sample_id", "*", "1D AS slope_deg", "1D AS clutter_index").where("of_cell LIKE 'c1%'")
+    cells = SP.assign_cells(samples, grid, box, key="sample_id").join(samples, "sample_id")
+    assert cells.where("cell_id != of_cell").count() == 0
+    assert terrain_features(cells).where("terrain_elevation_m = 2").count() == samples.count() // 3
+    assert pairs_met[0].count() < 100 * samples.count()

@@ -12,6 +12,10 @@ how densely the sites lie, so a point meets a few of them however many there are
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +28,11 @@ SMALLEST_TILE = -10
 FEW_SITES = 3
 #: Rows that are sent to every task for a join. Spark would go by the size of files, which says little once rows are repeated.
 MOST_SENT = 100_000
+CUBE = ["_kx", "_ky", "_kz"]
+#: Distances that a task holds at a time when it takes points and the sites around them together.
+MOST_HELD = 2_000_000
+#: Smaller cubes would take more time to hand out than to sum up.
+LEAST_CUBE_KM = 8.0
 
 
 def xyz(lat: Column, lon: Column) -> list[Column]:
@@ -38,11 +47,11 @@ def _with_xyz(df: DataFrame, lat: str, lon: str, prefix: str) -> DataFrame:
     return df.withColumns({f"{prefix}x": x, f"{prefix}y": y, f"{prefix}z": z})
 
 
-def _cube(prefix: str, size: float) -> list[Column]:
+def _cube(prefix: str, size: float | Column) -> list[Column]:
     return [F.floor(F.col(f"{prefix}{a}") / F.lit(size)).alias(f"_k{a}") for a in "xyz"]
 
 
-def _neighbour_keys(df: DataFrame, prefix: str, size: float) -> DataFrame:
+def _neighbour_keys(df: DataFrame, prefix: str, size: float | Column) -> DataFrame:
     """One row per neighbouring cube (up to 27 per input row); cubes that the sphere's surface misses hold nothing and are left out."""
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz"))
                         for dx, dy, dz in NEIGHBOURS])
@@ -94,6 +103,67 @@ def within_radius(points: DataFrame, sites: DataFrame, radius_km: float, group:
         "_kx", "_ky", "_kz", "_px", "_py", "_pz", "_sx", "_sy", "_sz")
 
 
+def summed_up(points: DataFrame, sites: DataFrame, size: float | Column, group: list[str],
+              summary: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+    """``summary`` of the points of each cube and the sites of that cube and its neighbours, which hold all within ``size`` km.
+
+    Pairs are only made inside ``summary``, so none are sorted, spilled or sent. ``size`` may be a column of ``group``.
+    """
+    checkpoint_dir(points.sparkSession)
+    keys = [*group, *CUBE]
+    # Checkpoints spare the planner from tracing each cube number back through all that led to the positions.
+    p = _with_xyz(points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()), "lat", "lon", "_p")
+    p = p.select("*", *_cube("_p", size)).checkpoint(eager=True)
+    s = _neighbour_keys(_with_xyz(sites, "s_lat", "s_lon", "_s").checkpoint(eager=True), "_s", size)
+    # The cubes that hold points are as many as the area has room for, however many points there are.
+    s = s.join(F.broadcast(p.select(*keys).distinct()), keys, "left_semi")
+    return p.groupBy(*keys).cogroup(s.groupBy(*keys)).applyInArrow(summary, schema)
+
+
+def great_circle(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.ndarray) -> np.ndarray:
+    """The distance of :func:`haversine_km` for arrays."""
+    p1, p2, turn = np.radians(lat1), np.radians(lat2), np.radians(lon2 - lon1)
+    a = np.sin(np.radians(lat2 - lat1) / 2) ** 2 + np.cos(p1) * np.cos(p2) * np.sin(turn / 2) ** 2
+    return 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(1.0, np.sqrt(a)))
+
+
+def near_each_other(points: pa.Table, sites: pa.Table, radius_km: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """For some points at a time, which sites lie within the site's ``radius_km`` of each (great circle, inclusive)."""
+    p, s = (np.column_stack([t[f"_{side}{a}"].to_numpy() for a in "xyz"]) for t, side in ((points, "p"), (sites, "s")))
+    middle = p.mean(axis=0)  # small coordinates keep the squares exact
+    p, s = p - middle, s - middle
+    chord = 2 * EARTH_RADIUS_KM * np.sin(np.minimum(radius_km / (2 * EARTH_RADIUS_KM), np.pi / 2))
+    at = [t[c].to_numpy() for t, c in ((points, "lat"), (points, "lon"), (sites, "s_lat"), (sites, "s_lon"))]
+    step = max(1, MOST_HELD // len(s))
+    for first in range(0, len(p), step):
+        some = slice(first, first + step)
+        beyond = (p[some] ** 2).sum(axis=1)[:, None] + (s ** 2).sum(axis=1) - 2 * p[some] @ s.T - chord ** 2
+        near = beyond <= 0
+        i, j = np.nonzero(np.abs(beyond) < 1e-8 * np.maximum(1.0, chord))
+        near[i, j] = great_circle(at[0][some][i], at[1][some][i], at[2][j], at[3][j]) <= radius_km[j]
+        yield some, near
+
+
+def totals_within(points: DataFrame, sites: DataFrame, key: str, site_key: str, measures: list[str], radius_km: float) -> DataFrame:
+    """(key, measures): per point, the sums over all sites within ``radius_km`` (great circle, inclusive), if there are any.
+
+    A site at several positions has a row for each and counts once.
+    """
+    def totals(some_points: pa.Table, some_sites: pa.Table) -> pa.Table:
+        sums = np.zeros((len(some_points), len(measures)))
+        if len(some_points) and len(some_sites):
+            some_sites = some_sites.sort_by(site_key)
+            names = some_sites[site_key].combine_chunks().dictionary_encode().indices.to_numpy()
+            starts = np.flatnonzero(np.diff(names, prepend=-1))
+            values = np.column_stack([some_sites[m].to_numpy() for m in measures])[starts]
+            for some, near in near_each_other(some_points, some_sites, np.full(len(some_sites), radius_km)):
+                sums[some] = (near if len(starts) == len(names) else np.logical_or.reduceat(near, starts, axis=1)) @ values
+        return pa.table({key: some_points[key], **{m: sums[:, i] for i, m in enumerate(measures)}})
+
+    typed = f"{key} {points.schema[key].dataType.simpleString()}, " + ", ".join(f"{m} double" for m in measures)
+    return summed_up(points.select(key, "lat", "lon"), sites.select(site_key, "s_lat", "s_lon", *measures), max(radius_km, LEAST_CUBE_KM), [], totals, typed)
+
+
 def _first_size(sites: DataFrame, n_sites: int, group: list[str], largest: float) -> float:
     """The largest cube, halving from ``largest``, at which cubes with sites hold few of them."""
     sizes = [largest / 2 ** k for k in range(12)]

@@ -78,19 +78,16 @@ def tower_distance(grid: DataFrame, towers: DataFrame, max_km: float = 50.0) ->
 def radius_site_count(grid: DataFrame, towers: DataFrame, points: DataFrame, radius_km: float = 5.0) -> DataFrame:
     """Per cell, distinct towers and distinct competitor positions within radius_km (inclusive)."""
     comp = (point_sites(points).where(F.col("family") == "competitor").select("s_lat", "s_lon").distinct()
-            .select(F.lit("competitor").alias("family"),
-                    F.concat_ws(",", F.col("s_lat").cast("string"), F.col("s_lon").cast("string")).alias("site_ref"),
-                    "s_lat", "s_lon"))
-    sites = towers.select(F.lit("tower").alias("family"), F.col("tower_id").alias("site_ref"), "s_lat", "s_lon") \
-        .unionByName(comp)
-    cells = grid.select("cell_id", F.col("center_lat").alias("lat"), F.col("center_lon").alias("lon"))
-    pairs = SP.within_radius(cells, sites, radius_km)
-    counts = pairs.groupBy("cell_id").agg(
-        F.countDistinct(F.when(F.col("family") == "tower", F.col("site_ref"))).alias("_t"),
-        F.countDistinct(F.when(F.col("family") == "competitor", F.col("site_ref"))).alias("_c"))
+            .select(F.concat_ws(",", F.lit("competitor"), F.col("s_lat").cast("string"), F.col("s_lon").cast("string")).alias("site_ref"),
+                    "s_lat", "s_lon", F.lit(0.0).alias("_t"), F.lit(1.0).alias("_c")))
+    sites = (towers.where(F.col("tower_id").isNotNull())
+             .select(F.concat_ws(",", F.lit("tower"), "tower_id").alias("site_ref"), "s_lat", "s_lon", F.lit(1.0).alias("_t"), F.lit(0.0).alias("_c"))
+             .unionByName(comp))
+    cells = grid.select("cell_id", F.col("center_lat").alias("lat"), F.col("center_lon").alias("lon")).distinct()
+    counts = SP.totals_within(cells, sites, "cell_id", "site_ref", ["_t", "_c"], radius_km)
     return grid.select("cell_id").join(counts, "cell_id", "left").select(
-        "cell_id", F.coalesce(F.col("_t"), F.lit(0)).cast("double").alias("tower_density_5km"),
-        F.coalesce(F.col("_c"), F.lit(0)).cast("double").alias("competitor_density_5km"))
+        "cell_id", F.coalesce(F.col("_t"), F.lit(0.0)).alias("tower_density_5km"),
+        F.coalesce(F.col("_c"), F.lit(0.0)).alias("competitor_density_5km"))
 
 
 def area_density(grid: DataFrame, assigned_points: DataFrame, current_accounts: DataFrame) -> DataFrame:

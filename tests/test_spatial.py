@@ -7,7 +7,7 @@ import pytest
 
 from cellplan.functions.geo import EARTH_RADIUS_KM
 from cellplan.operators import spatial as SP
-from cellplan.plans.features import nearest_site_distance, terrain_features
+from cellplan.plans.features import nearest_site_distance, radius_site_count, terrain_features
 
 
 def _hav(a, b, c, d):
@@ -129,3 +129,29 @@ def test_samples_of_dense_cells_keep_their_medians(spark, pairs_met):
     assert cells.where("cell_id != of_cell").count() == 0
     assert terrain_features(cells).where("terrain_elevation_m = 2").count() == samples.count() // 3
     assert pairs_met[0].count() < 100 * samples.count()
+
+
+def test_totals_count_a_site_with_several_positions_once(spark, layout):
+    p, s, pts, sites = layout
+    for letters in (4, 3):  # with three letters of its name, a site has up to ten positions
+        named = s.selectExpr(f"substring(sid, 1, {letters}) AS name", "s_lat", "s_lon", "1.0D AS n")
+        got = {r["pid"]: r["n"] for r in SP.totals_within(p, named, "pid", "name", ["n"], 20.0).collect()}
+        for pid, lat, lon in pts:
+            assert got.get(pid, 0.0) == len({sid[:letters] for sid, a, b in sites if _hav(lat, lon, a, b) <= 20.0})
+
+
+def _pairs_of_rows(df) -> bool:
+    """Whether the plan joins points with sites row by row before it sums them up."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return "ASIN" in plan.upper()
+
+
+def test_site_counts_make_no_rows_for_pairs(spark):
+    # Made-up cells and towers for the test.
+    grid = spark.createDataFrame([("a", 40.0, -83.0), ("b", 41.0, -83.0)], "cell_id string, center_lat double, center_lon double")
+    towers = spark.createDataFrame([("t1", 40.0, -83.0), ("t1", 40.01, -83.0), ("t2", 40.0, -83.01)], "tower_id string, s_lat double, s_lon double")
+    points = spark.createDataFrame([(1, "competitor_site", 40.0, -83.0), (2, "competitor_site", 40.0, -83.0)],
+                                   "point_id long, kind string, latitude double, longitude double")
+    got = radius_site_count(grid, towers, points)
+    assert sorted(map(tuple, got.collect())) == [("a", 2.0, 1.0), ("b", 0.0, 0.0)]
+    assert not _pairs_of_rows(got)

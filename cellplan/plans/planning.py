@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellplan.functions.propagation import path_loss_db, reach_km
+from cellplan.functions.propagation import loss_at_one_km, loss_per_decade, path_loss_db, reach_km
 from cellplan.operators import spatial as SP
 from cellplan.operators.ranking import running_totals
 from cellplan.plans.build_list import SCENARIO_CTES_SQL, viable_builds
 from cellplan.plans.config import DEFAULTS
 from cellplan.plans.features import active_towers, great_circle_sql, tower_distance
 from cellplan.plans.ingest import INVENTORY_VALIDATED_SQL, inventory_current
+from cellplan.session import checkpoint_dir
 from cellplan.sources.ingest import normalized_kind
 from cellplan.sources.tables import read_table
 
 NEW_TOWER_MHZ, NEW_TOWER_HEIGHT_M, NEW_TOWER_POWER_DBM = 700.0, 30.0, 18.0
 EDGE_DBM, NOISE_DBM = -110.0, -120.0
 LEAST_KM = 0.1
+REACHES_KM = (8.0, 16.0, 32.0)
 
 
 def _cells_with_tier(grid: DataFrame, markets: DataFrame) -> DataFrame:
@@ -60,25 +64,69 @@ def run_simulation_features(spark: SparkSession, root: str) -> DataFrame:
                                active_towers(inventory_current(spark, root)), read_table(spark, root, "geo_points"))
 
 
+def _strongest(cells: pa.Table, sectors: pa.Table) -> pa.Table:
+    """Per cell with sectors within their ``reach_km``, the strongest one, its signal and the number of those that serve it."""
+    found = {"cell_id": [], "sector_id": [], "dbm": [], "serving": []}
+    if len(cells) and len(sectors):
+        sectors = sectors.sort_by("sector_id")  # the smallest id comes first among equal signals
+        lat, lon, s_lat, s_lon, at_one_km, slope, azimuth = (t[c].to_numpy() for t, c in (
+            (cells, "lat"), (cells, "lon"), *((sectors, c) for c in ("s_lat", "s_lon", "at_one_km", "slope", "azimuth_deg"))))
+        for some, near in SP.near_each_other(cells, sectors, sectors["reach_km"].to_numpy()):
+            i, j = np.nonzero(near)
+            if not len(i):
+                continue
+            p1, p2, turn = np.radians(s_lat[j]), np.radians(lat[some][i]), np.radians(lon[some][i] - s_lon[j])
+            km = SP.great_circle(s_lat[j], s_lon[j], lat[some][i], lon[some][i])
+            bearing = np.degrees(np.arctan2(np.sin(turn) * np.cos(p2), np.cos(p1) * np.sin(p2) - np.sin(p1) * np.cos(p2) * np.cos(turn)))
+            off_axis = np.abs((bearing - azimuth[j] + 180) % 360 - 180)
+            side_loss = np.nan_to_num(np.minimum(12 * (off_axis / 65) ** 2, 20))  # none without an azimuth
+            dbm = at_one_km[j] - slope[j] * np.log10(np.maximum(km, LEAST_KM)) - side_loss
+            starts = np.flatnonzero(np.diff(i, prepend=-1))
+            most = np.maximum.reduceat(dbm, starts)
+            equal = np.flatnonzero(dbm == np.repeat(most, np.diff(starts, append=len(i))))
+            first = equal[np.flatnonzero(np.diff(i[equal], prepend=-1))]
+            found["cell_id"] += cells["cell_id"].take(some.start + i[starts]).to_pylist()
+            found["sector_id"] += sectors["sector_id"].take(j[first]).to_pylist()
+            found["dbm"] += most.tolist()
+            found["serving"] += np.add.reduceat((dbm >= EDGE_DBM).astype(int), starts).tolist()
+    return pa.table(found, pa.schema([("cell_id", pa.string()), ("sector_id", pa.string()), ("dbm", pa.float64()), ("serving", pa.int64())]))
+
+
 def coverage_prediction(grid: DataFrame, markets: DataFrame, inventory: DataFrame, max_km: float = 50.0) -> DataFrame:
-    """Per cell, the sector with the strongest predicted signal, that signal, and how many sectors reach the cell."""
-    height = F.when(F.col("antenna_height_m") > 0, F.col("antenna_height_m")).otherwise(30.0)
-    sectors = inventory.where(F.lower(F.trim("status")) == "active").select(
-        "sector_id", F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lon"),
-        F.expr("try_cast(spectrum_band AS DOUBLE)").alias("mhz"), height.alias("height"),
-        (F.coalesce("transmit_power_dbm", F.lit(46.0)) - 28).alias("power"), "azimuth_deg").where(F.col("mhz").isNotNull())
-    cells = _cells_with_tier(grid, markets)
-    pairs = SP.within_radius(cells.select("cell_id", "density_tier", "lat", "lon"), sectors, max_km)
-    p1, p2, turn = F.radians("s_lat"), F.radians("lat"), F.radians(F.col("lon") - F.col("s_lon"))
-    bearing = F.degrees(F.atan2(F.sin(turn) * F.cos(p2), F.cos(p1) * F.sin(p2) - F.sin(p1) * F.cos(p2) * F.cos(turn)))
-    off_axis = F.abs(F.pmod(bearing - F.col("azimuth_deg") + 180, F.lit(360.0)) - 180)
-    side_loss = F.coalesce(F.least(F.lit(12.0) * F.pow(off_axis / 65, F.lit(2.0)), F.lit(20.0)), F.lit(0.0))
-    side_loss = F.when(F.col("azimuth_deg").isNull(), 0.0).otherwise(side_loss)
-    loss = path_loss_db(F.col("mhz"), F.col("height"), F.col("density_tier"), F.greatest("distance_km", F.lit(LEAST_KM)))
-    signals = pairs.select("cell_id", "sector_id", (F.col("power") - loss - side_loss).alias("dbm"))
-    best = signals.groupBy("cell_id").agg(F.min(F.struct((-F.col("dbm")).alias("down"), "sector_id")).alias("best"),
-                                          F.count_if(F.col("dbm") >= EDGE_DBM).alias("serving"))
-    return cells.select("cell_id", "market_id").join(best, "cell_id", "left").select(
+    """Per cell, the sector with the strongest predicted signal, that signal, and how many sectors reach the cell.
+
+    A sector serves no cell beyond the distance at which its path loss alone takes the signal below the edge. So cells
+    meet the sectors within that distance first, and only cells that none of these serves meet all within ``max_km``.
+    """
+    checkpoint_dir(grid.sparkSession)
+    mhz, height = F.expr("try_cast(spectrum_band AS DOUBLE)"), F.when(F.col("antenna_height_m") > 0, F.col("antenna_height_m")).otherwise(30.0)
+    power = F.coalesce("transmit_power_dbm", F.lit(46.0)) - 28
+    tiers = F.explode(F.array(F.lit("urban"), F.lit("suburban"), F.lit("rural")))
+    sectors = inventory.where((F.lower(F.trim("status")) == "active") & (mhz > 0)).select(
+        "sector_id", F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lon"), mhz.alias("mhz"), height.alias("height"),
+        power.alias("power"), F.col("azimuth_deg").cast("double").alias("azimuth_deg"), tiers.alias("tier"))
+    sectors = sectors.select("sector_id", "s_lat", "s_lon", "azimuth_deg", "tier", loss_per_decade(F.col("height")).alias("slope"),
+                             (F.col("power") - loss_at_one_km(F.col("mhz"), F.col("height"), F.col("tier"))).alias("at_one_km"))
+    farthest = F.pow(F.lit(10.0), (F.col("at_one_km") - EDGE_DBM) / F.col("slope")) * 1.001
+    sectors = sectors.withColumn("reach_km", F.when(F.col("slope") > 0, F.least(farthest, F.lit(max_km))).otherwise(max_km))
+    # Cubes come in a few sizes; each sector goes by the first that its reach fits into.
+    sizes = [*(s for s in REACHES_KM if s < max_km), max_km]
+    fits = F.coalesce(*[F.when(F.col("reach_km") <= s, F.lit(s)) for s in sizes])
+    all_cells = _cells_with_tier(grid, markets)
+    cells = all_cells.select("cell_id", "lat", "lon", F.when(F.col("density_tier").isin("suburban", "rural"), F.col("density_tier"))
+                             .otherwise("urban").alias("tier")).distinct()
+
+    def strongest(some_cells: DataFrame, some_sectors: DataFrame) -> DataFrame:
+        return SP.summed_up(some_cells, some_sectors, F.col("size"), ["tier", "size"], _strongest,
+                            "cell_id string, sector_id string, dbm double, serving long")
+
+    reached = strongest(cells.withColumn("size", F.explode(F.array(*[F.lit(s) for s in sizes]))), sectors.withColumn("size", fits))
+    reached = reached.where(F.col("serving") > 0).checkpoint(eager=True)
+    rest = strongest(cells.join(reached.select("cell_id"), "cell_id", "left_anti").withColumn("size", F.lit(max_km)),
+                     sectors.withColumns({"size": F.lit(max_km), "reach_km": F.lit(max_km)}))
+    best = reached.unionByName(rest).groupBy("cell_id").agg(
+        F.min(F.struct((-F.col("dbm")).alias("down"), "sector_id")).alias("best"), F.sum("serving").alias("serving"))
+    return all_cells.select("cell_id", "market_id").join(best, "cell_id", "left").select(
         "cell_id", "market_id", F.col("best.sector_id").alias("best_sector_id"), (-F.col("best.down")).alias("predicted_rsrp_dbm"),
         F.coalesce("serving", F.lit(0)).cast("long").alias("serving_sectors"))
 

@@ -21,6 +21,21 @@ def test_predicted_coverage_matches_sql(spark, small_root):
     assert_same_rows(planning.run_coverage_prediction(spark, small_root), duckdb_frame(small_root, planning.COVERAGE_PREDICTION_SQL), abs_tol=1e-7)
 
 
+GRID = "cell_id string, market_id string, center_lat double, center_lon double"
+MARKETS = "market_id string, density_tier string"
+
+
+def test_coverage_is_summed_up_without_rows_for_pairs(spark):
+    # Made-up cells and sectors for the test: served by two equal ones, in range of them only, and out of range.
+    grid = spark.createDataFrame([("a", "m", 40.0, -83.0), ("b", "m", 40.3, -83.0), ("c", "m", 42.0, -83.0)], GRID)
+    sectors = spark.createDataFrame([(i, "Active ", 40.001, -83.0, "700", 30.0, 46.0, None) for i in ("s2", "s1")],
+                                    "sector_id string, status string, latitude double, longitude double, spectrum_band string, "
+                                    "antenna_height_m double, transmit_power_dbm double, azimuth_deg double")
+    got = planning.coverage_prediction(grid, spark.createDataFrame([("m", "urban")], MARKETS), sectors)
+    assert sorted((r["cell_id"], r["best_sector_id"], r["serving_sectors"]) for r in got.collect()) == [("a", "s1", 2), ("b", "s1", 0), ("c", None, 0)]
+    assert "ASIN" not in got._jdf.queryExecution().optimizedPlan().toString().upper()
+
+
 BUILDS = "cell_id string, market_id string, intervention_type int, capex_usd double, predicted_annual_revenue_uplift_usd double"
 
 

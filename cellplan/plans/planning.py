@@ -43,12 +43,13 @@ def simulation_features(grid: DataFrame, markets: DataFrame, towers: DataFrame,
               .groupBy(F.col("latitude").alias("lat"), F.col("longitude").alias("lon")).agg(F.sum("weight").alias("weight")))
     served = SP.nearest(people, towers.withColumnRenamed("tower_id", "site_ref"), ["lat", "lon"], [], "site_ref", max(radii, default=1.0))
     people = people.join(served.select("lat", "lon", "distance_km"), ["lat", "lon"], "left").select(
-        F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"), "weight", F.col("distance_km").alias("tower_km"))
+        F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"), F.coalesce("weight", F.lit(0.0)).alias("weight"),
+        F.concat_ws(",", "lat", "lon").alias("place"), F.col("distance_km").alias("tower_km"))
     reached = None
     for radius in radii:
         alone = people.where(F.col("tower_km").isNull() | (F.col("tower_km") > radius)).drop("tower_km")
-        pairs = SP.within_radius(cells.where(F.col("sim_coverage_radius_km") == radius).select("cell_id", "lat", "lon"), alone, radius)
-        part = pairs.groupBy("cell_id").agg(F.sum("weight").alias("people"))
+        part = SP.totals_within(cells.where(F.col("sim_coverage_radius_km") == radius), alone, "cell_id", "place", ["weight"], radius)
+        part = part.groupBy("cell_id").agg(F.sum("weight").alias("people"))
         reached = part if reached is None else reached.unionByName(part)
     out = cells.join(tower_distance(grid, towers), "cell_id", "left")
     out = out.join(reached, "cell_id", "left") if reached is not None else out.withColumn("people", F.lit(0.0))

@@ -36,6 +36,17 @@ def test_coverage_is_summed_up_without_rows_for_pairs(spark):
     assert "ASIN" not in got._jdf.queryExecution().optimizedPlan().toString().upper()
 
 
+def test_people_in_reach_are_summed_up_without_rows_for_pairs(spark):
+    # Made-up cells and people for the test.
+    grid = spark.createDataFrame([("a", "m", 40.0, -83.0), ("b", "m", 41.0, -83.0)], GRID)
+    people = spark.createDataFrame([(1, "population", 40.0, -83.0, 5.0), (2, "population", 40.001, -83.0, None), (3, "population", 40.002, -83.0, 2.0)],
+                                   "point_id long, kind string, latitude double, longitude double, weight double")
+    towers = spark.createDataFrame([], "tower_id string, s_lat double, s_lon double")
+    got = planning.simulation_features(grid, spark.createDataFrame([("m", "urban")], MARKETS), towers, people)
+    assert sorted((r["cell_id"], r["sim_pop_reach"]) for r in got.collect()) == [("a", 7.0), ("b", 0.0)]
+    assert "FlatMapCoGroupsInArrow" in got._jdf.queryExecution().optimizedPlan().toString()
+
+
 BUILDS = "cell_id string, market_id string, intervention_type int, capex_usd double, predicted_annual_revenue_uplift_usd double"
 
 

@@ -119,6 +119,23 @@ def test_rf_window_worked_example(spark):
     assert r["dropped_call_rate"] == pytest.approx(0.04)
 
 
+def test_windows_with_the_same_samples_are_computed_once(spark):
+    at = [dt.datetime(2025, 3, 28, 23, 57)] + [dt.datetime(2025, 3, 29, h, m, 30) for h, m in ((0, 0), (0, 2), (0, 2), (0, 20), (0, 58), (1, 3), (1, 4), (3, 59))]
+    df = spark.createDataFrame([(f"s{i % 2}", f"c{i}", t, -90.0 - i, 1.0 * i, 2.0, 3.0 + i, i % 3 == 0, 5, i) for i, t in enumerate(at * 3)],
+                               "sector_id string, cell_id string, event_ts timestamp, rsrp_dbm double, sinr_db double, cqi double, "
+                               "throughput_mbps double, is_peak_hour boolean, call_attempts long, dropped_calls long")
+    shared = K.sliding_kpis(df)
+    single = K.kpis(df, [K.sliding_windows(df).alias("w"), F.col("sector_id")], with_cell=True).withColumn("window_start", F.col("w.start"))
+    assert sorted(map(str, shared.collect())) == sorted(map(str, single.select(*shared.columns).collect()))
+
+    # Quantile buffers of single windows are far larger than the samples, so only samples are sent to other tasks.
+    def sends_buffers(out) -> bool:
+        lines = out._jdf.queryExecution().executedPlan().toString().split("\n")
+        return any("Exchange" in line and "partial_percentile" in below for line, below in zip(lines, lines[1:]))
+
+    assert sends_buffers(single) and not sends_buffers(shared)
+
+
 def test_metrics_worked_example(spark):
     df = spark.createDataFrame([(0, 0.1), (0, 0.4), (1, 0.35), (1, 0.8)], "label long, score double")
     rank = ME.ranking_metrics(df).first()

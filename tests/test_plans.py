@@ -46,6 +46,11 @@ def test_no_python_outside_attributions(spark, small_root):
         assert not any(node in plan for node in PYTHON_NODES)
 
 
+def test_messages_are_sorted_once(spark, small_root):
+    plan = telemetry.run_telemetry_parse(spark, small_root)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [message_id") == 1
+
+
 def test_exact_quantiles_aggregate_partially(spark, small_root):
     plan = _plan(telemetry.run_rf_signal_quantiles(spark, small_root))
     assert "partial_percentile" in plan and "collect_list" not in plan

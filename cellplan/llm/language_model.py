@@ -10,6 +10,7 @@ training texts have it; what belongs to single words is joined to the chunk's wo
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,15 +24,17 @@ from cellplan.llm.texts import TOKENS, mix, slices, word_hashes
 
 #: Characters of text whose distinct words and word pairs are looked up together.
 CHUNK_CHARS = 16_000_000
-#: Word pairs are dealt to at least so many buckets, each of about so many pairs at most.
-BUCKETS, BUCKET_PAIRS = 256, 2_000_000
+#: Word pairs are dealt to a square of at least so many buckets, each of about so many pairs at most.
+BUCKETS, BUCKET_PAIRS = 16, 1_000_000
 STRENGTH = 1.0
 #: Customers that are seated one by one; the tables that later ones open follow the Poisson limit.
 ONE_BY_ONE = 30
 _ROWS = 512
+_SENT = pa.schema([("bucket", pa.int64()), ("chunk", pa.int64()), ("words", pa.binary()), ("ends", pa.binary()), ("counts", pa.binary())])
+_CODEC = pa.Codec("zstd")
 _CHUNK = "chunk long, docs array<long>, training array<boolean>, sizes array<long>, places binary, words array<long>, counts array<long>"
 _SETTLED = ("chunk long, bucket long, totals binary, once long, twice long, single array<long>, opened array<long>, served array<long>, "
-            "words array<long>, pairs binary")
+            "moves array<boolean>, words array<long>, pairs binary")
 
 
 def seat(customers: np.ndarray, pull: np.ndarray, discount: float, seeds: np.ndarray) -> np.ndarray:
@@ -57,7 +60,16 @@ def _lowered(texts: list[str | None]) -> list[str]:
 
 
 def _packed(values: np.ndarray, kind=np.uint32) -> bytes:
-    return values.astype(kind).tobytes()
+    """Numbers compressed byte by byte: first the lowest byte of each, then the next, as the higher ones are mostly equal."""
+    planes = values.astype(kind).view(np.uint8).reshape(len(values), -1).T if len(values) else values.astype(np.uint8)
+    return planes.size.to_bytes(8, "little") + _CODEC.compress(planes.tobytes(), asbytes=True)
+
+
+def _unpacked(data: bytes, kind=np.uint32) -> np.ndarray:
+    size = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(_CODEC.decompress(data[8:], size, asbytes=True), np.uint8) if size else np.empty(0, np.uint8)
+    width = np.dtype(kind).itemsize
+    return np.ascontiguousarray(planes.reshape(width, size // width).T).view(kind).ravel()
 
 
 def _one_list(values: np.ndarray | list, kind: pa.DataType) -> pa.Array:
@@ -65,9 +77,16 @@ def _one_list(values: np.ndarray | list, kind: pa.DataType) -> pa.Array:
 
 
 def _chunk(number: int, docs: list[tuple], hashes: list[np.ndarray]) -> pa.RecordBatch:
-    """Documents (id, training, size) and their words, as places in the list of distinct ones; word 0 is the end of a text."""
+    """Documents (id, training, size) and their words, as places in the list of distinct ones; word 0 is the end of a text.
+
+    Frequent words come first, so that most places are small numbers.
+    """
     sizes, training = np.array([d[2] for d in docs]), np.array([d[1] for d in docs], bool)
-    words, places = np.unique(np.concatenate(hashes), return_inverse=True)
+    words, places, often = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+    order = np.argsort(-often, kind="stable")
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    words, places = words[order], rank[places]
     counts = np.bincount(places, np.repeat(training, sizes), len(words)).astype(np.int64)
     return pa.RecordBatch.from_arrays(
         [pa.array([number]), _one_list([d[0] for d in docs], pa.int64()), _one_list(training, pa.bool_()), _one_list(sizes, pa.int64()),
@@ -100,12 +119,14 @@ def _pair_seeds(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 class _Pairs:
     """Distinct word pairs of a chunk in the order of their buckets; every text starts after the end of another."""
 
-    def __init__(self, places: bytes, sizes: np.ndarray, words: np.ndarray, buckets: int):
-        row = np.insert(np.frombuffer(places, np.uint32).astype(np.uint64), np.append(0, np.cumsum(sizes)), 0)
+    def __init__(self, places: bytes, sizes: np.ndarray, words: np.ndarray, side: int):
+        row = np.insert(_unpacked(places).astype(np.uint64), np.append(0, np.cumsum(sizes)), 0)
         codes, self.places = np.unique((row[:-1] << np.uint64(32)) | row[1:], return_inverse=True)
         left, right = (codes >> np.uint64(32)).astype(np.int64), (codes & np.uint64(0xFFFFFFFF)).astype(np.int64)
         seeds = _pair_seeds(words[left], words[right])
-        bucket = (seeds % np.uint64(buckets)).astype(np.int64)
+        # Rows of the square are dealt by the first word and columns by the second, so that a word is in few buckets.
+        home = (mix(words + np.uint64(1)) % np.uint64(side)).astype(np.int64)
+        bucket = home[left] * side + home[right]
         order = np.argsort(bucket, kind="stable")
         self.left, self.right, self.seeds, self.bucket = left[order], right[order], seeds[order], bucket[order]
         rank = np.empty(len(order), np.int64)
@@ -117,43 +138,50 @@ def _words_of(values: pa.ListScalar) -> np.ndarray:
     return values.values.to_numpy(zero_copy_only=False).view(np.uint64)
 
 
-def _send_pairs(buckets: int):
+def _send_pairs(side: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
                 chunk, places, sizes, training, words = (batch.column(c)[k] for c in ("chunk", "places", "sizes", "training", "words"))
                 sizes, words = np.array(sizes.as_py()), _words_of(words)
-                pairs = _Pairs(places.as_py(), sizes, words, buckets)
+                pairs = _Pairs(places.as_py(), sizes, words, side)
                 counts = np.bincount(pairs.places, np.repeat(np.array(training.as_py(), float), sizes + 1), len(pairs.left))
                 heads = np.flatnonzero(np.diff(pairs.bucket, prepend=-1))
                 parts = list(zip(heads, np.append(heads[1:], len(pairs.left))))
-                left, right = words[pairs.left], words[pairs.right]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(pairs.bucket[heads]), pa.array([chunk.as_py()] * len(parts), pa.int64()),
-                     *[pa.array([_packed(x[a:b], kind) for a, b in parts], pa.binary()) for x, kind in ((left, np.uint64), (right, np.uint64), (counts, np.uint32))]],
-                    ["bucket", "chunk", "left", "right", "counts"])
+                for bucket, (a, b) in zip(pairs.bucket[heads].tolist(), parts):
+                    both, used = np.concatenate((pairs.left[a:b], pairs.right[a:b])), np.zeros(len(words), bool)
+                    used[both] = True
+                    ends = (np.cumsum(used) - 1)[both]
+                    yield pa.RecordBatch.from_pylist([{"bucket": bucket, "chunk": chunk.as_py(), "words": _packed(words[used], np.uint64),
+                                                       "ends": _packed(ends), "counts": _packed(counts[a:b])}], _SENT)
     return run
 
 
 def _settle_bucket(table: pa.Table) -> pa.Table:
     """Add up a bucket's pairs over all chunks: one row of totals for each chunk, and one of all pairs in training texts."""
-    join = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-    left, right, counts = join("left", np.uint64), join("right", np.uint64), join("counts", np.uint32)
-    _, first, places = np.unique(_pair_seeds(left, right), return_index=True, return_inverse=True)
-    totals = np.bincount(places, counts, len(first)).astype(np.int64)
-    ends = np.cumsum([len(x) // 4 for x in table.column("counts").to_pylist()])
-    bucket, empty = table.column("bucket")[0].as_py(), dict.fromkeys(("once", "twice", "single", "opened", "served", "words", "pairs"))
+    read = lambda name, kind=np.uint32: [_unpacked(x, kind) for x in table.column(name).to_pylist()]
+    lists, counts = read("words", np.uint64), read("counts")
+    known, same = np.unique(np.concatenate(lists), return_inverse=True)
+    # The places of a chunk's pairs in its own list of words become places in the list of all chunks.
+    both = [part[ends].reshape(2, -1) for part, ends in zip(np.split(same, np.cumsum([len(x) for x in lists])[:-1]), read("ends"))]
+    left, right = np.concatenate(both, axis=1)
+    _, first, places = np.unique(left * len(known) + right, return_index=True, return_inverse=True)
+    totals = np.bincount(places, np.concatenate(counts), len(first)).astype(np.int64)
+    ends = np.cumsum([len(x) for x in counts])
+    bucket, empty = table.column("bucket")[0].as_py(), dict.fromkeys(("once", "twice", "single", "opened", "served", "moves", "words", "pairs"))
     rows = [{"chunk": chunk, "bucket": bucket, "totals": _packed(part), **empty}
             for chunk, part in zip(table.column("chunk").to_pylist(), np.split(totals[places], ends[:-1]))]
     # A pair that occurs once has one table in every sweep, so only its words are counted.
     once, more = first[totals == 1], first[totals > 1]
-    single, at = np.unique(np.concatenate((left[once], right[once])), return_inverse=True)
-    words, which = np.unique(np.concatenate((left[more], right[more])), return_inverse=True)
-    rows.append({"chunk": None, "bucket": bucket, "totals": None, "once": len(once), "twice": int((totals == 2).sum()), "single": single.view(np.int64),
-                 "opened": np.bincount(at[:len(once)], minlength=len(single)), "served": np.bincount(at[len(once):], minlength=len(single)),
-                 "words": words.view(np.int64), "pairs": _packed(np.concatenate((which, totals[totals > 1])))})
+    opened, served = (np.bincount(side[once], minlength=len(known)) for side in (left, right))
+    moves = np.zeros(len(known), bool)
+    moves[left[more]] = moves[right[more]] = True
+    trained, rank = np.flatnonzero(moves | (opened + served > 0)), np.cumsum(moves) - 1
+    rows.append({"chunk": None, "bucket": bucket, "totals": None, "once": len(once), "twice": int((totals == 2).sum()),
+                 "single": known[trained].view(np.int64), "opened": opened[trained], "served": served[trained], "moves": moves[trained],
+                 "words": known[moves].view(np.int64), "pairs": _packed(np.concatenate((rank[left[more]], rank[right[more]], totals[totals > 1])))})
     longs = pa.list_(pa.int64())
-    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), longs, longs, longs, longs, pa.binary()]
+    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), longs, longs, longs, pa.list_(pa.bool_()), longs, pa.binary()]
     return pa.table({name: pa.array([r[name] for r in rows], kind) for name, kind in zip(rows[0], kinds)})
 
 
@@ -165,7 +193,7 @@ def _tables(customers: np.ndarray, opened: np.ndarray, chance: np.ndarray, disco
 def _seat_pairs(discount: float, number: int):
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         words = _words_of(left.column("words")[0])
-        before, after, customers = np.frombuffer(left.column("pairs")[0].as_py(), np.uint32).astype(np.int64).reshape(3, -1)
+        before, after, customers = _unpacked(left.column("pairs")[0].as_py()).astype(np.int64).reshape(3, -1)
         order = np.argsort(right.column("place").to_numpy())
         opened, chance = (right.column(c).to_numpy()[order].astype(float) for c in ("opened", "chance"))
         tables = _tables(customers, opened[before], chance[after], discount, _pair_seeds(words[before], words[after]), number)
@@ -180,22 +208,51 @@ def _seat_words(discount: float, pull: float, number: int):
         for batch in batches:
             served, seeds = batch.column("served").to_numpy().astype(float), batch.column("word").to_numpy().view(np.uint64)
             parent = seat(served, np.full(len(served), pull), discount, mix(seeds + np.uint64(1000 * number + 999)))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("word", "opened", "served")), pa.array(parent.astype(np.int64))],
-                                             ["word", "opened", "served", "parent"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("word", "opened", "served", "moves")), pa.array(parent.astype(np.int64))],
+                                             ["word", "opened", "served", "moves", "parent"])
     return run
 
 
-def _score_chunk(total: int, distinct: int, discount: float, buckets: int, numbers: list[int]):
+def _parts(words: np.ndarray, parts: int) -> np.ndarray:
+    return words.view(np.int64) % parts
+
+
+def _send_words(parts: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk, words in zip(batch.column("chunk").to_pylist(), map(_words_of, batch.column("words"))):
+                part = _parts(words, parts)
+                order = np.argsort(part, kind="stable")
+                found, heads = np.unique(part[order], return_index=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array([chunk] * len(found), pa.int64()),
+                                                  pa.array([_packed(x, np.uint64) for x in np.split(words[order], heads[1:])], pa.binary())],
+                                                 ["part", "chunk", "words"])
+    return run
+
+
+def _look_up(left: pa.Table, right: pa.Table) -> pa.Table:
+    """What is known of the words (right) that chunks ask for (left), in the order in which they ask."""
+    right = right.sort_by("word")
+    known, n = right.column("word").to_numpy(), right.column("n").to_numpy()
+    states = right.column("state").combine_chunks().flatten().to_numpy().reshape(len(known), -1)
+    places = [np.searchsorted(known, _unpacked(x, np.int64)) for x in left.column("words").to_pylist()]
+    return pa.table({"chunk": left.column("chunk"), "part": left.column("part"), "n": pa.array([_packed(n[at], np.int64) for at in places], pa.binary()),
+                     "state": pa.array([_packed(states[at].T.ravel(), np.float32) for at in places], pa.binary())})
+
+
+def _score_chunk(total: int, distinct: int, discount: float, side: int, numbers: list[int]):
     """Log probabilities of a chunk's documents (left) from what is known of its words and of its pairs (right)."""
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         row = {c: left.column(c)[0] for c in left.column_names}
         sizes, words = np.array(row["sizes"].as_py()), _words_of(row["words"])
-        pairs = _Pairs(row["places"].as_py(), sizes, words, buckets)
+        pairs = _Pairs(row["places"].as_py(), sizes, words, side)
         of_pairs = right.filter(right.column("totals").is_valid()).sort_by("bucket")
-        of_words = right.filter(right.column("totals").is_null()).sort_by("place")
-        customers = np.frombuffer(b"".join(of_pairs.column("totals").to_pylist()), np.uint32).astype(float)
-        n = of_words.column("n").to_numpy().astype(float)
-        states = of_words.column("state").combine_chunks().flatten().to_numpy().astype(float).reshape(len(n), -1, 2)
+        of_words = right.filter(right.column("totals").is_null()).sort_by("part")
+        customers = np.concatenate([_unpacked(x) for x in of_pairs.column("totals").to_pylist()]).astype(float)
+        place = np.argsort(_parts(words, side * side), kind="stable")
+        n, states = np.empty(len(words)), np.empty((len(words), len(numbers) + 1, 2))
+        n[place] = np.concatenate([_unpacked(x, np.int64) for x in of_words.column("n").to_pylist()])
+        states[place] = np.concatenate([_unpacked(x, np.float32).reshape(2 * len(numbers) + 2, -1).T for x in of_words.column("state").to_pylist()]).reshape(states.shape)
         chances = np.zeros(len(customers))
         for k, number in enumerate(numbers, 1):
             (before, now), chance = (states[pairs.left, j, 0] for j in (k - 1, k)), states[pairs.right, k, 1]
@@ -225,14 +282,18 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     chunks = stored(source.mapInArrow(_count_words, _CHUNK))
     words = stored(chunks.select(F.explode(F.arrays_zip("words", "counts")).alias("w")).groupBy(F.col("w.words").alias("word")).agg(F.sum("w.counts").alias("n")))
     total, distinct, once, twice = (x or 0 for x in words.agg(F.sum("n"), *[F.count_if(F.expr(x)) for x in ("n > 0", "n = 1", "n = 2")]).first())
-    buckets = max(BUCKETS, total // BUCKET_PAIRS)
+    tokens = chunks.select(F.sum(F.expr("aggregate(sizes, 0L, (a, n) -> a + n + 1)"))).first()[0] or 0
+    side = math.isqrt(max(BUCKETS, tokens // BUCKET_PAIRS) - 1) + 1
     settled = stored(chunks.select("chunk", "places", "sizes", "training", "words")
-                     .mapInArrow(_send_pairs(buckets), "bucket long, chunk long, left binary, right binary, counts binary")
+                     .mapInArrow(_send_pairs(side), "bucket long, chunk long, words binary, ends binary, counts binary")
                      .groupBy("bucket").applyInArrow(_settle_bucket, _SETTLED))
     of_training = settled.where("chunk IS NULL")
     above, discount = _discount(once, twice), _discount(*(x or 0 for x in of_training.agg(F.sum("once"), F.sum("twice")).first()))
     sums = [F.sum(c).alias(c) for c in ("opened", "served")]
-    single = stored(of_training.select(F.inline(F.arrays_zip(F.col("single").alias("word"), "opened", "served"))).groupBy("word").agg(*sums))
+    # Only words of repeated pairs get new tables in a sweep; the counts of all others are settled here.
+    single = stored(of_training.select(F.inline(F.arrays_zip(F.col("single").alias("word"), "opened", "served", "moves")))
+                    .groupBy("word").agg(*sums, F.max("moves").alias("moves")))
+    moving, still = single.where("moves"), single.where("NOT moves")
     repeated = of_training.where(F.size("words") > 0).select("bucket", "words", "pairs")
 
     def state(tables: DataFrame, customers: float, parents: float) -> DataFrame:
@@ -242,14 +303,17 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     # At first every customer has a table of its own.
     parents = distinct
     states = [state(words.select("word", F.col("n").alias("opened"), F.col("n").alias("served"), F.least("n", F.lit(1)).alias("parent")), total, parents)]
+    asking = states[0]
     unseen = [(STRENGTH + above * parents) / (distinct + 1) / (STRENGTH + total)]  # chance of a word that no training text has
     for number in range(1, sweeps + 1):
-        asked = repeated.select(F.col("bucket").alias("own"), F.posexplode("words").alias("place", "word")).join(states[-1], "word").drop("word")
+        asked = repeated.select(F.col("bucket").alias("own"), F.posexplode("words").alias("place", "word")).join(asking, "word").drop("word")
         drawn = repeated.groupBy("bucket").cogroup(asked.groupBy("own")).applyInArrow(_seat_pairs(discount, number), "word long, opened long, served long")
-        tables = stored(single.unionByName(drawn).groupBy("word").agg(*sums)
-                        .mapInArrow(_seat_words(above, (STRENGTH + above * parents) / (distinct + 1), number), "word long, opened long, served long, parent long"))
+        seated = moving.drop("moves").unionByName(drawn).groupBy("word").agg(*sums).withColumn("moves", F.lit(True)).unionByName(still)
+        tables = stored(seated.mapInArrow(_seat_words(above, (STRENGTH + above * parents) / (distinct + 1), number),
+                                          "word long, opened long, served long, moves boolean, parent long"))
         customers, parents = (x or 0 for x in tables.agg(F.sum("served"), F.sum("parent")).first())
         states.append(state(tables, customers, parents))
+        asking = state(tables.where("moves"), customers, parents)
         unseen.append((STRENGTH + above * parents) / (distinct + 1) / (STRENGTH + customers))
 
     known = words
@@ -257,9 +321,11 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
         known = (known.join(one.select("word", F.array("opened", "chance").alias(f"state_{k}")), "word", "left")
                  .withColumn(f"state_{k}", F.coalesce(f"state_{k}", F.array(F.lit(0.0), F.lit(new)).cast("array<float>"))))
     known = known.select("word", "n", F.concat(*[f"state_{k}" for k in range(kept + 1)]).alias("state"))
-    of_words = chunks.select("chunk", F.posexplode("words").alias("place", "word")).join(known, "word").drop("word")
+    of_words = (chunks.select("chunk", "words").mapInArrow(_send_words(side * side), "part long, chunk long, words binary").groupBy("part")
+                .cogroup(known.groupBy(F.pmod("word", F.lit(side * side))))
+                .applyInArrow(_look_up, "chunk long, part long, n binary, state binary"))
     right = of_words.unionByName(settled.where("chunk IS NOT NULL").select("chunk", "bucket", "totals"), allowMissingColumns=True)
     scored = (chunks.select(F.col("chunk").alias("own"), "docs", "training", "sizes", "places", "words").groupBy("own").cogroup(right.groupBy("chunk"))
-              .applyInArrow(_score_chunk(total, distinct, discount, buckets, list(range(sweeps - kept + 1, sweeps + 1))),
+              .applyInArrow(_score_chunk(total, distinct, discount, side, list(range(sweeps - kept + 1, sweeps + 1))),
                             "doc long, training boolean, n_tokens long, n_known long, base_score double, score double"))
     return scored.select(F.col("doc").alias(key), "training", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from cellplan.llm import language_model as LM
 from cellplan.llm import near_dedup as N
 from cellplan.llm.decontamination import contained_items
 from cellplan.llm.fingerprints import fingerprint_texts, likeness, similar_texts, with_fingerprints
@@ -206,3 +207,16 @@ def test_texts_that_differ_in_repeats_only_are_near_duplicates(spark):
         texts += [" ".join([start] + [line] * n) for n in (2, 50)]  # 40 distinct shingles each
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {r["doc_id"]: r["class_id"] for r in N.near_duplicates(frame).collect()} == {k: k - k % 2 for k in range(24)}
+
+
+def test_a_word_is_looked_up_in_few_buckets_of_pairs():
+    words = np.arange(5001).astype(np.uint64)
+    row = np.ravel(np.column_stack((np.ones(5000, int), np.arange(1, 5001))))  # word 1 stands before every other word
+    pairs = LM._Pairs(LM._packed(row), np.array([len(row)]), words, 8)
+    assert len(np.unique(pairs.bucket)) > 8 and len(np.unique(pairs.bucket[pairs.left == 1])) <= 8
+
+
+def test_small_numbers_are_packed_small():
+    for values, kind in ((np.arange(20000) % 250, np.uint32), (np.array([0.5, 1e9, -3]), np.float32), (np.arange(0), np.uint64)):
+        assert np.array_equal(LM._unpacked(LM._packed(values, kind), kind), values.astype(kind))
+    assert len(LM._packed(np.random.default_rng(3).integers(0, 200, 20000))) < 25000
